@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from ..functions.power import parse_power
 from ..functions.text import has_text
 
-EMPTY_STRINGS = F.array().cast(T.ArrayType(T.StringType()))
 UNIT_KINDS = ("solar", "storage")
 _TOTAL_NAME = {"solar": "total_solar_kwp", "storage": "total_storage_kw"}
 _NAMES = {"solar": "solar_names", "storage": "storage_names"}
