@@ -92,3 +92,42 @@ def mapped(record_xml: str, name: str) -> dict:
 
 def key_column(name: str) -> str:
     return DATASETS[name][1][0][0]
+
+
+# ---------------------------------------------------------------- loads
+
+CURRENT_TABLES = {
+    "netzanschlusspunkte": "cur_netzanschlusspunkte",
+    "lokationen": "cur_lokationen",
+    "einheiten_solar": "cur_einheiten_solar",
+    "einheiten_stromspeicher": "cur_einheiten_stromspeicher",
+}
+LINEAGE = ("record_hash", "export_date", "source_file", "run_id", "created_at_utc", "updated_at_utc")
+
+
+def staged_winners(rows) -> dict:
+    """rows: dicts with key, source_file, record_hash; one per key with the greatest
+    (source_file, record_hash)."""
+    best = {}
+    for r in rows:
+        k = r["key"]
+        if k not in best or (r["source_file"], r["record_hash"]) > (best[k]["source_file"], best[k]["record_hash"]):
+            best[k] = r
+    return best
+
+
+def merge(current: dict, winners: dict, name: str, export_date, run_id, run_time, touch=False) -> dict:
+    """One upsert of a dataset: current maps key to a row dict with the lineage and
+    register columns."""
+    values = [c for c, _ in DATASETS[name][1][1:]]
+    out = dict(current)
+    for k, w in winners.items():
+        old = current.get(k)
+        if old is not None and not touch and (old["record_hash"] or "") == (w["record_hash"] or ""):
+            continue
+        row = {c: w[c] for c in values}
+        row.update(record_hash=w["record_hash"], export_date=export_date, source_file=w["source_file"],
+                   run_id=run_id, updated_at_utc=run_time,
+                   created_at_utc=old["created_at_utc"] if old is not None else run_time)
+        out[k] = row
+    return out

@@ -234,8 +234,16 @@ def replay_exports(spark: SparkSession, tables_dir: str, *, run_ids: list[str] |
     records = _records(spark, tables_dir)
     exports = [r[0] for r in records.select("export_date").distinct().orderBy("export_date").collect()]
     state = _state(spark, tables_dir, "replay")
+    previous = None
     for i, e in enumerate(exports):
-        _, r, t = export_defaults(records, e, run_ids[i] if run_ids else None, run_times[i] if run_times else None)
+        t = run_times[i] if run_times else None
+        if t is None:
+            # The export's last landing, moved past the previous run so times increase.
+            _, _, t = export_defaults(records, e, "-", None)
+            if previous is not None and t <= previous:
+                t = previous + dt.timedelta(seconds=1)
+        _, r, t = export_defaults(records, e, run_ids[i] if run_ids else None, t)
+        previous = t
         refresh(state, records, export_date=e, run_id=r, run_time=t, options=RefreshOptions(skip_summary=True))
     return state.current_rows()
 

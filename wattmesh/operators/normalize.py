@@ -90,11 +90,13 @@ def map_children(parsed: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> D
     return mapped.withColumn("record_hash", record_hash([F.col(c) for c in spec.columns]))
 
 
-def map_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+def map_dataset(records: DataFrame, spec: DatasetSpec, extra: Sequence[str] = ()) -> DataFrame:
     """One row per landed record of the dataset, keyless ones included: record_id,
-    export_date, source_file, the register columns and record_hash."""
-    parsed = with_children(route(records, [spec]).select("record_id", "export_date", "source_file", "record_xml"))
-    return map_children(parsed, spec, ["record_id", "export_date", "source_file"])
+    export_date, source_file, the ``extra`` input columns, the register columns and
+    record_hash."""
+    keep = ["record_id", "export_date", "source_file", *extra]
+    parsed = with_children(route(records, [spec]).select(*keep, "record_xml"))
+    return map_children(parsed, spec, keep)
 
 
 def _per_dataset(exprs: dict[str, Column]) -> Column:

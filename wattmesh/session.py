@@ -30,7 +30,9 @@ def fresh_store_root(spark: SparkSession, label: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame over the cluster before a Python stage when its input has
     fewer partitions than task slots (a few large files). Large inputs already arrive
-    split into many partitions and pass through unshuffled."""
+    split into many partitions and pass through unshuffled, as do streams."""
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching exactly the table's file or folder. The file stream source takes
+    a folder or a glob, not a single file."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """The table as an append-only stream of its files (schema from the files now)."""
+    reader = spark.readStream.schema(read_table(spark, base_dir, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_glob(base_dir, name))
+
+
 def table_scan(points: DataFrame, solar: DataFrame, storage: DataFrame) -> DataFrame:
     """The columns the summary reads from the three current tables, values unchanged."""
     null = F.lit(None).cast("string")

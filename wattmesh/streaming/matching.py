@@ -1,0 +1,17 @@
+"""Matching customer rows as they arrive.
+
+The summary and presence flags are built once from the current tables and stored, so
+every micro-batch joins against stored Parquet instead of recomputing them. Customers
+stream through a stream-static left join into a Parquet file sink, whose commit log
+makes every row land exactly once, also across restarts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..operators.matching import customer_match
+
+
+def match_stream(customers: DataFrame, summary: DataFrame, presence: DataFrame) -> DataFrame:
+    """Customer rows of a stream with their summary row, presence flags and status."""
+    return customer_match(customers, summary, presence)
