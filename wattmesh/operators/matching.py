@@ -61,9 +61,13 @@ def customer_match(customers: DataFrame, summary: DataFrame, presence: DataFrame
         "melo_present_in_mastr", "has_sel_in_mastr", "has_san_in_mastr",
     )
     c = customers.select(*CUSTOMER_COLUMNS)
-    joined = c.join(s, c["meteringcode"] == s["melo"], "left").join(
+    # Only codes with text can equal a meter (meters are filtered the same way), so the
+    # NULL and blank codes skip the join instead of all landing on one join partition.
+    matchable = has_text(F.col("meteringcode"))
+    joined = c.filter(matchable).join(s, c["meteringcode"] == s["melo"], "left").join(
         p, F.col("meteringcode") == F.col("_p_melo"), "left"
     )
+    joined = joined.unionByName(c.filter(~F.coalesce(matchable, F.lit(False))), allowMissingColumns=True)
     flags = {n: F.coalesce(F.col(n), F.lit(0)).cast("int") for n in
              ("melo_present_in_mastr", "has_sel_in_mastr", "has_san_in_mastr")}
     units = F.coalesce(F.col("solar_units"), F.lit(0)) + F.coalesce(F.col("storage_units"), F.lit(0))
