@@ -40,5 +40,10 @@ def _children_udf(records: pd.Series) -> pd.Series:
     return pd.Series([None if x is None else children_of(x) for x in records])
 
 
+# Marked nondeterministic so the optimizer evaluates it once per record: a deterministic
+# UDF may be copied into a filter pushed below an exchange and so parse every record twice.
+_children_once = _children_udf.asNondeterministic()
+
+
 def xml_children(record_xml: Column) -> Column:
-    return _children_udf(record_xml)
+    return _children_once(record_xml)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_differs
@@ -54,12 +54,16 @@ def upsert(
     run_time: dt.datetime | Column,
     *,
     touch_unchanged: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Merges the surviving staged rows (``key`` plus the register values, record_hash
     and source_file) into the current table. New keys are inserted with both
     timestamps; a key whose hash differs (NULL as '') takes every staged value, the new
     lineage and the update time; with ``touch_unchanged`` every matched key does.
-    Unstaged keys and unchanged keys keep their row. Returns the table in its schema."""
+    Unstaged keys and unchanged keys keep their row. Returns the table in its schema.
+
+    With an ``observation``, the write of the result also yields the merge counts
+    (distinct_keys, inserted, updated, unchanged, untouched), with no extra pass."""
     key = spec.key
     t = run_time if isinstance(run_time, Column) else F.lit(run_time)
     cur = current.select(*spec.current_columns).withColumn("_in_cur", F.lit(True))
@@ -75,6 +79,16 @@ def upsert(
     in_stg = F.col("_in_stg").isNotNull()
     changed = F.lit(True) if touch_unchanged else hash_differs(F.col("record_hash"), F.col("_s_record_hash"))
     take = in_stg & (~in_cur | changed)
+    if observation is not None:
+        differs = hash_differs(F.col("record_hash"), F.col("_s_record_hash"))
+        j = j.observe(
+            observation,
+            F.count_if(in_stg).alias("distinct_keys"),
+            F.count_if(in_stg & ~in_cur).alias("inserted"),
+            F.count_if(in_stg & in_cur & differs).alias("updated"),
+            F.count_if(in_stg & in_cur & ~differs).alias("unchanged"),
+            F.count_if(~in_stg).alias("untouched"),
+        )
 
     def pick(c: str, staged: Column) -> Column:
         return F.when(take, staged).otherwise(F.col(c)).alias(c)

@@ -132,22 +132,6 @@ def stage_dataset(state: RegisterState, records: DataFrame, spec: DatasetSpec, e
     return path, int(m.get("loaded", 0)), int(m.get("skipped", 0))
 
 
-def merge_counts(current: DataFrame, winners: DataFrame, spec: DatasetSpec) -> dict[str, int]:
-    cur = current.select(F.col(spec.key).alias("key"), F.col("record_hash").alias("_c"), F.lit(1).alias("_in_c"))
-    stg = winners.select("key", F.col("record_hash").alias("_s"), F.lit(1).alias("_in_s"))
-    j = cur.join(stg, "key", "full_outer")
-    both = F.col("_in_c").isNotNull() & F.col("_in_s").isNotNull()
-    diff = F.coalesce(F.col("_c"), F.lit("")) != F.coalesce(F.col("_s"), F.lit(""))
-    r = j.agg(
-        F.count_if(F.col("_in_s").isNotNull()).alias("distinct_keys"),
-        F.count_if(F.col("_in_c").isNull()).alias("inserted"),
-        F.count_if(both & diff).alias("updated"),
-        F.count_if(both & ~diff).alias("unchanged"),
-        F.count_if(F.col("_in_s").isNull()).alias("untouched"),
-    ).first()
-    return r.asDict()
-
-
 def publish(state: RegisterState, export_date: str | None, built_at: dt.datetime, customers: DataFrame | None,
             *, build_views: bool = True, power_scale: int = 0, count_units_once: bool = False) -> list[tuple[str, str]]:
     """Replaces the summary table as a whole and, unless switched off, the customer
@@ -215,10 +199,11 @@ def load_export(state: RegisterState, records: DataFrame, export_date: str, run_
         stage = state.spark.read.parquet(stage_path)
         winners = latest_per_key(stage)
         current = state.current(spec)
-        counts = merge_counts(current, winners, spec)
+        obs = Observation(f"merge_{spec.name}_{run_id}")
         merged = upsert(current, winners, spec, export_date, run_id, run_time,
-                        touch_unchanged=opts.touch_unchanged)
+                        touch_unchanged=opts.touch_unchanged, observation=obs)
         state.store.write(spec.current_table, merged)
+        counts = {k: int(v) for k, v in obs.get.items()}
         if not opts.keep_stage:
             state.store.remove_own(stage_path)
         result.datasets.append(DatasetReport(spec.name, loaded, skipped, **counts))
