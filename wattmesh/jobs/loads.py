@@ -20,7 +20,7 @@ from ..operators.upsert import latest_per_key as _latest
 from ..operators.upsert import stage_rows
 from ..plans import schema as SC
 from ..plans.refresh import RefreshOptions, RegisterState, load_export, publish, refresh, resume_export
-from ..session import fresh_store_root
+from ..session import checkpointed, fresh_store_root
 from ..specs import CONNECTION_POINTS, DATASETS, SOLAR, STORAGE
 from .common import current_tables, export_defaults, summary_stamp, tables
 
@@ -177,7 +177,7 @@ def _before_after(spark: SparkSession, tables_dir: str, label: str, export_date,
     e, r, t = export_defaults(records, export_date, run_id, run_time)
     se, st = summary_stamp(spark, tables_dir, None, None)
     state = _state(spark, tables_dir, label)
-    before = _summary_of(state, se, st).checkpoint()
+    before = checkpointed(_summary_of(state, se, st))
     refresh(state, records, export_date=e, run_id=r, run_time=t, customers=_customers(spark, tables_dir))
     return state, before, state.summary()
 

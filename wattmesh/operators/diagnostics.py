@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.power import is_number, power_as_double
 from ..specs import SOLAR, STORAGE
+from ..session import checkpointed
 from .summary import meter_bridge
 
 POWER_COLUMNS = ("bruttoleistung_raw", "nettonennleistung_raw", "zugeordnetewirkleistungwechselrichter_raw")
@@ -88,30 +89,29 @@ def power_quantiles(solar: DataFrame, storage: DataFrame, accuracy: int = 10_000
     return per(solar, SOLAR.name).unionByName(per(storage, STORAGE.name))
 
 
-def meter_location_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
+def meter_location_clusters(points: DataFrame) -> DataFrame:
     """Connected components of the graph joining each meter to its non-empty locations.
 
     Min-label propagation over the edges: each location takes the smallest label of its
     meters, each meter the smallest label of its locations, until nothing changes.
     Every round is two joins and two aggregations on the edge list; the per-meter label
-    table is checkpointed every round to cut the lineage. Labels are meter ids, so a
-    component's label is its smallest meter."""
+    table is checkpointed every round to cut the lineage. Labels only decrease, so the
+    loop ends, after at most as many rounds as the longest shortest path in a component.
+    Labels are meter ids, so a component's label is its smallest meter."""
     bridge = meter_bridge(points)
-    edges = bridge.filter(F.col("sel") != "").select("melo", "sel").distinct().checkpoint()
-    labels = bridge.select("melo").distinct().select("melo", F.col("melo").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = checkpointed(bridge.filter(F.col("sel") != "").select("melo", "sel").distinct())
+    labels = checkpointed(bridge.select("melo").distinct().select("melo", F.col("melo").alias("label")))
+    while True:
         loc_label = edges.join(labels, "melo").groupBy("sel").agg(F.min("label").alias("label"))
         via = edges.join(loc_label, "sel").groupBy("melo").agg(F.min("label").alias("_new"))
-        nxt = labels.join(via, "melo", "left").select(
+        nxt = checkpointed(labels.join(via, "melo", "left").select(
             "melo", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
-        ).checkpoint()
+        ))
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "melo") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
     loc_of = edges.join(labels, "melo").select("sel", "label").distinct()
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_meters")).join(
         loc_of.groupBy("label").agg(F.count("*").alias("cluster_locations")), "label", "left"

@@ -13,6 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``. Only a local session without one gets a fresh folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -37,3 +39,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage
+    so a lost executor costs a re-read, not a recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
