@@ -111,7 +111,7 @@ def change_classification(spark: SparkSession, tables_dir: str, *, export_date:
     out = None
     for spec in DATASETS:
         stage = _staged(records, spec, e)
-        part = _classify(cur[spec.current_table], _latest(stage), stage, spec)
+        part = _classify(cur[spec.current_table], stage, spec)
         out = part if out is None else out.unionByName(part)
     return out
 

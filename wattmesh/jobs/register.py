@@ -93,20 +93,22 @@ def duplicate_stage_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export and dataset: rows, files, keyless rows, distinct keys, repeated keys.
-    Keys are counted per (export, dataset, key) first, then rolled up."""
+
+    One chain, so each record is parsed once: rows are counted per file and key, each
+    key's total over its files comes from a window, and one aggregation rolls up."""
     keyed = N.keyed_records(_records(spark, tables_dir))
-    per_key = keyed.groupBy("export_date", "dataset", "key").agg(F.count("*").alias("n"))
-    files = keyed.groupBy("export_date", "dataset").agg(
-        F.count("*").alias("rows"), F.count_distinct("source_file").alias("files"),
-        F.count_if(F.col("key").isNull()).alias("keyless_rows"),
-    )
-    keys = per_key.filter(F.col("key").isNotNull()).groupBy("export_date", "dataset").agg(
-        F.count("*").alias("distinct_keys"), F.count_if(F.col("n") >= 2).alias("repeated_keys")
+    per_file_key = keyed.groupBy("export_date", "dataset", "source_file", "key").agg(F.count("*").alias("n"))
+    by_key = Window.partitionBy("export_date", "dataset", "key")
+    ranked = per_file_key.withColumn("_key_total", F.sum("n").over(by_key)).withColumn(
+        "_key_rn", F.row_number().over(by_key.orderBy("source_file"))
     )
-    return files.join(keys, ["export_date", "dataset"], "left").select(
-        "export_date", "dataset", "rows", "files", "keyless_rows",
-        F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys"),
-        F.coalesce("repeated_keys", F.lit(0)).alias("repeated_keys"),
+    first_of_key = (F.col("_key_rn") == 1) & F.col("key").isNotNull()
+    return ranked.groupBy("export_date", "dataset").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("keyless_rows"),
+        F.count_if(first_of_key).alias("distinct_keys"),
+        F.count_if(first_of_key & (F.col("_key_total") >= 2)).alias("repeated_keys"),
     )
 
 

@@ -35,13 +35,16 @@ def stage_rows(records: DataFrame, spec: DatasetSpec, export_date: str, run_id:
     )
 
 
+def _survivor_order() -> list[Column]:
+    """Which staged row of a key survives: greatest file name, then fingerprint, then id."""
+    return [F.col("source_file").desc(), F.col("record_hash").desc(), F.col("record_id").desc()]
+
+
 def latest_per_key(stage: DataFrame, key: str = "key") -> DataFrame:
     """One staged row per key: greatest source_file in text order (so '_9.xml' beats
     '_10.xml'), then greatest record_hash, then greatest record_id. Planned as a
     top-1 per key, limited on each map task before the shuffle."""
-    w = Window.partitionBy(key).orderBy(
-        F.col("source_file").desc(), F.col("record_hash").desc(), F.col("record_id").desc()
-    )
+    w = Window.partitionBy(key).orderBy(*_survivor_order())
     return stage.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -107,13 +110,20 @@ def upsert(
     return j.select(*[out[c] for c in spec.current_columns])
 
 
-def change_classification(current: DataFrame, winners: DataFrame, stage: DataFrame, spec: DatasetSpec) -> DataFrame:
+def change_classification(current: DataFrame, stage: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Every key of the current table or the stage: NEW, ABSENT, CHANGED or UNCHANGED,
-    with both hashes and the number of staged rows of the key."""
+    with both hashes and the number of staged rows of the key. The surviving staged row
+    and the row count come from one window pass over the stage."""
     cur = current.select(F.col(spec.key).alias("key"), F.col("record_hash").alias("current_hash"), F.lit(True).alias("_c"))
-    counts = stage.groupBy("key").agg(F.count("*").alias("staged_rows"))
-    stg = winners.select("key", F.col("record_hash").alias("staged_hash")).join(counts, "key")
-    j = cur.join(stg.withColumn("_s", F.lit(True)), "key", "full_outer")
+    w = Window.partitionBy("key").orderBy(*_survivor_order())
+    stg = (
+        stage.select("key", "source_file", "record_hash", "record_id")
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("staged_rows", F.count("*").over(Window.partitionBy("key")))
+        .filter(F.col("_rn") == 1)
+        .select("key", F.col("record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
+    )
+    j = cur.join(stg, "key", "full_outer")
     status = (
         F.when(F.col("_c").isNull(), "NEW")
         .when(F.col("_s").isNull(), "ABSENT")
