@@ -36,6 +36,7 @@ class RunInfo:
 class RunLedger:
     def __init__(self, spark: SparkSession, store: TableStore, history: DataFrame | None = None):
         self.spark = spark
+        self.store = store
         self.events_dir = store.path("ledger_events")
         self.history = history
 
@@ -61,11 +62,8 @@ class RunLedger:
         parts = []
         if self.history is not None:
             parts.append(self.history.select(*cols).withColumn("event_seq", F.lit(-1)))
-        try:
+        if self.store.path_exists(self.events_dir):
             parts.append(self.spark.read.schema(EVENT_SCHEMA).parquet(self.events_dir))
-        except Exception as e:  # no run recorded yet
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
         if not parts:
             return self.spark.createDataFrame([], RUN_LEDGER_SCHEMA)
         allev = parts[0]

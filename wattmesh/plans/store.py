@@ -57,6 +57,9 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def path_exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
