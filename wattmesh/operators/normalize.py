@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import record_hash
+from ..functions.hashing import UNIT_SEPARATOR, record_hash
 from ..functions.xml import xml_children
 from ..session import spread
 from ..specs import DATASETS, DatasetSpec
@@ -123,6 +123,30 @@ def keyed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return key_and_hash(with_children(routed), ["record_id", "export_date", "source_file", "dataset", *extra])
 
 
+def mapped_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """All four datasets in one pass over the records, each record parsed once:
+    record_id, export_date, source_file, dataset, the ``extra`` input columns, key,
+    ``values`` (the dataset's register values after the key, in column order) and
+    record_hash. ``unpack`` turns one dataset's rows back into its columns."""
+    keep = ["record_id", "export_date", "source_file", "dataset", *extra]
+    parsed = with_children(route(records).select(*keep, "record_xml"))
+    ch = F.col("children")
+    key = _per_dataset({s.name: pick(ch, s.fields[0].tags) for s in DATASETS})
+    values = _per_dataset({s.name: F.array(*[pick(ch, f.tags) for f in s.fields[1:]]) for s in DATASETS})
+    picked = parsed.select(*keep, key.alias("key"), values.alias("values"))
+    every = F.concat(F.array(F.col("key")), F.col("values"))
+    return picked.withColumn(
+        "record_hash", F.sha2(F.concat_ws(UNIT_SEPARATOR, F.transform(every, lambda v: F.coalesce(v, F.lit("")))), 256)
+    )
+
+
+def unpack(mapped: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
+    """One dataset's rows of ``mapped_records`` with its register values as columns."""
+    return mapped.filter(F.col("dataset") == F.lit(spec.name)).select(
+        *keep, *[F.col("values")[i].alias(c) for i, c in enumerate(spec.value_columns)]
+    )
+
+
 def require_key(keyed: DataFrame) -> DataFrame:
     """Drops rows whose key is missing (NULL; blank keys are NULL after stripping)."""
     return keyed.filter(F.col("key").isNotNull())

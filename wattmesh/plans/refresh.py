@@ -17,9 +17,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import matching, summary
-from ..operators.upsert import latest_per_key, stage_rows, upsert
+from ..operators.normalize import mapped_records, unpack
+from ..operators.upsert import latest_per_key, upsert
 from ..specs import CONNECTION_POINTS, DATASETS, REFRESH_RESULT_COLUMNS, SOLAR, STORAGE, DatasetSpec
 from .ledger import RunInfo, RunLedger
 from .store import TableStore
@@ -118,18 +120,34 @@ def first_files(records: DataFrame, n: int) -> DataFrame:
     return records.join(F.broadcast(keep), "source_file", "left_semi")
 
 
-def stage_dataset(state: RegisterState, records: DataFrame, spec: DatasetSpec, export_date: str,
-                  run_id: str) -> tuple[str, int, int]:
-    """Writes the dataset's keyed stage rows of the export to the run's stage folder;
-    returns the folder and the loaded and skipped counts."""
-    rows = stage_rows(records, spec, export_date, run_id)
-    obs = Observation(f"stage_{spec.name}_{run_id}")
-    rows = rows.observe(obs, F.count_if(F.col("key").isNotNull()).alias("loaded"),
-                        F.count_if(F.col("key").isNull()).alias("skipped"))
-    path = state.store.path("stage", run_id, spec.name)
-    rows.filter(F.col("key").isNotNull()).write.mode("errorifexists").parquet(path)
+def stage_export(state: RegisterState, records: DataFrame, export_date: str,
+                 run_id: str) -> tuple[str, T.StructType, dict]:
+    """Writes the export's keyed rows of all four datasets to the run's stage folder in
+    one pass, one partition folder per dataset; returns the folder, its schema and the
+    loaded and skipped-for-missing-key counts per dataset, observed during the write."""
+    rows = mapped_records(records.filter(F.col("export_date") == F.lit(export_date)))
+    metrics = []
+    for spec in DATASETS:
+        mine = F.col("dataset") == F.lit(spec.name)
+        metrics += [F.count_if(mine & F.col("key").isNotNull()).alias(f"{spec.name}_loaded"),
+                    F.count_if(mine & F.col("key").isNull()).alias(f"{spec.name}_skipped")]
+    obs = Observation(f"stage_{run_id}_{secrets.token_hex(4)}")
+    rows = rows.observe(obs, *metrics)
+    path = state.store.path("stage", run_id)
+    staged = rows.filter(F.col("key").isNotNull()).select(
+        "record_id", "key", "source_file", F.lit(export_date).alias("export_date"),
+        F.lit(run_id).alias("run_id"), "record_hash", "values", "dataset",
+    )
+    staged.write.mode("errorifexists").partitionBy("dataset").parquet(path)
     m = obs.get
-    return path, int(m.get("loaded", 0)), int(m.get("skipped", 0))
+    return path, staged.schema, {s.name: (int(m[f"{s.name}_loaded"]), int(m[f"{s.name}_skipped"])) for s in DATASETS}
+
+
+def read_stage(state: RegisterState, path: str, schema: T.StructType, spec: DatasetSpec) -> DataFrame:
+    """One dataset's staged rows (partition pruned) with its register values as columns.
+    The schema is given, so a dataset without rows reads as empty."""
+    stage = state.spark.read.schema(schema).parquet(path).filter(F.col("dataset") == F.lit(spec.name))
+    return unpack(stage, spec, ["record_id", "key", "source_file", "export_date", "run_id", "record_hash"])
 
 
 def publish(state: RegisterState, export_date: str | None, built_at: dt.datetime, customers: DataFrame | None,
@@ -189,24 +207,25 @@ def refresh(
 
 def load_export(state: RegisterState, records: DataFrame, export_date: str, run_id: str,
                 run_time: dt.datetime, opts: RefreshOptions | None = None) -> RefreshResult:
-    """Stages the export and merges it into each current table, dataset by dataset in
-    load order, writing each table's new state after its own merge."""
+    """Stages the export (one pass over its records) and merges it into each current
+    table, dataset by dataset in load order, writing each table's new state after its
+    own merge."""
     opts = opts or RefreshOptions()
     result = RefreshResult(run_id=run_id, export_date=export_date)
     rows = first_files(records.filter(F.col("export_date") == F.lit(export_date)), opts.max_files_per_dataset)
+    stage_path, stage_schema, counts_by_dataset = stage_export(state, rows, export_date, run_id)
     for spec in DATASETS:
-        stage_path, loaded, skipped = stage_dataset(state, rows, spec, export_date, run_id)
-        stage = state.spark.read.parquet(stage_path)
-        winners = latest_per_key(stage)
+        loaded, skipped = counts_by_dataset[spec.name]
+        winners = latest_per_key(read_stage(state, stage_path, stage_schema, spec))
         current = state.current(spec)
-        obs = Observation(f"merge_{spec.name}_{run_id}")
+        obs = Observation(f"merge_{spec.name}_{run_id}_{secrets.token_hex(4)}")
         merged = upsert(current, winners, spec, export_date, run_id, run_time,
                         touch_unchanged=opts.touch_unchanged, observation=obs)
         state.store.write(spec.current_table, merged)
         counts = {k: int(v) for k, v in obs.get.items()}
-        if not opts.keep_stage:
-            state.store.remove_own(stage_path)
         result.datasets.append(DatasetReport(spec.name, loaded, skipped, **counts))
+    if not opts.keep_stage:
+        state.store.remove_own(stage_path)
     return result
 
 
