@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from wattmesh.jobs import loads, streams
-from wattmesh.operators.normalize import route
 from wattmesh.plans.refresh import RegisterState
 from wattmesh.session import fresh_store_root
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wattmesh.jobs import downloads, ledger, loads, matching, register, summary
+from wattmesh.jobs import downloads, ledger, loads, matching, summary
 from wattmesh.plans.ledger import ERROR_TEXT_LIMIT, RunInfo
 from wattmesh.plans.refresh import RefreshOptions, RegisterState, refresh
 from wattmesh.session import fresh_store_root

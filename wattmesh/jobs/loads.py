@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from ..operators import matching as M
 from ..operators import summary as S
+from ..operators.normalize import mapped_records
 from ..operators.upsert import change_classification as _classify
 from ..operators.upsert import changed_fields as _changed_fields
-from ..operators.upsert import latest_per_key as _latest
-from ..operators.upsert import stage_rows
+from ..operators.upsert import current_keys
 from ..plans import schema as SC
 from ..plans.refresh import RefreshOptions, RegisterState, load_export, publish, refresh, resume_export
 from ..session import checkpointed, fresh_store_root
@@ -100,31 +100,30 @@ def upsert_touch(spark: SparkSession, tables_dir: str, *, export_date: str | Non
                           touch_unchanged=True)
 
 
-def _staged(records: DataFrame, spec, export_date: str) -> DataFrame:
-    return stage_rows(records, spec, export_date, None).filter(F.col("key").isNotNull())
+def _staged_all(records: DataFrame, export_date: str) -> DataFrame:
+    """The export's keyed rows of all four datasets, from one pass over its records."""
+    return mapped_records(records.filter(F.col("export_date") == F.lit(export_date))).filter(F.col("key").isNotNull())
+
+
+def _current_by_dataset(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    cur = current_tables(spark, tables_dir)
+    return {spec.name: cur[spec.current_table] for spec in DATASETS}
 
 
 def change_classification(spark: SparkSession, tables_dir: str, *, export_date: str | None = None) -> DataFrame:
+    """Every key of the current tables and of the export: NEW, ABSENT, CHANGED or
+    UNCHANGED, before merging."""
     records = _records(spark, tables_dir)
     e, _, _ = export_defaults(records, export_date, "-", dt.datetime(1970, 1, 1))
-    cur = current_tables(spark, tables_dir)
-    out = None
-    for spec in DATASETS:
-        stage = _staged(records, spec, e)
-        part = _classify(cur[spec.current_table], stage, spec)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _classify(current_keys(_current_by_dataset(spark, tables_dir)), _staged_all(records, e))
 
 
 def changed_fields(spark: SparkSession, tables_dir: str, *, export_date: str | None = None) -> DataFrame:
+    """The register columns that change for every key whose fingerprint changes."""
     records = _records(spark, tables_dir)
     e, _, _ = export_defaults(records, export_date, "-", dt.datetime(1970, 1, 1))
-    cur = current_tables(spark, tables_dir)
-    out = None
-    for spec in DATASETS:
-        part = _changed_fields(cur[spec.current_table], _latest(_staged(records, spec, e)), spec)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _changed_fields(current_keys(_current_by_dataset(spark, tables_dir), with_values=True),
+                           _staged_all(records, e))
 
 
 def rebuild_summary(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,

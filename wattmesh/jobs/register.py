@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import normalize as N
-from ..operators.upsert import duplicate_keys, latest_per_key as _latest, stage_rows
-from ..specs import CONNECTION_POINTS, DATASETS, LOCATIONS, SOLAR, STORAGE
+from ..operators.upsert import duplicate_keys
+from ..specs import CONNECTION_POINTS, LOCATIONS, SOLAR, STORAGE
 from .common import tables
 
 
@@ -113,17 +113,15 @@ def export_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str, *, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct keys and locations per export and dataset."""
-    records = _records(spark, tables_dir)
-    out = None
-    for spec in DATASETS:
-        m = N.map_dataset(records, spec)
-        part = m.groupBy("export_date").agg(
-            F.approx_count_distinct(spec.key, relative_error).cast("double").alias("approx_keys"),
-            F.approx_count_distinct("lokation_mastr_nummer", relative_error).cast("double").alias("approx_locations"),
-        ).select("export_date", F.lit(spec.name).alias("dataset"), "approx_keys", "approx_locations")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """HyperLogLog++ estimates of distinct keys and locations per export and dataset,
+    from one pass over the records. The location is the key of a location record and
+    the first register value after the key of every other record."""
+    mapped = N.mapped_records(_records(spark, tables_dir))
+    location = F.when(F.col("dataset") == F.lit(LOCATIONS.name), F.col("key")).otherwise(F.col("values")[0])
+    return mapped.groupBy("export_date", "dataset").agg(
+        F.approx_count_distinct("key", relative_error).cast("double").alias("approx_keys"),
+        F.approx_count_distinct(location, relative_error).cast("double").alias("approx_locations"),
+    )
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_differs
-from ..specs import DatasetSpec
+from ..specs import DATASETS, DatasetSpec
 from .normalize import map_dataset
 
 
@@ -110,20 +110,36 @@ def upsert(
     return j.select(*[out[c] for c in spec.current_columns])
 
 
-def change_classification(current: DataFrame, stage: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Every key of the current table or the stage: NEW, ABSENT, CHANGED or UNCHANGED,
-    with both hashes and the number of staged rows of the key. The surviving staged row
-    and the row count come from one window pass over the stage."""
-    cur = current.select(F.col(spec.key).alias("key"), F.col("record_hash").alias("current_hash"), F.lit(True).alias("_c"))
-    w = Window.partitionBy("key").orderBy(*_survivor_order())
+def current_keys(current: dict[str, DataFrame], with_values: bool = False) -> DataFrame:
+    """The current tables of the given datasets (name to table) as one table of dataset,
+    key and record_hash, plus ``values`` (register values after the key, in column
+    order) when asked."""
+    out = None
+    for spec in DATASETS:
+        if spec.name not in current:
+            continue
+        cols = [F.lit(spec.name).alias("dataset"), F.col(spec.key).alias("key"), "record_hash"]
+        if with_values:
+            cols.append(F.array(*[F.col(c) for c in spec.value_columns]).alias("values"))
+        part = current[spec.name].select(*cols)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def change_classification(current: DataFrame, stage: DataFrame) -> DataFrame:
+    """Every (dataset, key) of the current tables (``current_keys``) or the stage: NEW,
+    ABSENT, CHANGED or UNCHANGED, with both hashes and the number of staged rows of the
+    key. The surviving staged row and the row count come from one window pass."""
+    cur = current.select("dataset", "key", F.col("record_hash").alias("current_hash"), F.lit(True).alias("_c"))
+    by_key = Window.partitionBy("dataset", "key")
     stg = (
-        stage.select("key", "source_file", "record_hash", "record_id")
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("staged_rows", F.count("*").over(Window.partitionBy("key")))
+        stage.select("dataset", "key", "source_file", "record_hash", "record_id")
+        .withColumn("_rn", F.row_number().over(by_key.orderBy(*_survivor_order())))
+        .withColumn("staged_rows", F.count("*").over(by_key))
         .filter(F.col("_rn") == 1)
-        .select("key", F.col("record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
+        .select("dataset", "key", F.col("record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
     )
-    j = cur.join(stg, "key", "full_outer")
+    j = cur.join(stg, ["dataset", "key"], "full_outer")
     status = (
         F.when(F.col("_c").isNull(), "NEW")
         .when(F.col("_s").isNull(), "ABSENT")
@@ -131,25 +147,31 @@ def change_classification(current: DataFrame, stage: DataFrame, spec: DatasetSpe
         .otherwise("UNCHANGED")
     )
     return j.select(
-        F.lit(spec.name).alias("dataset"), "key", status.alias("status"), "current_hash", "staged_hash",
+        "dataset", "key", status.alias("status"), "current_hash", "staged_hash",
         F.coalesce(F.col("staged_rows"), F.lit(0)).cast("long").alias("staged_rows"),
     )
 
 
-def changed_fields(current: DataFrame, winners: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """For keys whose hash changes, one row per register column whose value differs
-    (NULL and '' equal, otherwise exact)."""
-    cur = current.select(F.col(spec.key).alias("key"), "record_hash", *spec.value_columns)
-    stg = winners.select("key", F.col("record_hash").alias("_s_hash"), *[F.col(c).alias(f"_s_{c}") for c in spec.value_columns])
-    j = cur.join(stg, "key", "inner").filter(hash_differs(F.col("record_hash"), F.col("_s_hash")))
-    diffs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), F.col(f"_s_{c}").alias("new_value"))
-        for c in spec.value_columns
-    ])
+def changed_fields(current: DataFrame, stage: DataFrame) -> DataFrame:
+    """For keys whose surviving staged row changes the fingerprint, one row per register
+    column whose value differs (NULL and '' equal, otherwise exact). ``current`` is
+    ``current_keys(..., with_values=True)``; ``stage`` has dataset, key, source_file,
+    record_hash, record_id and values."""
+    w = Window.partitionBy("dataset", "key").orderBy(*_survivor_order())
+    winners = stage.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
+        "dataset", "key", F.col("record_hash").alias("_s_hash"), F.col("values").alias("_s_values")
+    )
+    names = None
+    for spec in DATASETS:
+        cond = F.col("dataset") == F.lit(spec.name)
+        arr = F.array(*[F.lit(c) for c in spec.value_columns])
+        names = F.when(cond, arr) if names is None else names.when(cond, arr)
+    j = current.join(winners, ["dataset", "key"], "inner").filter(hash_differs(F.col("record_hash"), F.col("_s_hash")))
+    cells = F.arrays_zip(names.alias("column_name"), F.col("values").alias("old_value"), F.col("_s_values").alias("new_value"))
     return (
-        j.select("key", F.inline(diffs))
+        j.select("dataset", "key", F.inline(cells))
         .filter(F.coalesce(F.col("old_value"), F.lit("")) != F.coalesce(F.col("new_value"), F.lit("")))
-        .select(F.lit(spec.name).alias("dataset"), "key", "column_name", "old_value", "new_value")
+        .select("dataset", "key", "column_name", "old_value", "new_value")
     )
 
 
