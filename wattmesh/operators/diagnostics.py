@@ -48,20 +48,22 @@ def shared_locations(points: DataFrame, solar: DataFrame, storage: DataFrame) ->
 
 
 def orphan_units(points: DataFrame, solar: DataFrame, storage: DataFrame) -> DataFrame:
-    """Units whose location is NULL or reached by no meter, with the reason."""
+    """Units whose location is NULL or reached by no meter, with the reason. Units
+    without a location are NO_LOCATION outright and skip the joins, so they do not all
+    land on the NULL join key."""
     bridged = meter_bridge(points).select("sel").distinct()
     known = points.select(F.col("lokation_mastr_nummer").alias("sel")).filter(F.col("sel").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
     units = solar.select(F.lit(SOLAR.name).alias("dataset"), "einheit_mastr_nummer", "lokation_mastr_nummer") \
         .unionByName(storage.select(F.lit(STORAGE.name).alias("dataset"), "einheit_mastr_nummer", "lokation_mastr_nummer"))
-    unreached = units.join(bridged, units["lokation_mastr_nummer"] == bridged["sel"], "left_anti")
+    loc = F.col("lokation_mastr_nummer")
+    located = units.filter(loc.isNotNull())
+    unreached = located.join(bridged, located["lokation_mastr_nummer"] == bridged["sel"], "left_anti")
     j = unreached.join(known, unreached["lokation_mastr_nummer"] == known["sel"], "left")
-    reason = (
-        F.when(F.col("lokation_mastr_nummer").isNull(), "NO_LOCATION")
-        .when(F.col("_known").isNotNull(), "LOCATION_WITHOUT_METER")
-        .otherwise("UNKNOWN_LOCATION")
+    reason = F.when(F.col("_known").isNotNull(), "LOCATION_WITHOUT_METER").otherwise("UNKNOWN_LOCATION")
+    return j.select("dataset", "einheit_mastr_nummer", "lokation_mastr_nummer", reason.alias("reason")).unionByName(
+        units.filter(loc.isNull()).withColumn("reason", F.lit("NO_LOCATION"))
     )
-    return j.select("dataset", "einheit_mastr_nummer", "lokation_mastr_nummer", reason.alias("reason"))
 
 
 def _units_long(solar: DataFrame, storage: DataFrame) -> DataFrame:
