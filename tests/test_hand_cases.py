@@ -218,3 +218,30 @@ def test_truncated_member_fails(spark):
     members = A.dataset_members(A.scan_archives(archives), archives.select("archive_id"))
     with pytest.raises(Exception):
         A.member_records(members).collect()
+
+
+def test_schema_evolution_adds_missing_columns_case_insensitively(spark):
+    from wattmesh.plans.schema import evolve
+    from wattmesh.plans.store import TableStore
+    from wattmesh.session import fresh_store_root
+
+    store = TableStore(spark, fresh_store_root(spark, "test-evolve"))
+    target = SOLAR.current_schema()
+    created = {r.column_name: r.action for r in evolve(store, "cur_einheiten_solar", target).collect()}
+    assert set(created.values()) == {"created"} and len(created) == len(target.fields)
+    # An older layout: one column spelled in upper case, one missing, one extra.
+    old = spark.createDataFrame([("SEE1", "x", "keep")], "EINHEIT_MASTR_NUMMER string, ort string, extra string")
+    report = {(r.column_name, r.action) for r in evolve(store, "legacy", target, old).collect()}
+    assert ("EINHEIT_MASTR_NUMMER", "kept") in report and ("extra", "kept") in report
+    assert ("einheit_mastr_nummer", "added") not in report and ("postleitzahl", "added") in report
+    evolved = store.read("legacy")
+    assert evolved.columns[:3] == ["EINHEIT_MASTR_NUMMER", "ort", "extra"]
+    assert evolved.first()["extra"] == "keep" and evolved.first()["postleitzahl"] is None
+
+
+def test_summary_rebuild_fails_without_current_tables(spark):
+    from wattmesh.plans.refresh import RegisterState, publish
+    from wattmesh.session import fresh_store_root
+
+    with pytest.raises(FileNotFoundError):
+        publish(RegisterState(spark, fresh_store_root(spark, "test-missing")), "20250101", T0, None)
