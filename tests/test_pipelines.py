@@ -162,3 +162,14 @@ def test_choose_export_and_first_files(spark, folder):
     for (aid, ds) in {(m.archive_id, m.dataset) for m in members}:
         names = sorted((m.base_name, m.member_path) for m in members if (m.archive_id, m.dataset) == (aid, ds))
         assert sorted((r.base_name, r.member_path) for r in ranks if (r.archive_id, r.dataset) == (aid, ds)) == names[:2]
+
+
+def test_unit_location_moves(spark, folder):
+    fields = loads.changed_fields(spark, folder).collect()
+    pts = pd.read_parquet(f"{folder}/cur_netzanschlusspunkte.parquet")
+    pts = pts[pts.melo.notna() & (pts.melo.str.strip(" ") != "") & pts.lokation_mastr_nummer.notna()]
+    meters = pts.groupby("lokation_mastr_nummer").melo.nunique().to_dict()
+    want = {(f.dataset, f.key, f.old_value, f.new_value, meters.get(f.old_value, 0), meters.get(f.new_value, 0))
+            for f in fields if f.column_name == "lokation_mastr_nummer" and f.dataset.startswith("einheiten")}
+    got = {tuple(r) for r in loads.unit_location_moves(spark, folder).collect()}
+    assert got == want

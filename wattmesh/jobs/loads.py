@@ -271,3 +271,27 @@ def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r_ in reports[1:]:
         out = out.unionByName(r_)
     return out
+
+
+def unit_location_moves(spark: SparkSession, tables_dir: str, *, export_date: str | None = None) -> DataFrame:
+    """Solar and storage units whose location changes in an export (before merging),
+    with the number of meters at the old and the new location: units that move between
+    meters, and so possibly between customers. Meter counts come from one aggregation
+    per location of the bridge, so a location shared by many meters stays one row."""
+    fields = changed_fields(spark, tables_dir, export_date=export_date)
+    moves = fields.filter(
+        (F.col("column_name") == "lokation_mastr_nummer") & F.col("dataset").isin(SOLAR.name, STORAGE.name)
+    )
+    (points,) = tables(spark, tables_dir, CONNECTION_POINTS.current_table)
+    meters = S.meter_bridge(points).filter(F.col("sel") != "").groupBy("sel").agg(
+        F.count_distinct("melo").alias("meters")
+    )
+    old = meters.select(F.col("sel").alias("_old"), F.col("meters").alias("old_meters"))
+    new = meters.select(F.col("sel").alias("_new"), F.col("meters").alias("new_meters"))
+    j = moves.join(old, F.col("old_value") == F.col("_old"), "left").join(new, F.col("new_value") == F.col("_new"), "left")
+    return j.select(
+        "dataset", F.col("key").alias("einheit_mastr_nummer"),
+        F.col("old_value").alias("old_location"), F.col("new_value").alias("new_location"),
+        F.coalesce("old_meters", F.lit(0)).cast("long").alias("old_meters"),
+        F.coalesce("new_meters", F.lit(0)).cast("long").alias("new_meters"),
+    )
