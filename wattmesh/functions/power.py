@@ -11,6 +11,7 @@ NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def is_number(raw: Column) -> Column:
+    """True when the text is digits, optionally followed by '.' and digits."""
     return raw.rlike(NUMBER_PATTERN)
 
 

@@ -23,10 +23,12 @@ CHILDREN_TYPE = T.ArrayType(CHILD_TYPE)
 
 
 def local_name(tag: str) -> str:
+    """The tag without its namespace."""
     return tag.rsplit("}", 1)[-1]
 
 
 def children_of(record_xml: str) -> list[dict]:
+    """The direct children of one record's XML as (tag, stripped text) dicts, in document order."""
     root = ET.fromstring(record_xml)
     return [
         {"tag": local_name(child.tag), "text": "".join(child.itertext()).strip()}
@@ -46,4 +48,5 @@ _children_once = _children_udf.asNondeterministic()
 
 
 def xml_children(record_xml: Column) -> Column:
+    """The parsed direct children of a column of record XML, as array<struct<tag, text>>."""
     return _children_once(record_xml)

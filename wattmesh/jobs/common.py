@@ -14,14 +14,17 @@ from ..specs import CONNECTION_POINTS, DATASETS, LOCATIONS, SOLAR, STORAGE
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """The named tables of a tables folder."""
     return [read_table(spark, tables_dir, n) for n in names]
 
 
 def current_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four current tables, by table name."""
     return {s.current_table: read_table(spark, tables_dir, s.current_table) for s in DATASETS}
 
 
 def summary_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The connection-point, solar and storage current tables."""
     points, solar, storage = tables(
         spark, tables_dir, CONNECTION_POINTS.current_table, SOLAR.current_table, STORAGE.current_table
     )

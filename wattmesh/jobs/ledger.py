@@ -15,14 +15,17 @@ from .common import current_tables, tables
 
 
 def last_successful_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent successful load (greatest fetch time, then run id): the default date of a summary rebuild."""
     return L.last_successful_run(tables(spark, tables_dir, "export_runs")[0])
 
 
 def unfinished_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs still marked STARTED, each with the earliest later successful run of the same export, if any."""
     return L.unfinished_runs(tables(spark, tables_dir, "export_runs")[0])
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export date: attempts, outcomes, first and last fetch, and the latest status."""
     return L.run_history(tables(spark, tables_dir, "export_runs")[0])
 
 

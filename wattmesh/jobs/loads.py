@@ -56,6 +56,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, *, export_date: str | Non
 
 def full_refresh_touch(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                        run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """A full refresh in which every staged key takes the new lineage, changed or not."""
     return _run(spark, tables_dir, "full_refresh_touch", export_date, run_id, run_time,
                 touch_unchanged=True).current_rows()
 
@@ -96,6 +97,7 @@ def upsert_changed(spark: SparkSession, tables_dir: str, *, export_date: str | N
 
 def upsert_touch(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                  run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """Merges one export into each current table, rewriting every matched key with the new lineage."""
     return upsert_changed(spark, tables_dir, export_date=export_date, run_id=run_id, run_time=run_time,
                           touch_unchanged=True)
 

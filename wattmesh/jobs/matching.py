@@ -17,27 +17,33 @@ def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter of the connection points: whether any of its points has a location and a point number."""
     points, _, _ = summary_inputs(spark, tables_dir)
     return M.meter_presence(points).select("melo", "has_sel_in_mastr", "has_san_in_mastr", "melo_present_in_mastr")
 
 
 def customer_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer row with the summary row and presence flags of its exact metering code, and its status."""
     return _matched(spark, tables_dir)
 
 
 def match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The match status of every customer row."""
     return _matched(spark, tables_dir).select("meteringcode", "crm_customer_id", "match_status")
 
 
 def match_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows and distinct metering codes per match status."""
     return M.match_status_counts(_matched(spark, tables_dir))
 
 
 def unmetered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location and number of every connection point without a meter."""
     points, _, _ = summary_inputs(spark, tables_dir)
     return M.unmetered_points(points)
 
 
 def near_miss_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched customers whose code matches a meter once stripped of white space and upper-cased."""
     points, _, _ = summary_inputs(spark, tables_dir)
     return M.near_miss_codes(_matched(spark, tables_dir), M.meter_presence(points))

@@ -11,4 +11,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Job name to its reference SQL statement."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -16,42 +16,52 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_connection_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed connection-point record mapped to point, location and meter, with lineage and fingerprint."""
     return N.map_dataset(_records(spark, tables_dir), CONNECTION_POINTS)
 
 
 def map_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed location record mapped to its number and its raw unit and point lists, with lineage and fingerprint."""
     return N.map_dataset(_records(spark, tables_dir), LOCATIONS)
 
 
 def map_solar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed solar unit record mapped to its eleven register fields, with lineage and fingerprint."""
     return N.map_dataset(_records(spark, tables_dir), SOLAR)
 
 
 def map_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed storage unit record mapped to its eleven register fields, with lineage and fingerprint."""
     return N.map_dataset(_records(spark, tables_dir), STORAGE)
 
 
 def record_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every landed record of the four datasets."""
     return N.keyed_records(_records(spark, tables_dir)).select("record_id", "dataset", "record_hash")
 
 
 def require_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records that have a key for their dataset, with that key."""
     return N.require_key(N.keyed_records(_records(spark, tables_dir))).select("record_id", "dataset", "key")
 
 
 def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows kept for the stage and rows skipped for a missing key, per export, dataset and file."""
     return N.load_stats(N.keyed_records(_records(spark, tables_dir)))
 
 
 def pick_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed record and register column, the chosen value and the tag spelling that supplied it."""
     return N.alias_choices(_records(spark, tables_dir))
 
 
 def fold_repeated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags repeated within a landed record, with their pipe-joined value."""
     return N.fold_repeated(_records(spark, tables_dir))
 
 
 def tag_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, export and tag spelling: records carrying it, occurrences and empty occurrences."""
     return N.tag_census(_records(spark, tables_dir))
 
 
@@ -76,6 +86,7 @@ def stage_load(spark: SparkSession, tables_dir: str, *, export_date: str | None
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str, *, export_date: str | None = None) -> DataFrame:
+    """One export's surviving staged row per dataset and key: greatest file name, then fingerprint."""
     records = _records(spark, tables_dir)
     e = export_date or _greatest_export(records)
     stage = _stage_all(records, e, None)
@@ -88,6 +99,7 @@ def latest_per_key(spark: SparkSession, tables_dir: str, *, export_date: str | N
 
 
 def duplicate_stage_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys staged more than once within an export, with their files and the surviving copy."""
     return duplicate_keys(_stage_all(_records(spark, tables_dir), None, None))
 
 

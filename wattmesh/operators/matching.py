@@ -85,6 +85,7 @@ def customer_match(customers: DataFrame, summary: DataFrame, presence: DataFrame
 
 
 def match_status_counts(matched: DataFrame) -> DataFrame:
+    """Customer rows and distinct codes per match status of a matched table."""
     return matched.groupBy("match_status").agg(
         F.count("*").alias("customers"),
         F.count_distinct("meteringcode").alias("distinct_codes"),

@@ -32,10 +32,12 @@ UNMETERED_VIEW = "vw_mastr_sel_without_melo"
 
 
 def new_run_id(run_time: dt.datetime) -> str:
+    """A run id from the run time and a random suffix."""
     return f"{run_time:%Y%m%d_%H%M%S}_{secrets.token_hex(3)}"
 
 
 def utc_now() -> dt.datetime:
+    """The current UTC time, to the second."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
@@ -104,6 +106,7 @@ class RegisterState:
 
 
 def default_export_date(records: DataFrame) -> str:
+    """The greatest export date among the records."""
     return records.agg(F.max("export_date")).first()[0]
 
 

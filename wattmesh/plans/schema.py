@@ -17,6 +17,7 @@ REPORT_SCHEMA = "table_name string, column_name string, data_type string, action
 
 
 def stage_schema(spec: DatasetSpec) -> T.StructType:
+    """Columns of a dataset's stage table."""
     cols = ["run_id", "export_date", "source_file", "record_hash", *spec.columns]
     return T.StructType([T.StructField(c, T.StringType()) for c in cols])
 

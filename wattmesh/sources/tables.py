@@ -9,10 +9,12 @@ from ..specs import CONNECTION_POINTS, SOLAR, STORAGE
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table in a tables folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of a tables folder."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
