@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.links import EXPORT_DATE_PATTERN
 from ..plans import ledger as L
 from ..plans.refresh import RegisterState
 from ..session import fresh_store_root
 from ..specs import DATASETS
 from .common import current_tables, tables
+from .downloads import archive_manifest, page_of
 
 
 def last_successful_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,20 +51,17 @@ def run_ledger(spark: SparkSession, tables_dir: str, *, run: L.RunInfo | None =
     """Records one load: a STARTED row with its provenance, then SUCCESS, or FAILED
     with the error text capped at 8000 characters. The default run describes the
     newest archive file: its page, link, file name, size, checksum and export date."""
-    (runs, archives) = tables(spark, tables_dir, "export_runs", "export_archives")
+    (runs, archives, pages) = tables(spark, tables_dir, "export_runs", "export_archives", "export_pages")
     if run is None:
-        from .downloads import archive_manifest
-
-        a = archive_manifest(spark, tables_dir).join(archives.select("archive_id", "download_url", "local_filename",
-                                                                     "fetched_at"), "archive_id")
+        a = archive_manifest(spark, tables_dir).join(
+            archives.select("archive_id", "download_url", "local_filename", "fetched_at"), "archive_id"
+        )
         best = a.agg(F.max(F.struct("fetched_at", "archive_id", "download_url", "local_filename", "size_bytes",
                                     "sha256")).alias("b")).first()["b"]
-        from ..functions.links import EXPORT_DATE_PATTERN
-        import re
-
         m = re.search(EXPORT_DATE_PATTERN.replace("(?U)", ""), best["download_url"])
         ts = best["fetched_at"].astimezone(dt.timezone.utc).replace(microsecond=0) + dt.timedelta(hours=1)
-        run = L.RunInfo(run_id=f"{ts:%Y%m%d_%H%M%S}_ledger", fetch_ts_utc=ts, download_page_url=None,
+        run = L.RunInfo(run_id=f"{ts:%Y%m%d_%H%M%S}_{best['sha256'][:6]}", fetch_ts_utc=ts,
+                        download_page_url=page_of(pages, best["download_url"]),
                         download_url=best["download_url"], local_filename=best["local_filename"],
                         file_size_bytes=best["size_bytes"], sha256=best["sha256"],
                         export_date=m.group(1) if m else "unknown_date")
