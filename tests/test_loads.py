@@ -172,3 +172,9 @@ def test_streaming_ingest_merges_landings_in_order(spark, folder, tmp_path):
     # A second run over the same landing folder and checkpoint merges nothing twice.
     again = spark_rows(streams.run_ingest_stream(spark, stream, st))
     assert again == want
+
+
+def test_full_refresh_touch_is_the_touch_merge(spark, folder):
+    a = spark_rows(loads.full_refresh_touch(spark, folder, run_id="R1", run_time=T1))
+    b = spark_rows(loads.upsert_touch(spark, folder, run_id="R1", run_time=T1))
+    assert a == b, diff(a, b)
