@@ -24,11 +24,6 @@ def ustrip(col: Column) -> Column:
     return F.btrim(col, F.lit(UNICODE_WHITESPACE))
 
 
-def blank_to_null(col: Column) -> Column:
-    """NULL for NULL or '' (the value is assumed stripped already)."""
-    return F.nullif(col, F.lit(""))
-
-
 def is_space_blank(col: Column) -> Column:
     """True when the value is NULL or only spaces (ASCII 32); tabs do not count as blank."""
     return col.isNull() | (F.trim(col) == "")

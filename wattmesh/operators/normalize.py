@@ -107,37 +107,38 @@ def _per_dataset(exprs: dict[str, Column]) -> Column:
     return out
 
 
-def key_and_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``key`` and ``record_hash`` of parsed rows of any of the four datasets (by their
-    ``dataset`` column), carrying the ``keep`` columns."""
+def _key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``key``, ``values`` (register values after the key, in column order) and
+    ``record_hash`` of parsed rows of any of the four datasets (by their ``dataset``
+    column), carrying the ``keep`` columns."""
     ch = F.col("children")
     key = _per_dataset({s.name: pick(ch, s.fields[0].tags) for s in DATASETS})
-    fp = _per_dataset({s.name: record_hash([pick(ch, f.tags) for f in s.fields]) for s in DATASETS})
-    return parsed.select(*keep, key.alias("key"), fp.alias("record_hash"))
+    values = _per_dataset({s.name: F.array(*[pick(ch, f.tags) for f in s.fields[1:]]) for s in DATASETS})
+    picked = parsed.select(*keep, key.alias("key"), values.alias("values"))
+    every = F.concat(F.array(F.col("key")), F.col("values"))
+    return picked.withColumn(
+        "record_hash", F.sha2(F.concat_ws(UNIT_SEPARATOR, F.transform(every, lambda v: F.coalesce(v, F.lit("")))), 256)
+    )
 
 
-def keyed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """All four datasets in one pass: record_id, export_date, source_file, dataset, key
-    and record_hash (plus ``extra`` input columns). Each record is parsed once."""
-    routed = route(records).select("record_id", "export_date", "source_file", "dataset", *extra, "record_xml")
-    return key_and_hash(with_children(routed), ["record_id", "export_date", "source_file", "dataset", *extra])
+def key_and_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``key`` and ``record_hash`` of parsed rows of any of the four datasets."""
+    return _key_values_hash(parsed, keep).drop("values")
 
 
 def mapped_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """All four datasets in one pass over the records, each record parsed once:
     record_id, export_date, source_file, dataset, the ``extra`` input columns, key,
-    ``values`` (the dataset's register values after the key, in column order) and
-    record_hash. ``unpack`` turns one dataset's rows back into its columns."""
+    ``values`` and record_hash. ``unpack`` turns one dataset's rows back into its
+    columns."""
     keep = ["record_id", "export_date", "source_file", "dataset", *extra]
-    parsed = with_children(route(records).select(*keep, "record_xml"))
-    ch = F.col("children")
-    key = _per_dataset({s.name: pick(ch, s.fields[0].tags) for s in DATASETS})
-    values = _per_dataset({s.name: F.array(*[pick(ch, f.tags) for f in s.fields[1:]]) for s in DATASETS})
-    picked = parsed.select(*keep, key.alias("key"), values.alias("values"))
-    every = F.concat(F.array(F.col("key")), F.col("values"))
-    return picked.withColumn(
-        "record_hash", F.sha2(F.concat_ws(UNIT_SEPARATOR, F.transform(every, lambda v: F.coalesce(v, F.lit("")))), 256)
-    )
+    return _key_values_hash(with_children(route(records).select(*keep, "record_xml")), keep)
+
+
+def keyed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """``mapped_records`` without the register values: record_id, export_date,
+    source_file, dataset, the ``extra`` columns, key and record_hash."""
+    return mapped_records(records, extra).drop("values")
 
 
 def unpack(mapped: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
