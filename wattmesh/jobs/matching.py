@@ -47,3 +47,9 @@ def near_miss_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmatched customers whose code matches a meter once stripped of white space and upper-cased."""
     points, _, _ = summary_inputs(spark, tables_dir)
     return M.near_miss_codes(_matched(spark, tables_dir), M.meter_presence(points))
+
+
+def customer_power_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer account: customer rows, distinct matched meters and their solar and
+    storage power, each meter counted once per account."""
+    return M.account_power_totals(_matched(spark, tables_dir))

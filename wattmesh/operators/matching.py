@@ -112,3 +112,27 @@ def near_miss_codes(matched: DataFrame, presence: DataFrame) -> DataFrame:
     return candidates.join(meters, F.col("_norm") == F.col("matched_melo"), "inner").select(
         "crm_customer_id", "meteringcode", "matched_melo"
     )
+
+
+def account_power_totals(matched: DataFrame) -> DataFrame:
+    """Per customer account: customer rows, distinct matched meters and the solar and
+    storage power of those meters, each meter counted once per account however many of
+    the account's customers name it. Reduced to distinct (account, meter) pairs first,
+    so an account with a large share of all customers aggregates partially on every task."""
+    pairs = matched.filter(F.col("melo").isNotNull()).groupBy("crm_account_id", "melo").agg(
+        F.first("total_solar_kwp").alias("kwp"), F.first("total_storage_kw").alias("kw"),
+    )
+    per_account = pairs.groupBy("crm_account_id").agg(
+        F.count("*").alias("matched_meters"),
+        F.sum("kwp").cast("decimal(38,0)").alias("total_solar_kwp"),
+        F.sum("kw").cast("decimal(38,0)").alias("total_storage_kw"),
+    )
+    rows = matched.groupBy("crm_account_id").agg(F.count("*").alias("customers"))
+    per_account = per_account.withColumnRenamed("crm_account_id", "_account")
+    # Customers without an account form one group of their own, so NULL matches NULL.
+    return rows.join(per_account, rows["crm_account_id"].eqNullSafe(per_account["_account"]), "left").select(
+        "crm_account_id", "customers",
+        F.coalesce("matched_meters", F.lit(0)).cast("long").alias("matched_meters"),
+        F.coalesce("total_solar_kwp", F.lit(0).cast("decimal(38,0)")).alias("total_solar_kwp"),
+        F.coalesce("total_storage_kw", F.lit(0).cast("decimal(38,0)")).alias("total_storage_kw"),
+    )
