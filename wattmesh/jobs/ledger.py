@@ -14,7 +14,7 @@ from ..plans.refresh import RegisterState
 from ..session import fresh_store_root
 from ..specs import DATASETS
 from .common import current_tables, tables
-from .downloads import archive_manifest, page_of
+from .downloads import page_of
 
 
 def last_successful_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +53,12 @@ def run_ledger(spark: SparkSession, tables_dir: str, *, run: L.RunInfo | None =
     newest archive file: its page, link, file name, size, checksum and export date."""
     (runs, archives, pages) = tables(spark, tables_dir, "export_runs", "export_archives", "export_pages")
     if run is None:
-        a = archive_manifest(spark, tables_dir).join(
-            archives.select("archive_id", "download_url", "local_filename", "fetched_at"), "archive_id"
+        newest = archives.agg(F.max(F.struct("fetched_at", "archive_id")).alias("n")).first()["n"]
+        a = archives.filter(F.col("archive_id") == F.lit(newest["archive_id"])).select(
+            "fetched_at", "download_url", "local_filename",
+            F.length("content").cast("long").alias("size_bytes"), F.sha2("content", 256).alias("sha256"),
         )
-        best = a.agg(F.max(F.struct("fetched_at", "archive_id", "download_url", "local_filename", "size_bytes",
-                                    "sha256")).alias("b")).first()["b"]
+        best = a.first()
         m = re.search(EXPORT_DATE_PATTERN.replace("(?U)", ""), best["download_url"])
         ts = best["fetched_at"].astimezone(dt.timezone.utc).replace(microsecond=0) + dt.timedelta(hours=1)
         run = L.RunInfo(run_id=f"{ts:%Y%m%d_%H%M%S}_{best['sha256'][:6]}", fetch_ts_utc=ts,
