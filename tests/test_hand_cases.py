@@ -245,3 +245,21 @@ def test_summary_rebuild_fails_without_current_tables(spark):
 
     with pytest.raises(FileNotFoundError):
         publish(RegisterState(spark, fresh_store_root(spark, "test-missing")), "20250101", T0, None)
+
+
+def test_clusters_of_a_long_chain(spark):
+    from wattmesh.operators.diagnostics import meter_location_clusters
+
+    # Made-up meters: a chain M00-M39 where location Li joins Mi and Mi+1, a lone meter
+    # without a location, and a pair sharing one location.
+    rows = []
+    for i in range(40):
+        rows.append((f"SANa{i}", f"L{i:02d}", f"M{i:02d}"))
+        if i < 39:
+            rows.append((f"SANb{i}", f"L{i:02d}", f"M{i + 1:02d}"))
+    rows += [("SANx", None, "X1"), ("SANy", "LY", "Y1"), ("SANz", "LY", "Y2")]
+    points = spark.createDataFrame(rows, "netzanschlusspunkt_mastr_nummer string, lokation_mastr_nummer string, melo string")
+    got = {r.melo: (r.cluster_id, r.cluster_meters, r.cluster_locations) for r in meter_location_clusters(points).collect()}
+    assert all(got[f"M{i:02d}"] == ("M00", 40, 40) for i in range(40))
+    assert got["X1"] == ("X1", 1, 0)
+    assert got["Y1"] == got["Y2"] == ("Y1", 2, 1)

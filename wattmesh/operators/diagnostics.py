@@ -95,10 +95,11 @@ def meter_location_clusters(points: DataFrame) -> DataFrame:
     """Connected components of the graph joining each meter to its non-empty locations.
 
     Min-label propagation over the edges: each location takes the smallest label of its
-    meters, each meter the smallest label of its locations, until nothing changes.
-    Every round is two joins and two aggregations on the edge list; the per-meter label
-    table is checkpointed every round to cut the lineage. Labels only decrease, so the
-    loop ends, after at most as many rounds as the longest shortest path in a component.
+    meters, each meter the smallest label of its locations, then each meter the label of
+    its label (pointer jumping), until nothing changes. Every round is three joins and
+    two aggregations; the per-meter label table is checkpointed every round to cut the
+    lineage. Labels only decrease, so the loop ends; with the jumps the number of rounds
+    grows with the logarithm of a component's diameter rather than the diameter.
     Labels are meter ids, so a component's label is its smallest meter."""
     bridge = meter_bridge(points)
     edges = checkpointed(bridge.filter(F.col("sel") != "").select("melo", "sel").distinct())
@@ -106,8 +107,14 @@ def meter_location_clusters(points: DataFrame) -> DataFrame:
     while True:
         loc_label = edges.join(labels, "melo").groupBy("sel").agg(F.min("label").alias("label"))
         via = edges.join(loc_label, "sel").groupBy("melo").agg(F.min("label").alias("_new"))
-        nxt = checkpointed(labels.join(via, "melo", "left").select(
+        stepped = labels.join(via, "melo", "left").select(
             "melo", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: a label is a meter of the same component, so taking the label
+        # of one's label is safe and halves the remaining distance each round.
+        jump = stepped.select(F.col("melo").alias("_l"), F.col("label").alias("_ll"))
+        nxt = checkpointed(stepped.join(jump, F.col("label") == F.col("_l"), "left").select(
+            "melo", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
         ))
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "melo") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
