@@ -3,17 +3,19 @@ solar and storage units.
 
 The plan avoids joining units to bridge rows one by one. Units are first reduced per
 location (partial aggregation before the shuffle, so a location holding a large share
-of all units shrinks to one row per map task), then joined to the distinct (meter,
-location) pairs, each carrying its number of connection points. A unit's power counts
-once per bridge row of its location, so the location's total is multiplied by that
-number. One aggregation per meter then yields counts, totals and sorted lists.
+of all units shrinks to one row per map task), then joined to the bridge rows: the
+metered connection points, which are already the distinct (location, meter, point)
+triples because the connection-point table is keyed by point. A unit's power counts
+once per bridge row of its location, so each row adds its location's total. One
+aggregation per meter then yields counts, totals and sorted lists. The exact-power
+variant joins the distinct (meter, location) pairs instead, counting each unit once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.power import parse_power
@@ -47,22 +49,22 @@ def meter_bridge(points: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def bridge_pairs(points: DataFrame) -> DataFrame:
-    """One row per (melo, sel) of the bridge with its sorted distinct connection points
-    ``sans`` and their number ``points`` (how often a unit there is counted)."""
-    return (
-        metered_points(points)
-        .groupBy(
-            F.col("melo"),
-            F.coalesce(F.col("lokation_mastr_nummer"), F.lit("")).alias("sel"),
-        )
-        .agg(
-            F.collect_set(F.coalesce(F.col("netzanschlusspunkt_mastr_nummer"), F.lit(""))).alias("sans")
-        )
-        .withColumn("points", F.size("sans").cast("long"))
+def bridge_rows(points: DataFrame) -> DataFrame:
+    """The bridge as (sel, melo, san) rows of a table keyed by connection point: its
+    metered rows, a missing location as ''. Equal to ``meter_bridge`` without the
+    shuffle its ``distinct`` needs, since a keyed table cannot repeat a triple."""
+    return metered_points(points).select(
+        F.coalesce(F.col("lokation_mastr_nummer"), F.lit("")).alias("sel"),
+        F.col("melo"),
+        F.coalesce(F.col("netzanschlusspunkt_mastr_nummer"), F.lit("")).alias("san"),
     )
 
 
+def bridge_pairs(points: DataFrame) -> DataFrame:
+    """Distinct (melo, sel) pairs of the bridge."""
+    return bridge_rows(points).select("melo", "sel").distinct()
+
+
 def units_by_location(units: DataFrame, kind: str, power_scale: int = 0) -> DataFrame:
     """Per location: summed parsed power (NULL when none parses), distinct names and
     distinct unit ids. Units without a location reach no meter and are left out."""
@@ -78,14 +80,24 @@ def units_by_location(units: DataFrame, kind: str, power_scale: int = 0) -> Data
     )
 
 
-def _attach_units(pairs: DataFrame, per_location: list[DataFrame]) -> DataFrame:
-    """Left-joins per-location unit aggregates to the pairs on sel. Pairs with sel ''
+def _attach_units(rows: DataFrame, per_location: list[DataFrame], *, one_list_per_pair: bool = True) -> DataFrame:
+    """Left-joins per-location unit aggregates to bridge rows on sel. Rows with sel ''
     (points without a location) can match no unit and skip the join, so the many meters
-    without a location do not pile up on one join key."""
-    located = pairs.filter(F.col("sel") != F.lit(""))
-    unlocated = pairs.filter(F.col("sel") == F.lit(""))
+    without a location do not pile up on one join key.
+
+    Every row keeps its location's power total (power counts once per bridge row), but
+    with ``one_list_per_pair`` only one row per (sel, melo) keeps the unit lists: the
+    meter's lists are distinct unions, so the copies on its other points at the same
+    location would only repeat large arrays. The window runs on the join's partitioning
+    by sel, without another shuffle."""
+    located = rows.filter(F.col("sel") != F.lit(""))
+    unlocated = rows.filter(F.col("sel") == F.lit(""))
     for agg in per_location:
         located = located.join(agg, "sel", "left")
+    if one_list_per_pair:
+        lists = [c for agg in per_location for c in agg.columns if c.endswith(("_names_at", "_ids_at"))]
+        first = F.row_number().over(Window.partitionBy("sel", "melo").orderBy("san")) == 1
+        located = located.select(*[F.when(first, F.col(c)).alias(c) if c in lists else F.col(c) for c in located.columns])
     return located.unionByName(unlocated, allowMissingColumns=True)
 
 
@@ -93,12 +105,13 @@ def _sorted_union(arrays: Column) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
 
-def _unit_measures(kind: str, power_scale: int, count_units_once: bool) -> list[Column]:
-    factor = F.lit(1) if count_units_once else F.col("points")
+def _unit_measures(kind: str, power_scale: int) -> list[Column]:
+    """Per meter over joined rows: distinct units, summed power of the rows (each row
+    adds its location's total), sorted names and ids."""
     ids = _sorted_union(F.col(f"{kind}_ids_at"))
     return [
         F.size(ids).cast("long").alias(_COUNT[kind]),
-        F.sum(F.col(f"{kind}_power") * factor).cast(f"decimal(38,{power_scale})").alias(_TOTAL_NAME[kind]),
+        F.sum(F.col(f"{kind}_power")).cast(f"decimal(38,{power_scale})").alias(_TOTAL_NAME[kind]),
         _sorted_union(F.col(f"{kind}_names_at")).alias(_NAMES[kind]),
         ids.alias(_IDS[kind]),
     ]
@@ -107,8 +120,8 @@ def _unit_measures(kind: str, power_scale: int, count_units_once: bool) -> list[
 def unit_rollup(points: DataFrame, units: DataFrame, kind: str, power_scale: int = 0) -> DataFrame:
     """Per meter of the bridge: distinct unit count, total power (each unit once per
     bridge row of its location, NULL when nothing parses), sorted names and ids."""
-    joined = _attach_units(bridge_pairs(points), [units_by_location(units, kind, power_scale)])
-    out = joined.groupBy("melo").agg(*_unit_measures(kind, power_scale, False))
+    joined = _attach_units(bridge_rows(points), [units_by_location(units, kind, power_scale)])
+    out = joined.groupBy("melo").agg(*_unit_measures(kind, power_scale))
     return out.select(
         "melo", _COUNT[kind], _TOTAL_NAME[kind], _NAMES[kind], _IDS[kind]
     )
@@ -117,9 +130,9 @@ def unit_rollup(points: DataFrame, units: DataFrame, kind: str, power_scale: int
 def meter_identifiers(points: DataFrame) -> DataFrame:
     """Per meter: sorted distinct sel and san lists ('' kept, sorting first) and the
     smallest of each as representative."""
-    out = bridge_pairs(points).groupBy("melo").agg(
+    out = bridge_rows(points).groupBy("melo").agg(
         F.array_sort(F.collect_set("sel")).alias("sel_list"),
-        _sorted_union(F.col("sans")).alias("san_list"),
+        F.array_sort(F.collect_set("san")).alias("san_list"),
     )
     return out.select(
         "melo",
@@ -145,19 +158,30 @@ def meter_summary(
     missing lists empty, every list sorted. ``count_units_once`` counts a unit once per
     (meter, location) instead of once per connection point there; ``power_scale`` keeps
     that many decimals of each unit's power before summing."""
+    rows = bridge_rows(points)
+    base = rows.select("melo", "sel").distinct() if count_units_once else rows
     joined = _attach_units(
-        bridge_pairs(points),
+        base,
         [
             units_by_location(solar, "solar", power_scale),
             units_by_location(storage, "storage", power_scale),
         ],
+        one_list_per_pair=not count_units_once,
     )
-    agg = joined.groupBy("melo").agg(
-        F.array_sort(F.collect_set("sel")).alias("sel_list"),
-        _sorted_union(F.col("sans")).alias("san_list"),
-        *_unit_measures("solar", power_scale, count_units_once),
-        *_unit_measures("storage", power_scale, count_units_once),
-    )
+    if count_units_once:
+        units = joined.groupBy("melo").agg(
+            *_unit_measures("solar", power_scale),
+            *_unit_measures("storage", power_scale),
+        )
+        # The pairs lost the connection points; the identifiers come from the rows.
+        agg = meter_identifiers(points).drop("sel", "san").join(units, "melo")
+    else:
+        agg = joined.groupBy("melo").agg(
+            F.array_sort(F.collect_set("sel")).alias("sel_list"),
+            F.array_sort(F.collect_set("san")).alias("san_list"),
+            *_unit_measures("solar", power_scale),
+            *_unit_measures("storage", power_scale),
+        )
     zero = F.lit(0).cast(f"decimal(38,{power_scale})")
     built = built_at if isinstance(built_at, Column) else F.lit(built_at)
     return agg.select(
