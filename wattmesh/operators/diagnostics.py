@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.power import is_number, power_as_double
 from ..specs import SOLAR, STORAGE
 from ..session import checkpointed
-from .summary import meter_bridge
+from .summary import bridge_rows
 
 POWER_COLUMNS = ("bruttoleistung_raw", "nettonennleistung_raw", "zugeordnetewirkleistungwechselrichter_raw")
 
@@ -33,7 +33,7 @@ def _with_units(df: DataFrame, solar: DataFrame, storage: DataFrame) -> DataFram
 
 def overcounted_meters(points: DataFrame, solar: DataFrame, storage: DataFrame) -> DataFrame:
     """(melo, sel) pairs reached through two or more connection points."""
-    pairs = meter_bridge(points).filter(F.col("sel") != "").groupBy("melo", "sel").agg(
+    pairs = bridge_rows(points).filter(F.col("sel") != "").groupBy("melo", "sel").agg(
         F.count_distinct("san").alias("san_count")
     ).filter(F.col("san_count") >= 2)
     return _with_units(pairs, solar, storage).select("melo", "sel", "san_count", "solar_units", "storage_units")
@@ -41,7 +41,7 @@ def overcounted_meters(points: DataFrame, solar: DataFrame, storage: DataFrame)
 
 def shared_locations(points: DataFrame, solar: DataFrame, storage: DataFrame) -> DataFrame:
     """Locations serving two or more meters."""
-    locs = meter_bridge(points).filter(F.col("sel") != "").groupBy("sel").agg(
+    locs = bridge_rows(points).filter(F.col("sel") != "").groupBy("sel").agg(
         F.array_sort(F.collect_set("melo")).alias("melos")
     ).withColumn("meter_count", F.size("melos").cast("long")).filter(F.col("meter_count") >= 2)
     return _with_units(locs, solar, storage).select("sel", "meter_count", "melos", "solar_units", "storage_units")
@@ -51,7 +51,7 @@ def orphan_units(points: DataFrame, solar: DataFrame, storage: DataFrame) -> Dat
     """Units whose location is NULL or reached by no meter, with the reason. Units
     without a location are NO_LOCATION outright and skip the joins, so they do not all
     land on the NULL join key."""
-    bridged = meter_bridge(points).select("sel").distinct()
+    bridged = bridge_rows(points).select("sel").distinct()
     known = points.select(F.col("lokation_mastr_nummer").alias("sel")).filter(F.col("sel").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
     units = solar.select(F.lit(SOLAR.name).alias("dataset"), "einheit_mastr_nummer", "lokation_mastr_nummer") \
@@ -101,7 +101,7 @@ def meter_location_clusters(points: DataFrame) -> DataFrame:
     lineage. Labels only decrease, so the loop ends; with the jumps the number of rounds
     grows with the logarithm of a component's diameter rather than the diameter.
     Labels are meter ids, so a component's label is its smallest meter."""
-    bridge = meter_bridge(points)
+    bridge = bridge_rows(points)
     edges = checkpointed(bridge.filter(F.col("sel") != "").select("melo", "sel").distinct())
     labels = checkpointed(bridge.select("melo").distinct().select("melo", F.col("melo").alias("label")))
     while True:

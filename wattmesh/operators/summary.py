@@ -210,7 +210,7 @@ def meter_unit_join(points: DataFrame, units: DataFrame) -> DataFrame:
     distinct unit locations) rather than a left outer join: the inner join lets adaptive
     execution split a location holding a large share of all units across tasks, which a
     left join cannot do for its right side."""
-    bridge = meter_bridge(points)
+    bridge = bridge_rows(points)
     loc = F.col("lokation_mastr_nummer")
     located = units.filter(loc.isNotNull() & (loc != F.lit(""))).select(
         loc.alias("sel"), "einheit_mastr_nummer", "bruttoleistung_raw", "namestromerzeugungseinheit"
