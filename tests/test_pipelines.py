@@ -18,9 +18,9 @@ from rows import diff, spark_rows
 T1 = dt.datetime(2030, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=("sf0.001", "odd"))
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_rebuild_and_publish_match_the_summary(spark, folder):
