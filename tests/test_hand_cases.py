@@ -263,3 +263,21 @@ def test_clusters_of_a_long_chain(spark):
     assert all(got[f"M{i:02d}"] == ("M00", 40, 40) for i in range(40))
     assert got["X1"] == ("X1", 1, 0)
     assert got["Y1"] == got["Y2"] == ("Y1", 2, 1)
+
+
+def test_archive_files_read_by_path_equal_archive_bytes(spark, tmp_path):
+    good = zip_bytes({"EinheitenSolar_1.xml": SOLAR_MEMBER, "Lokationen_1.csv": "a,b"})
+    contents = {1: good, 2: b"", 3: good[: len(good) // 2], 4: b"<html>error</html>", 5: corrupt_crc(good)}
+    files = []
+    for aid, data in contents.items():
+        path = tmp_path / f"archive_{aid}.zip"
+        path.write_bytes(data)
+        files.append((aid, str(path)))
+    scanned = A.scan_archive_files(spark.createDataFrame(files, "archive_id long, path string")).checkpoint()
+    by_path = {tuple(r) for r in A.file_manifest(scanned).collect()}
+    archives = spark.createDataFrame(list(contents.items()), "archive_id long, content binary")
+    by_bytes = {tuple(r) for r in A.manifest(archives, A.scan_archives(archives)).collect()}
+    assert by_path == by_bytes
+    members = A.dataset_members(scanned.drop("size_bytes", "sha256"), archives.filter("archive_id = 1").select("archive_id"))
+    assert [r.member_path for r in members.collect()] == ["EinheitenSolar_1.xml"]
+    assert len(A.member_records(members).collect()) == 2
