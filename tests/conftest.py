@@ -21,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", f"{checkpoints}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setCheckpointDir(checkpoints)

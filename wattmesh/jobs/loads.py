@@ -19,7 +19,8 @@ from ..operators.upsert import change_classification as _classify
 from ..operators.upsert import changed_fields as _changed_fields
 from ..operators.upsert import current_keys
 from ..plans import schema as SC
-from ..plans.refresh import RefreshOptions, RegisterState, load_export, publish, refresh, resume_export
+from ..plans.refresh import (CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, load_export,
+                             publish, refresh, resume_export)
 from ..session import checkpointed, fresh_store_root
 from ..specs import CONNECTION_POINTS, DATASETS, SOLAR, STORAGE
 from .common import current_tables, export_defaults, summary_stamp, tables
@@ -129,25 +130,34 @@ def changed_fields(spark: SparkSession, tables_dir: str, *, export_date: str | N
 
 
 def rebuild_summary(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
-                    built_at: dt.datetime | None = None, build_views: bool = True) -> DataFrame:
-    """Rebuilds the summary table and views from the current tables; loads nothing."""
+                    built_at: dt.datetime | None = None, build_views: bool = True,
+                    catalog_database: str | None = None, customer_table: str | None = None) -> DataFrame:
+    """Rebuilds the summary table and views from the current tables; loads nothing.
+    With ``catalog_database`` the summary, the connection points and the views are
+    published there as persistent objects."""
     e, t = summary_stamp(spark, tables_dir, export_date, built_at)
     state = _state(spark, tables_dir, "rebuild_summary")
     for spec in DATASETS:
         state.current(spec)  # fails when a current table is missing
-    publish(state, e, t, _customers(spark, tables_dir), build_views=build_views)
+    publish(state, e, t, _customers(spark, tables_dir), build_views=build_views,
+            catalog_database=catalog_database, customer_table=customer_table)
     return state.summary()
 
 
 def publish_outputs(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
-                    built_at: dt.datetime | None = None, build_views: bool = True) -> DataFrame:
-    """Publishes summary and views; one row per published object with its row count."""
+                    built_at: dt.datetime | None = None, build_views: bool = True,
+                    catalog_database: str | None = None, customer_table: str | None = None) -> DataFrame:
+    """Publishes summary and views; one row per published object with its row count.
+    With ``catalog_database`` they are persistent catalog objects, else temporary views."""
     e, t = summary_stamp(spark, tables_dir, export_date, built_at)
     state = _state(spark, tables_dir, "publish")
-    from ..plans.refresh import CUSTOMER_MATCH_VIEW, UNMETERED_VIEW
-
-    published = publish(state, e, t, _customers(spark, tables_dir), build_views=build_views)
-    names = {"summary": None, "customer_match": CUSTOMER_MATCH_VIEW, "unmetered_points": UNMETERED_VIEW}
+    published = publish(state, e, t, _customers(spark, tables_dir), build_views=build_views,
+                        catalog_database=catalog_database, customer_table=customer_table)
+    if catalog_database is None:
+        names = {"summary": None, "customer_match": CUSTOMER_MATCH_VIEW, "unmetered_points": UNMETERED_VIEW}
+    else:
+        names = {"summary": None, "customer_match": f"{catalog_database}.vw_customer_mastr_match",
+                 "unmetered_points": f"{catalog_database}.vw_mastr_sel_without_melo"}
     rows = []
     for obj, kind in published:
         df = state.summary() if names[obj] is None else spark.table(names[obj])

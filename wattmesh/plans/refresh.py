@@ -23,6 +23,7 @@ from ..operators import matching, summary
 from ..operators.normalize import mapped_records, unpack
 from ..operators.upsert import latest_per_key, upsert
 from ..specs import CONNECTION_POINTS, DATASETS, REFRESH_RESULT_COLUMNS, SOLAR, STORAGE, DatasetSpec
+from .catalog import publish_views, register_version
 from .ledger import RunInfo, RunLedger
 from .store import TableStore
 
@@ -50,6 +51,11 @@ class RefreshOptions:
     max_files_per_dataset: int = 0
     power_scale: int = 0
     count_units_once: bool = False
+    # Publish the summary, the live connection points and the views to this catalog
+    # database (persistent objects) instead of temporary views; customers then come
+    # from ``customer_table``.
+    catalog_database: str | None = None
+    customer_table: str | None = None
 
 
 @dataclass
@@ -154,14 +160,29 @@ def read_stage(state: RegisterState, path: str, schema: T.StructType, spec: Data
 
 
 def publish(state: RegisterState, export_date: str | None, built_at: dt.datetime, customers: DataFrame | None,
-            *, build_views: bool = True, power_scale: int = 0, count_units_once: bool = False) -> list[tuple[str, str]]:
+            *, build_views: bool = True, power_scale: int = 0, count_units_once: bool = False,
+            catalog_database: str | None = None, customer_table: str | None = None) -> list[tuple[str, str]]:
     """Replaces the summary table as a whole and, unless switched off, the customer
     match and unmetered-points views over the stored summary and the live points."""
     points = state.current(CONNECTION_POINTS)
     s = summary.meter_summary(points, state.current(SOLAR), state.current(STORAGE), export_date, built_at,
                               power_scale=power_scale, count_units_once=count_units_once)
-    state.store.write(SUMMARY_TABLE, s)
+    summary_path = state.store.write(SUMMARY_TABLE, s)
     published = [("summary", "table")]
+    if catalog_database is not None:
+        # Persistent objects: the new summary version and the live connection points as
+        # external tables, and views over them (over ``customer_table`` for customers).
+        summary_table = f"{catalog_database}.{SUMMARY_TABLE}"
+        points_table = f"{catalog_database}.{CONNECTION_POINTS.current_table}"
+        register_version(state.spark, summary_table, summary_path)
+        register_version(state.spark, points_table, state.store.latest_path(CONNECTION_POINTS.current_table)
+                         or _materialize(state, CONNECTION_POINTS))
+        if build_views:
+            publish_views(state.spark, catalog_database, summary_table, points_table, customer_table)
+            if customer_table is not None:
+                published.append(("customer_match", "catalog view"))
+            published.append(("unmetered_points", "catalog view"))
+        return published
     if build_views:
         stored = state.summary()
         if customers is not None:
@@ -200,7 +221,8 @@ def refresh(
         result = load_export(state, records, export_date, run_id, run_time, opts)
         if not opts.skip_summary:
             publish(state, export_date, run_time, customers, build_views=opts.build_views,
-                    power_scale=opts.power_scale, count_units_once=opts.count_units_once)
+                    power_scale=opts.power_scale, count_units_once=opts.count_units_once,
+                    catalog_database=opts.catalog_database, customer_table=opts.customer_table)
     except Exception as e:
         state.ledger.fail(info, f"{type(e).__name__}: {e}")
         raise
@@ -232,6 +254,11 @@ def load_export(state: RegisterState, records: DataFrame, export_date: str, run_
     return result
 
 
+def _materialize(state: RegisterState, spec: DatasetSpec) -> str:
+    """Writes a current table given only as a starting DataFrame as its first version."""
+    return state.store.write(spec.current_table, state.current(spec))
+
+
 def resume_export(ledger: DataFrame) -> str | None:
     """Export of the newest STARTED run that no later SUCCESS of the same export
     replaced; None when every run finished."""

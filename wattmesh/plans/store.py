@@ -41,6 +41,11 @@ class TableStore:
         ]
         return committed[-1] if committed else None
 
+    def latest_path(self, name: str) -> str | None:
+        """Folder of the newest committed version, None when there is none."""
+        v = self.latest_version(name)
+        return None if v is None else f"{self.table_dir(name)}/v{v:06d}"
+
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
