@@ -27,14 +27,22 @@ def local_name(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
 
+def element_text(element: ET.Element) -> str:
+    """All character content of an element, stripped of Unicode white space. A leaf's
+    content is its ``text``; nested markup contributes every descendant's text."""
+    if len(element) == 0:
+        return (element.text or "").strip()
+    return "".join(element.itertext()).strip()
+
+
+def child_list(element: ET.Element) -> list[dict]:
+    """The direct element children as (tag, text) dicts, in document order."""
+    return [{"tag": local_name(c.tag), "text": element_text(c)} for c in element if isinstance(c.tag, str)]
+
+
 def children_of(record_xml: str) -> list[dict]:
     """The direct children of one record's XML as (tag, stripped text) dicts, in document order."""
-    root = ET.fromstring(record_xml)
-    return [
-        {"tag": local_name(child.tag), "text": "".join(child.itertext()).strip()}
-        for child in root
-        if isinstance(child.tag, str)
-    ]
+    return child_list(ET.fromstring(record_xml))
 
 
 @F.pandas_udf(CHILDREN_TYPE)
