@@ -281,3 +281,22 @@ def test_archive_files_read_by_path_equal_archive_bytes(spark, tmp_path):
     members = A.dataset_members(scanned.drop("size_bytes", "sha256"), archives.filter("archive_id = 1").select("archive_id"))
     assert [r.member_path for r in members.collect()] == ["EinheitenSolar_1.xml"]
     assert len(A.member_records(members).collect()) == 2
+
+
+def test_load_with_one_dataset_reports_all_four(spark):
+    from wattmesh.plans.refresh import RefreshOptions, RegisterState, refresh
+    from wattmesh.session import fresh_store_root
+    from wattmesh.specs import DATASETS
+
+    initial = {s.current_table: spark.createDataFrame([], s.current_schema()) for s in DATASETS}
+    state = RegisterState(spark, fresh_store_root(spark, "test-one-dataset"), initial)
+    result = refresh(state, records(spark, POINTS_XML), export_date="20250101", run_id="R1", run_time=T1,
+                     options=RefreshOptions(skip_summary=True))
+    reports = {d.dataset: d for d in result.datasets}
+    assert list(reports) == [s.name for s in DATASETS]
+    points = reports["netzanschlusspunkte"]
+    assert (points.staged_rows, points.skipped_missing_key, points.inserted) == (3, 2, 3)
+    for name in ("lokationen", "einheiten_solar", "einheiten_stromspeicher"):
+        assert (reports[name].staged_rows, reports[name].inserted, reports[name].untouched) == (0, 0, 0)
+    assert state.current(DATASETS[0]).count() == 3 and state.current(DATASETS[2]).count() == 0
+    assert {r.status for r in state.ledger.table().collect()} == {"SUCCESS"}
