@@ -50,11 +50,17 @@ def export_defaults(records: DataFrame, export_date: str | None, run_id: str | N
     """Defaults of a load: the greatest export date; as run time the moment its last
     file landed; a run id from that time and the export date. Repeatable for the same
     tables."""
-    if export_date is None:
+    landed = None
+    if export_date is None and run_time is None:
+        # One pass: the greatest (export_date, landed_at) is the newest export's last landing.
+        newest = records.agg(F.max(F.struct("export_date", "landed_at")).alias("n")).first()["n"]
+        export_date, landed = newest["export_date"], newest["landed_at"]
+    elif export_date is None:
         export_date = records.agg(F.max("export_date")).first()[0]
-    if run_time is None:
-        run_time = records.filter(F.col("export_date") == export_date).agg(F.max("landed_at")).first()[0]
-        run_time = run_time.astimezone(dt.timezone.utc).replace(microsecond=0)
+    elif run_time is None:
+        landed = records.filter(F.col("export_date") == export_date).agg(F.max("landed_at")).first()[0]
+    if landed is not None:
+        run_time = landed.astimezone(dt.timezone.utc).replace(microsecond=0)
     if run_id is None:
         run_id = f"{run_time:%Y%m%d_%H%M%S}_{hashlib.sha256(export_date.encode()).hexdigest()[:6]}"
     return export_date, run_id, run_time
