@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import normalize as N
 from ..operators.upsert import duplicate_keys
+from ..operators.upsert import latest_per_key as _latest
 from ..specs import CONNECTION_POINTS, LOCATIONS, SOLAR, STORAGE
 from .common import tables
 
@@ -90,12 +91,7 @@ def latest_per_key(spark: SparkSession, tables_dir: str, *, export_date: str | N
     records = _records(spark, tables_dir)
     e = export_date or _greatest_export(records)
     stage = _stage_all(records, e, None)
-    w = Window.partitionBy("dataset", "key").orderBy(
-        F.col("source_file").desc(), F.col("record_hash").desc(), F.col("record_id").desc()
-    )
-    return stage.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
-        "dataset", "key", "source_file", "record_hash", "record_id"
-    )
+    return _latest(stage, ("dataset", "key")).select("dataset", "key", "source_file", "record_hash", "record_id")
 
 
 def duplicate_stage_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,17 @@ def stage_rows(records: DataFrame, spec: DatasetSpec, export_date: str, run_id:
     )
 
 
-def _survivor_order() -> list[Column]:
+def survivor_order() -> list[Column]:
     """Which staged row of a key survives: greatest file name, then fingerprint, then id."""
     return [F.col("source_file").desc(), F.col("record_hash").desc(), F.col("record_id").desc()]
 
 
-def latest_per_key(stage: DataFrame, key: str = "key") -> DataFrame:
-    """One staged row per key: greatest source_file in text order (so '_9.xml' beats
-    '_10.xml'), then greatest record_hash, then greatest record_id. Planned as a
-    top-1 per key, limited on each map task before the shuffle."""
-    w = Window.partitionBy(key).orderBy(*_survivor_order())
+def latest_per_key(stage: DataFrame, by: str | Sequence[str] = "key") -> DataFrame:
+    """One staged row per key (or per ``by`` columns): greatest source_file in text
+    order (so '_9.xml' beats '_10.xml'), then greatest record_hash, then greatest
+    record_id. Planned as a top-1 per key, limited on each map task before the shuffle."""
+    cols = [by] if isinstance(by, str) else list(by)
+    w = Window.partitionBy(*cols).orderBy(*survivor_order())
     return stage.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -134,7 +136,7 @@ def change_classification(current: DataFrame, stage: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("dataset", "key")
     stg = (
         stage.select("dataset", "key", "source_file", "record_hash", "record_id")
-        .withColumn("_rn", F.row_number().over(by_key.orderBy(*_survivor_order())))
+        .withColumn("_rn", F.row_number().over(by_key.orderBy(*survivor_order())))
         .withColumn("staged_rows", F.count("*").over(by_key))
         .filter(F.col("_rn") == 1)
         .select("dataset", "key", F.col("record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
@@ -157,7 +159,7 @@ def changed_fields(current: DataFrame, stage: DataFrame) -> DataFrame:
     column whose value differs (NULL and '' equal, otherwise exact). ``current`` is
     ``current_keys(..., with_values=True)``; ``stage`` has dataset, key, source_file,
     record_hash, record_id and values."""
-    w = Window.partitionBy("dataset", "key").orderBy(*_survivor_order())
+    w = Window.partitionBy("dataset", "key").orderBy(*survivor_order())
     winners = stage.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
         "dataset", "key", F.col("record_hash").alias("_s_hash"), F.col("values").alias("_s_values")
     )
