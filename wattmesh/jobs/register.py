@@ -139,7 +139,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = records.groupBy("export_date", "source_file").agg(
         F.min("landed_at").alias("landed_at"), F.count("*").alias("rows")
     )
-    starts = records.groupBy("export_date").agg(F.min("landed_at").alias("start"))
+    starts = files.groupBy("export_date").agg(F.min("landed_at").alias("start"))
     # Per export, the earliest start among greater exports (ties: the smallest such
     # export): a running minimum over the per-export table, one row per export.
     later = Window.orderBy(F.col("export_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
