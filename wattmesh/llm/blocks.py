@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattmesh.llm.common import bounded, staged
 
@@ -62,6 +63,9 @@ class Block:
         self.ids, self.ends, self.data = ids, ends, data
         self.starts = np.concatenate([np.zeros(1, np.int64), ends])[:-1]
 
+    def text(self, i: int) -> str:
+        return self.data[self.starts[i]:self.ends[i]].tobytes().decode()
+
     def words(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(document, first byte, end, hash) of every word; with ``lower`` A-Z count as a-z."""
         data = self.data
@@ -88,25 +92,85 @@ def runs(document: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndar
     return at, mixed(total[at])
 
 
-def to_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(block, ids, ends, data): the documents' ids and texts in blocks, as a written table.
-    Null texts are empty; ids are whole numbers, and rows without one come last."""
+def _text_arrays(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(ends, bytes) of a column of texts without nulls."""
+    text = text.cast(pa.large_binary())
+    at = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
+    if at[-1] == at[0]:
+        return at[1:] - at[0], np.zeros(0, np.uint8)
+    return at[1:] - at[0], np.frombuffer(text.buffers()[2], np.uint8)[at[0]:at[-1]]
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """The batches of a frame with ``id`` and ``text`` in pieces, each with its block."""
+    for batch in bounded(batches, size=BLOCK_BYTES):
+        yield batch, Block(batch.column("id").to_numpy(zero_copy_only=False), *_text_arrays(batch.column("text")))
+
+
+def named(id_: Column, text: Column) -> list[Column]:
+    """The ``id`` and ``text`` that blocks are made of."""
+    return [F.coalesce(id_.cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text, F.lit("")).alias("text")]
+
+
+def to_blocks(docs: DataFrame, id_col: str | None, text_col: str) -> DataFrame:
+    """(block, ids, ends, data, rest): the documents' ids and texts in blocks, as a written
+    table. Null texts are empty; ids are whole numbers, and rows without one come last.
+
+    Without ``id_col`` the rows are numbered in their order and ``rest`` keeps them whole but
+    for the text, so that ``restored`` can return them."""
+    numbered = id_col is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in bounded(batches, size=BLOCK_BYTES):
-            text = batch.column("text").cast(pa.large_binary())
-            at = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
-            data = text.buffers()[2].slice(at[0], at[-1] - at[0]).to_pybytes() if at[-1] > at[0] else b""
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+        number = TaskContext.get().partitionId() << 24
+        for batch, block in read_blocks(batches):
+            ids, rest = block.ids, None
+            if numbered:
+                ids = (number << 16) + np.arange(len(ids))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as out:
+                    out.write_batch(batch.set_column(1, batch.schema.field(1), pa.nulls(len(ids), batch.schema.field(1).type)))
+                rest = sink.getvalue().to_pybytes()
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "ids": pa.array([ids.tobytes()], pa.binary()),
-                "ends": pa.array([(at[1:] - at[0]).tobytes()], pa.binary()), "data": pa.array([data], pa.binary())})
+                "ends": pa.array([block.ends.tobytes()], pa.binary()),
+                "data": pa.array([block.data.tobytes()], pa.binary()), "rest": pa.array([rest], pa.binary())})
             number += 1
 
-    given = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return staged(given.mapInArrow(run, "block long, ids binary, ends binary, data binary"), "blocks")
+    given = docs.select(*named(F.lit(0) if numbered else F.col(id_col), F.col(text_col)),
+                        *([F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row")] if numbered else []))
+    return staged(given.mapInArrow(run, "block long, ids binary, ends binary, data binary, rest binary"), "blocks")
+
+
+def restored(blocks: DataFrame, work: Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, list]],
+             docs: DataFrame, text_col: str) -> DataFrame:
+    """The rows of ``docs`` behind numbered blocks: ``work`` tells which stay and their texts."""
+    others = [c for c in docs.columns if c != text_col]
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")).schema["row"].dataType
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, i, block, keys, values in _each(batches):
+            stays, texts = work(block, keys, values)
+            with pa.ipc.open_stream(batch.column("rest")[i].as_buffer()) as stored:
+                kept = stored.read_next_batch().column("row").filter(pa.array(stays))
+            yield pa.RecordBatch.from_arrays([kept, pa.array(texts, pa.string())], ["row", "text"])
+
+    made = blocks.mapInArrow(run, StructType([StructField("row", row), StructField("text", StringType())]))
+    return made.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(batch, row, block, keys, values) of every stored block, keys in ascending order."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            numbers = [np.frombuffer(batch.column(c)[i].as_buffer(), np.int64) for c in ("ids", "ends")]
+            data = np.frombuffer(batch.column("data")[i].as_buffer(), np.uint8)
+            keys = values = np.zeros(0, np.int64)
+            if "answers" in batch.schema.names and batch.column("answers")[i].is_valid:
+                own = batch.column("answers")[i].values
+                keys, values = (own.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+                order = np.argsort(keys)
+                keys, values = keys[order], values[order]
+            yield batch, i, Block(*numbers, data), keys, values
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
@@ -121,23 +185,15 @@ def over_blocks(blocks: DataFrame, work: Callable[[Block, np.ndarray, np.ndarray
     in ascending order), as columns of arrays; with ``keep_block`` each row names its block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                numbers = [np.frombuffer(batch.column(c)[row].as_buffer(), np.int64) for c in ("ids", "ends")]
-                data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
-                keys = values = np.zeros(0, np.int64)
-                if "answers" in batch.schema.names and batch.column("answers")[row].is_valid:
-                    own = batch.column("answers")[row].values
-                    keys, values = (own.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                    order = np.argsort(keys)
-                    keys, values = keys[order], values[order]
-                made = work(Block(*numbers, data), keys, values)
-                if keep_block:
-                    n = len(next(iter(made.values())))
-                    made = {"block": pa.array(np.full(n, batch.column("block")[row].as_py()))} | made
-                yield pa.RecordBatch.from_pydict(made)
-
-    return blocks.mapInArrow(run, "block long, " * keep_block + schema)
+        for batch, i, block, keys, values in _each(batches):
+            made = work(block, keys, values)
+            if keep_block:
+                n = len(next(iter(made.values())))
+                made = {"block": pa.array(np.full(n, batch.column("block")[i].as_py()))} | made
+            yield pa.RecordBatch.from_pydict(made)
+
+    used = blocks.drop("rest")
+    return used.mapInArrow(run, "block long, " * keep_block + schema)
 
 
 def answered(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing: int) -> np.ndarray:

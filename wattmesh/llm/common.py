@@ -38,6 +38,12 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(CLEANUP, before)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator, so that a filter on its columns reads their values. The
+    optimizer would otherwise repeat long expressions in every condition it pushes down."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back. It cuts the
     lineage: a lost executor costs a re-read, and every later use sees the same rows."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmesh.llm.common import staged, words
+from wattmesh.llm.common import computed_once, staged, words
 
 SHINGLE_WORDS = 5
 BINS = 128
@@ -111,7 +111,7 @@ def fingerprint_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: st
     k = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - k), F.substring("next_text", F.lit(1), k))
     full = with_fingerprint(pairs.withColumn("edited", edited), F.col("edited"), "edited_own")
-    return full.select(
+    return computed_once(full.select(
         F.col("id").alias(id_col), n.cast("long").alias("n_chars"), "edited", "own", "edited_own",
         likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+        likeness(F.col("own"), F.col("next_own")).alias("near_next")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmesh.llm.blocks import Block, mixed, over_blocks, runs, to_blocks, with_answers
+from wattmesh.llm.blocks import Block, mixed, over_blocks, restored, runs, to_blocks, with_answers
 from wattmesh.llm.common import staged
 
 SHINGLE = 5
@@ -149,18 +149,12 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) of every document.
-
-    ``component_id`` is the smallest id that links lead to, the document's own included.
-    Letter case of A-Z is ignored. Texts without words, null ones too, have an empty set and
-    are linked with nothing. Ids are whole numbers; repeated rows with one id fall together;
-    other columns are not read.
+def _grouped(blocks: DataFrame) -> DataFrame:
+    """(block, id, n, component) of every document.
 
     Equal sets are joined first and only one of each goes on. In each group of documents
     with an equal cell the others are compared with the first; only groups that then still
     hold several components are compared further, pair by pair between components."""
-    blocks = to_blocks(docs, id_col, text_col)
     members = staged(over_blocks(blocks, _members, "id long, n long, content long"), "members")
     heads = staged(members.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("head")), "heads")
     homes = members.select("id", "block").dropDuplicates(["id"])
@@ -183,5 +177,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not further.isEmpty():
         labels = components(links.union(further))
     named = heads.join(labels, heads["head"] == labels.id, "left").select("n", "content", F.coalesce("component", "head").alias("component"))
-    return members.join(named, ["n", "content"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return members.join(named, ["n", "content"], "left").select("block", "id", "n", F.coalesce("component", "id").alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) of every document.
+
+    ``component_id`` is the smallest id that links lead to, the document's own included.
+    Letter case of A-Z is ignored. Texts without words, null ones too, have an empty set and
+    are linked with nothing. Ids are whole numbers; repeated rows with one id fall together;
+    other columns are not read."""
+    groups = _grouped(to_blocks(docs, id_col, text_col))
+    return groups.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every column, the first row of each near-duplicate group alone. Rows are
+    told apart by their order in ``docs``, so ids may repeat or be missing."""
+    blocks = to_blocks(docs, None, text_col)
+    later = _grouped(blocks).where("component < id").select("block", F.col("id").alias("key"), F.lit(1).cast("long").alias("value"))
+
+    def first_ones(block: Block, keys: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, list]:
+        stays = ~np.isin(block.ids, keys)
+        return stays, [block.text(i) for i in np.flatnonzero(stays)]
+
+    return restored(with_answers(blocks, later), first_ones, docs, text_col)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmesh.llm.blocks import Block, answered, over_blocks, ranges, runs, to_blocks, with_answers
+from wattmesh.llm.blocks import Block, answered, over_blocks, ranges, restored, runs, to_blocks, with_answers
 from wattmesh.llm.common import staged
 
 WINDOW = 13
@@ -60,7 +60,8 @@ def _window_rows(block: Block, keys: np.ndarray, values: np.ndarray) -> dict:
 
 
 def _kept(block: Block, keys: np.ndarray, values: np.ndarray) -> dict:
-    """Each document without the words of windows that start in an earlier document."""
+    """Each document's counts, and its text without the words of windows that start in an
+    earlier document: the others joined by one space."""
     document, start, end, hashes = block.words()
     removed = np.zeros(len(hashes), bool)
     if len(keys):
@@ -89,6 +90,13 @@ def _shared(rows: DataFrame) -> DataFrame:
             .where("value < last").select("block", "key", "value"))
 
 
+def _repeated(blocks: DataFrame) -> DataFrame:
+    """For each block the windows that its documents share with others, and where they start first."""
+    row = "key long, low long, high long"
+    anchors = staged(_shared(over_blocks(blocks, _anchor_rows, row)), "anchors")
+    return staged(_shared(over_blocks(with_answers(blocks, anchors), _window_rows, row)), "windows")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, n_removed, kept) of every document.
 
@@ -98,8 +106,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows with one id are one document to each other and each get a result; null texts have
     no words; other columns are not read."""
     blocks = to_blocks(docs, id_col, text_col)
-    row = "key long, low long, high long"
-    anchors = staged(_shared(over_blocks(blocks, _anchor_rows, row)), "anchors")
-    windows = staged(_shared(over_blocks(with_answers(blocks, anchors), _window_rows, row)), "windows")
-    kept = over_blocks(with_answers(blocks, windows), _kept, "id long, n_words long, n_removed long, kept string", False)
+    kept = over_blocks(with_answers(blocks, _repeated(blocks)), _kept, "id long, n_words long, n_removed long, kept string", False)
     return kept.withColumnRenamed("id", id_col)
+
+
+def without_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every column, their texts without the passages that earlier rows hold.
+
+    Texts that lose nothing stay as they are; rows left without any word are dropped. Rows
+    are compared in their order in ``docs``, so ids may repeat or be missing."""
+    blocks = to_blocks(docs, None, text_col)
+
+    def shortened(block: Block, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list]:
+        made = _kept(block, keys, values)
+        stays = (made["n_removed"] < made["n_words"]) | (made["n_words"] == 0)
+        texts = [made["kept"][i].as_py() if made["n_removed"][i] else block.text(i) for i in np.flatnonzero(stays)]
+        return stays, texts
+
+    return restored(with_answers(blocks, _repeated(blocks)), shortened, docs, text_col)

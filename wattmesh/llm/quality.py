@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmesh.llm.common import SPACES, words
+from wattmesh.llm.common import SPACES, computed_once, words
 
 #: Frequent function words of English, German, French and Spanish prose.
 STOP_WORDS = (
@@ -85,12 +85,12 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     covered = F.aggregate(
         F.transform("at", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("at", i + 1) - p, F.lit(3)))),
         F.lit(0), lambda total, x: total + x)
-    return repeated.select(
+    return computed_once(repeated.select(
         "row", n.cast("long").alias("n_words"), F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _stop_words().alias("n_stop_words"), covered.cast("long").alias("n_repeat_words"),
-    )
+    ))
 
 
 def _stop_words() -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmesh.llm import bpe, fingerprints, near_duplicates, packing, passages, quality, repeated_bytes, sharding
+from wattmesh.llm import bpe, fingerprints, language_model, near_duplicates, packing, passages, personal_data, quality, repeated_bytes, sharding
 from wattmesh.llm.common import documents
 
 
@@ -72,3 +72,16 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shingle count and the smallest document of its near-duplicate group."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of every document: counts and a digest of the strict matches, and all spans."""
+    docs = documents(spark, tables_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", _sha256(F.col("base")).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability; a fifth of the documents is held out of training."""
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+    return language_model.score_documents(documents(spark, tables_dir), fold == 1)
