@@ -24,6 +24,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Upper size bound of each band; a partner is at most one band away.
 BANDS = np.unique(np.floor(5 * 1.6 ** np.arange(45)).astype(np.int64))
+#: Bits of the small sketch that weeds out candidate pairs before their sets are fetched.
+SKETCH_BITS = 2048
 #: Dealings tried for a sketch that has too many empty cells to guarantee a common full one.
 DEALS = 4
 
@@ -55,12 +57,16 @@ def _sets(block: Block, wanted: np.ndarray | None = None) -> tuple[np.ndarray, n
 
 
 def _members(block: Block, *_: np.ndarray) -> dict:
-    """Each document's set size and a hash of the whole set."""
+    """Each document's set size, a hash of the whole set, and a sketch in which each shingle
+    flips one bit: sketches differ in no more bits than the sets differ in shingles."""
     document, shingles = _sets(block)
     n = len(block.ids)
     bounds = np.searchsorted(document, np.arange(n + 1))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
-    return {"id": block.ids, "n": np.diff(bounds), "content": mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)}
+    flips = np.bincount(document * SKETCH_BITS + (mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
+    bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+    sketches = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(bits))
+    return {"id": block.ids, "n": np.diff(bounds), "content": mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), "sketch": sketches}
 
 
 def _cells(shingles: np.ndarray, band: int, deal: int) -> tuple[np.ndarray, bool]:
@@ -120,8 +126,11 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, blocks: DataFrame, homes: DataFrame) -> DataFrame:
-    """The linked ones of the candidate pairs (a, b)."""
-    pairs = staged(pairs, "candidates")
+    """The linked ones of the candidate pairs (a, b): first by sketch, then by their sets."""
+    a, b = (homes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab")
+    flipped = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    pairs = staged(pairs.join(a, "a").join(b, "b").where(flipped * (100 + PERCENT) <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
+                   .select("a", "b"), "candidates")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     asked = needed.join(homes, "id").select("block", F.col("id").alias("key"), F.lit(1).cast("long").alias("value"))
     sets = staged(over_blocks(with_answers(blocks, asked), _set_rows, "id long, shingles binary", False).dropDuplicates(["id"]), "sets")
@@ -155,9 +164,9 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     Equal sets are joined first and only one of each goes on. In each group of documents
     with an equal cell the others are compared with the first; only groups that then still
     hold several components are compared further, pair by pair between components."""
-    members = staged(over_blocks(blocks, _members, "id long, n long, content long"), "members")
+    members = staged(over_blocks(blocks, _members, "id long, n long, content long, sketch array<long>"), "members")
     heads = staged(members.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("head")), "heads")
-    homes = members.select("id", "block").dropDuplicates(["id"])
+    homes = staged(members.join(heads.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]), "homes")
     asked = heads.join(homes, heads["head"] == homes.id).select("block", F.col("head").alias("key"), F.lit(1).cast("long").alias("value"))
     cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long, n long", False)
     same = Window.partitionBy("key")
