@@ -24,7 +24,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Upper size bound of each band; a partner is at most one band away.
 BANDS = np.unique(np.floor(5 * 1.6 ** np.arange(45)).astype(np.int64))
-#: Bits of the small sketch that weeds out candidate pairs before their sets are fetched.
+#: Least bits of the sketch that weeds out candidate pairs before their sets are fetched; a
+#: larger set has the power of two that gives each shingle four bits.
 SKETCH_BITS = 2048
 #: Dealings tried for a sketch that has too many empty cells to guarantee a common full one.
 DEALS = 4
@@ -56,17 +57,35 @@ def _sets(block: Block, wanted: np.ndarray | None = None) -> tuple[np.ndarray, n
     return document[new], shingles[new]
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A sketch in which each shingle flips one bit."""
+    bits = max(SKETCH_BITS, 1 << (4 * len(shingles)).bit_length())
+    flips = np.bincount((mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the pairs whose sketches differ in few enough bits for their sets to be linked.
+    The larger sketch is folded to the size of the smaller."""
+    for batch in batches:
+        good = []
+        for a, b, total in zip(batch.column("sketch_a"), batch.column("sketch_b"), batch.column("total").to_pylist()):
+            x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b)), key=len)
+            while len(y) > len(x):
+                y = y[:len(y) // 2] ^ y[len(y) // 2:]
+            good.append((100 + PERCENT) * int(np.bitwise_count(x ^ y).sum()) <= (100 - PERCENT) * total)
+        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+
 def _members(block: Block, *_: np.ndarray) -> dict:
-    """Each document's set size, a hash of the whole set, and a sketch in which each shingle
-    flips one bit: sketches differ in no more bits than the sets differ in shingles."""
+    """Each document's set size, a hash of the whole set, and its sketch, which differs from
+    another's in no more bits than the sets differ in shingles."""
     document, shingles = _sets(block)
     n = len(block.ids)
     bounds = np.searchsorted(document, np.arange(n + 1))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
-    flips = np.bincount(document * SKETCH_BITS + (mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
-    bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
-    sketches = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(bits))
-    return {"id": block.ids, "n": np.diff(bounds), "content": mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), "sketch": sketches}
+    sketches = [_sketch(shingles[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    return {"id": block.ids, "n": np.diff(bounds), "content": mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), "sketch": pa.array(sketches, pa.binary())}
 
 
 def _cells(shingles: np.ndarray, band: int, deal: int) -> tuple[np.ndarray, bool]:
@@ -86,9 +105,9 @@ def _cells(shingles: np.ndarray, band: int, deal: int) -> tuple[np.ndarray, bool
 
 
 def _cell_rows(block: Block, keys: np.ndarray, _: np.ndarray) -> dict:
-    """(key, id, n) for every cell of the documents in ``keys``."""
+    """(key, id) for every cell of the documents in ``keys``."""
     document, shingles = _sets(block, np.isin(block.ids, keys))
-    found, owner, sizes = [], [], []
+    found, owner = [], []
     names, first = np.unique(document, return_index=True)
     for i, own in zip(names.tolist(), np.split(shingles, first[1:])):
         n = len(own)
@@ -99,12 +118,11 @@ def _cell_rows(block: Block, keys: np.ndarray, _: np.ndarray) -> dict:
                     cells, doubtful = _cells(own, b, deal)
                     found.append(cells)
                     owner.append(np.full(len(cells), block.ids[i]))
-                    sizes.append(np.full(len(cells), n))
                     if not doubtful:
                         break
     if not found:
-        return {"key": keys[:0], "id": keys[:0], "n": keys[:0]}
-    return {"key": np.concatenate(found).view(np.int64), "id": np.concatenate(owner), "n": np.concatenate(sizes)}
+        return {"key": keys[:0], "id": keys[:0]}
+    return {"key": np.concatenate(found).view(np.int64), "id": np.concatenate(owner)}
 
 
 def _set_rows(block: Block, keys: np.ndarray, _: np.ndarray) -> dict:
@@ -128,9 +146,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified(pairs: DataFrame, blocks: DataFrame, homes: DataFrame) -> DataFrame:
     """The linked ones of the candidate pairs (a, b): first by sketch, then by their sets."""
     a, b = (homes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab")
-    flipped = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    pairs = staged(pairs.join(a, "a").join(b, "b").where(flipped * (100 + PERCENT) <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
-                   .select("a", "b"), "candidates")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("total"))
+    pairs = staged(both.mapInArrow(_plausible, "a long, b long"), "candidates")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     asked = needed.join(homes, "id").select("block", F.col("id").alias("key"), F.lit(1).cast("long").alias("value"))
     sets = staged(over_blocks(with_answers(blocks, asked), _set_rows, "id long, shingles binary", False).dropDuplicates(["id"]), "sets")
@@ -164,18 +181,18 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     Equal sets are joined first and only one of each goes on. In each group of documents
     with an equal cell the others are compared with the first; only groups that then still
     hold several components are compared further, pair by pair between components."""
-    members = staged(over_blocks(blocks, _members, "id long, n long, content long, sketch array<long>"), "members")
+    members = staged(over_blocks(blocks, _members, "id long, n long, content long, sketch binary"), "members")
     heads = staged(members.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("head")), "heads")
     homes = staged(members.join(heads.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]), "homes")
     asked = heads.join(homes, heads["head"] == homes.id).select("block", F.col("head").alias("key"), F.lit(1).cast("long").alias("value"))
-    cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long, n long", False)
+    cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long", False)
     same = Window.partitionBy("key")
     shared = staged(cells.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
-                    .where("first < last").select("key", "id", "n", "first"), "shared")
+                    .where("first < last").select("key", "id", "first"), "shared")
     stars = shared.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(stars, blocks, homes)
     labels = components(links)
-    labelled = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = shared.join(homes.select("id", "n"), "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = staged(labelled.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same)})
                    .where("least < most").select("key", "id", "n", "component", "first"), "open")
     a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "first")]) for s in "ab")
