@@ -23,7 +23,7 @@ BLOCK_BYTES = 1 << 20
 NO_ID = (1 << 63) - 1
 
 #: Blocks are compressed once and stay so in tables and shuffles.
-_CODEC = pa.Codec("zstd", compression_level=1)
+CODEC = "zstd"
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -136,7 +136,7 @@ def to_blocks(docs: DataFrame, id_col: str | None, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "ids": pa.array([ids.tobytes()], pa.binary()),
                 "ends": pa.array([block.ends.tobytes()], pa.binary()),
-                "data": pa.array([_CODEC.compress(block.data.tobytes(), asbytes=True)], pa.binary()), "rest": pa.array([rest], pa.binary())})
+                "data": pa.array([pa.compress(block.data.tobytes(), CODEC, asbytes=True)], pa.binary()), "rest": pa.array([rest], pa.binary())})
             number += 1
 
     given = docs.select(*named(F.lit(0) if numbered else F.col(id_col), F.col(text_col)),
@@ -167,7 +167,7 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for i in range(batch.num_rows):
             numbers = [np.frombuffer(batch.column(c)[i].as_buffer(), np.int64) for c in ("ids", "ends")]
             size = int(numbers[1][-1]) if len(numbers[1]) else 0
-            data = np.frombuffer(_CODEC.decompress(batch.column("data")[i].as_buffer(), size), np.uint8)
+            data = np.frombuffer(pa.decompress(batch.column("data")[i].as_buffer(), size, CODEC), np.uint8)
             keys = values = np.zeros(0, np.int64)
             if "answers" in batch.schema.names and batch.column("answers")[i].is_valid:
                 own = batch.column("answers")[i].values
