@@ -88,41 +88,46 @@ def _members(block: Block, *_: np.ndarray) -> dict:
     return {"id": block.ids, "n": np.diff(bounds), "content": mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), "sketch": pa.array(sketches, pa.binary())}
 
 
-def _cells(shingles: np.ndarray, band: int, deal: int) -> tuple[np.ndarray, bool]:
-    """Keys of a set's full cells in a band's sketch, and whether two linked sets could have
-    only empty cells in common."""
+def _cells(shingles: np.ndarray, band: int, deal: int) -> tuple[np.ndarray, int]:
+    """Keys of a set's full cells in a band's sketch, and how many of them any linked set of
+    the band has as well; below 1 the two could have only empty cells in common."""
     most = _most_different(int(BANDS[band]))
     cells = most + 2 + most // 8
     cell = (mixed(shingles + np.uint64(deal + 1)) >> np.uint64(16)) % np.uint64(cells)
     order = np.argsort(cell, kind="stable")
     dealt, first = np.unique(cell[order], return_index=True)
     content = np.bitwise_xor.reduceat(mixed(shingles[order]), first)
-    doubtful = cells - len(dealt) >= cells - most
-    if doubtful and deal == DEALS - 1:  # then empty cells count as well
+    n = len(shingles)
+    sure = len(dealt) - min(most, (100 - PERCENT) * (n + 100 * n // PERCENT) // (100 + PERCENT))
+    if sure < 1 and deal == DEALS - 1:  # then empty cells count as well
         empty = np.setdiff1d(np.arange(cells, dtype=np.uint64), dealt)
         dealt, content = np.append(dealt, empty), np.append(content, np.zeros(len(empty), np.uint64))
-    return mixed(content + mixed(dealt + np.uint64((band * DEALS + deal) << 32))), doubtful
+    return mixed(content + mixed(dealt + np.uint64((band * DEALS + deal) << 32))), sure
 
 
 def _cell_rows(block: Block, keys: np.ndarray, _: np.ndarray) -> dict:
-    """(key, id) for every cell of the documents in ``keys``."""
+    """(key, id, sure) for every cell of the documents in ``keys``; ``sure`` is the least
+    number of cells that the document has in common with any that it is linked with."""
     document, shingles = _sets(block, np.isin(block.ids, keys))
-    found, owner = [], []
+    found, owner, least = [], [], []
     names, first = np.unique(document, return_index=True)
     for i, own in zip(names.tolist(), np.split(shingles, first[1:])):
-        n = len(own)
+        n, common = len(own), []
         band = int(np.searchsorted(BANDS, n, side="right"))
         for b in (band, band + 1)[:1 + (100 * n >= PERCENT * BANDS[band])]:
             if _most_different(int(BANDS[b])):  # else linked sets are equal
                 for deal in range(DEALS):
-                    cells, doubtful = _cells(own, b, deal)
+                    cells, sure = _cells(own, b, deal)
                     found.append(cells)
                     owner.append(np.full(len(cells), block.ids[i]))
-                    if not doubtful:
+                    if sure > 0:
                         break
+                common.append(max(sure, 1) if deal == 0 else 1)
+        least += [np.full(len(x), min(common)) for x in found[len(least):]]
     if not found:
-        return {"key": keys[:0], "id": keys[:0]}
-    return {"key": np.concatenate(found).view(np.int64), "id": np.concatenate(owner)}
+        return {"key": keys[:0], "id": keys[:0], "sure": keys[:0].astype(np.int32)}
+    return {"key": np.concatenate(found).view(np.int64), "id": np.concatenate(owner),
+            "sure": np.concatenate(least).astype(np.int32)}
 
 
 def _set_rows(block: Block, keys: np.ndarray, _: np.ndarray) -> dict:
@@ -185,20 +190,26 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     heads = staged(members.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("head")), "heads")
     homes = staged(members.join(heads.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]), "homes")
     asked = heads.join(homes, heads["head"] == homes.id).select("block", F.col("head").alias("key"), F.lit(1).cast("long").alias("value"))
-    cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long", False)
+    cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long, sure int", False)
     same = Window.partitionBy("key")
-    shared = staged(cells.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
-                    .where("first < last").select("key", "id", "first"), "shared")
+    held = staged(cells.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same), "crowd": F.count("*").over(same)})
+                  .where("first < last").select("key", "id", "sure", "crowd"), "held")
+    # A document with fewer common cells than a link needs has none. Any link is still found
+    # without the most crowded cells, as long as one fewer than it needs are left out.
+    own = Window.partitionBy("id").orderBy(F.desc("crowd"), "key")
+    shared = staged(held.withColumns({"place": F.row_number().over(own), "all": F.count("*").over(Window.partitionBy("id"))})
+                    .where("all >= sure").withColumn("first", F.min("id").over(same))
+                    .select("key", "id", "first", (F.col("place") >= F.col("sure")).alias("asks")), "shared")
     stars = shared.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(stars, blocks, homes)
     labels = components(links)
     labelled = shared.join(homes.select("id", "n"), "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = staged(labelled.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same)})
-                   .where("least < most").select("key", "id", "n", "component", "first"), "open")
-    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "first")]) for s in "ab")
-    more = (a.join(b, "key").where("id_a < id_b and component_a != component_b and id_a != first_a")
-            .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+                   .where("least < most").select("key", "id", "n", "component", "asks"), "open")
+    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "asks")]) for s in "ab")
+    more = (a.where("asks_a").join(b, "key").where("component_a != component_b")
+            .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").where("id_a < id_b or not asks_b")
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     further = _verified(more, blocks, homes)
     if not further.isEmpty():
         labels = components(links.union(further))
