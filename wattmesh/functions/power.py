@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Digits, optionally followed by '.' and digits. Anything else ('9,84', 'k.A.',
 # '10 kW') is not a number and leaves the totals.
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def is_number(raw: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import matching as M
 from ..operators import summary as S
+from ..specs import CONNECTION_POINTS
 from .common import summary_inputs, summary_stamp, tables
 
 
@@ -45,8 +46,8 @@ def unmetered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_miss_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmatched customers whose code matches a meter once stripped of white space and upper-cased."""
-    points, _, _ = summary_inputs(spark, tables_dir)
-    return M.near_miss_codes(_matched(spark, tables_dir), M.meter_presence(points))
+    points, customers = tables(spark, tables_dir, CONNECTION_POINTS.current_table, "customer_register")
+    return M.near_miss_codes(customers, M.meter_presence(points))
 
 
 def customer_power_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,14 +101,13 @@ def unmetered_points(points: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def near_miss_codes(matched: DataFrame, presence: DataFrame) -> DataFrame:
+def near_miss_codes(customers: DataFrame, presence: DataFrame) -> DataFrame:
     """Unmatched customers whose code, stripped of surrounding Unicode white space and
     upper-cased, equals a known meter exactly."""
     norm = F.upper(ustrip(F.col("meteringcode")))
-    candidates = matched.filter(F.col("match_status") == "NO_MATCH").select(
-        "crm_customer_id", "meteringcode", norm.alias("_norm")
-    ).filter(F.col("_norm") != F.lit(""))
     meters = presence.select(F.col("melo").alias("matched_melo"))
+    unmatched = customers.join(meters, F.col("meteringcode") == F.col("matched_melo"), "left_anti")
+    candidates = unmatched.select("crm_customer_id", "meteringcode", norm.alias("_norm")).filter(F.col("_norm") != F.lit(""))
     return candidates.join(meters, F.col("_norm") == F.col("matched_melo"), "inner").select(
         "crm_customer_id", "meteringcode", "matched_melo"
     )
@@ -119,20 +118,15 @@ def account_power_totals(matched: DataFrame) -> DataFrame:
     storage power of those meters, each meter counted once per account however many of
     the account's customers name it. Reduced to distinct (account, meter) pairs first,
     so an account with a large share of all customers aggregates partially on every task."""
-    pairs = matched.filter(F.col("melo").isNotNull()).groupBy("crm_account_id", "melo").agg(
-        F.first("total_solar_kwp").alias("kwp"), F.first("total_storage_kw").alias("kw"),
+    per_meter = matched.groupBy("crm_account_id", "melo").agg(
+        F.count("*").alias("rows"), F.first("total_solar_kwp").alias("kwp"), F.first("total_storage_kw").alias("kw"),
     )
-    per_account = pairs.groupBy("crm_account_id").agg(
-        F.count("*").alias("matched_meters"),
-        F.sum("kwp").cast("decimal(38,0)").alias("total_solar_kwp"),
-        F.sum("kw").cast("decimal(38,0)").alias("total_storage_kw"),
-    )
-    rows = matched.groupBy("crm_account_id").agg(F.count("*").alias("customers"))
-    per_account = per_account.withColumnRenamed("crm_account_id", "_account")
-    # Customers without an account form one group of their own, so NULL matches NULL.
-    return rows.join(per_account, rows["crm_account_id"].eqNullSafe(per_account["_account"]), "left").select(
-        "crm_account_id", "customers",
-        F.coalesce("matched_meters", F.lit(0)).cast("long").alias("matched_meters"),
-        F.coalesce("total_solar_kwp", F.lit(0).cast("decimal(38,0)")).alias("total_solar_kwp"),
-        F.coalesce("total_storage_kw", F.lit(0).cast("decimal(38,0)")).alias("total_storage_kw"),
+
+    def total(power: str) -> Column:
+        matched_only = F.when(F.col("melo").isNotNull(), F.col(power))
+        return F.coalesce(F.sum(matched_only), F.lit(0)).cast("decimal(38,0)")
+
+    return per_meter.groupBy("crm_account_id").agg(
+        F.sum("rows").alias("customers"), F.count("melo").alias("matched_meters"),
+        total("kwp").alias("total_solar_kwp"), total("kw").alias("total_storage_kw"),
     )

@@ -131,15 +131,12 @@ def current_keys(current: dict[str, DataFrame], with_values: bool = False) -> Da
 def change_classification(current: DataFrame, stage: DataFrame) -> DataFrame:
     """Every (dataset, key) of the current tables (``current_keys``) or the stage: NEW,
     ABSENT, CHANGED or UNCHANGED, with both hashes and the number of staged rows of the
-    key. The surviving staged row and the row count come from one window pass."""
+    key. The surviving staged hash and the row count come from one partial aggregate."""
     cur = current.select("dataset", "key", F.col("record_hash").alias("current_hash"), F.lit(True).alias("_c"))
-    by_key = Window.partitionBy("dataset", "key")
+    survivor = F.max(F.struct("source_file", "record_hash"))
     stg = (
-        stage.select("dataset", "key", "source_file", "record_hash", "record_id")
-        .withColumn("_rn", F.row_number().over(by_key.orderBy(*survivor_order())))
-        .withColumn("staged_rows", F.count("*").over(by_key))
-        .filter(F.col("_rn") == 1)
-        .select("dataset", "key", F.col("record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
+        stage.groupBy("dataset", "key").agg(F.count("*").alias("staged_rows"), survivor.alias("_kept"))
+        .select("dataset", "key", F.col("_kept.record_hash").alias("staged_hash"), "staged_rows", F.lit(True).alias("_s"))
     )
     j = cur.join(stg, ["dataset", "key"], "full_outer")
     status = (

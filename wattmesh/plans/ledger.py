@@ -52,7 +52,8 @@ class RunLedger:
         self._append(info, "STARTED", None, 0)
 
     def succeed(self, info: RunInfo) -> None:
-        self._append(info, "SUCCESS", None, 1)
+        """Outranks a failure of an earlier attempt under the same run id."""
+        self._append(info, "SUCCESS", None, 2)
 
     def fail(self, info: RunInfo, error: str) -> None:
         self._append(info, "FAILED", error, 1)

@@ -142,7 +142,7 @@ def stage_export(state: RegisterState, records: DataFrame, export_date: str,
                     F.count_if(mine & F.col("key").isNull()).alias(f"{spec.name}_skipped")]
     obs = Observation(f"stage_{run_id}_{secrets.token_hex(4)}")
     rows = rows.observe(obs, *metrics)
-    path = state.store.path("stage", run_id)
+    path = state.store.path("stage", f"{run_id}-{secrets.token_hex(4)}")  # each attempt has an empty stage
     staged = rows.filter(F.col("key").isNotNull()).select(
         "record_id", "key", "source_file", F.lit(export_date).alias("export_date"),
         F.lit(run_id).alias("run_id"), "record_hash", "values", "dataset",
