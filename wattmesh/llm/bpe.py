@@ -24,6 +24,8 @@ from wattmesh.llm.common import bounded, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces, and pairs of tokens, that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: The rank of a merge that the vocabulary lacks.
+NEVER = 1 << 40
 
 
 def read_ranks(path: str) -> bytes:
@@ -59,24 +61,49 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.pieces = _Pieces(self.encode_piece)
         self.neighbours: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, tuple[list, list]] = {}  # a vocabulary's tokens at most
 
-    def _merged(self, text: str) -> list[str]:
-        """The merges stated directly: join the pair of lowest rank until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+    def _edges(self, token: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
+        """What stands at a token's left and right edge while merges build it, each with the
+        rank of the merge that replaces it. The rank is negative if they never build it."""
+        known = self.edges.get(token)
+        if known is None:
+            parts, left, right = list(token), [], []
+            while len(parts) > 1:
+                rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == NEVER:
+                    break
+                if i == 0:
+                    left.append((parts[0], rank))
+                if i == len(parts) - 2:
+                    right.append((parts[-1], rank))
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            last = NEVER if len(parts) == 1 else -1
+            known = self.edges[token] = [*left, (parts[0], last)], [*right, (parts[-1], last)]
+        return known
 
     def _compatible(self, left: str, right: str) -> bool:
-        """Whether the merges leave these two tokens side by side."""
+        """Whether the merges leave these two tokens side by side: at no time may a merge
+        across their border come before the next one at either edge."""
         known = self.neighbours.get((left, right))
         if known is None:
             if len(self.neighbours) >= REMEMBERED:
                 self.neighbours.clear()
-            known = self.neighbours[left, right] = self._merged(left + right) == [left, right]
+            before, after = self._edges(left)[1], self._edges(right)[0]
+            i = j = 0
+            known = before[-1][1] == after[-1][1] == NEVER
+            while known:
+                (a, next_a), (b, next_b) = before[i], after[j]
+                across = self.ranks.get(a + b, NEVER)
+                if across < next_a and across <= next_b and across < NEVER:
+                    known = False
+                elif next_a == next_b == NEVER:
+                    break
+                elif next_a <= next_b:
+                    i += 1
+                else:
+                    j += 1
+            self.neighbours[left, right] = known
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
