@@ -300,3 +300,21 @@ def test_load_with_one_dataset_reports_all_four(spark):
         assert (reports[name].staged_rows, reports[name].inserted, reports[name].untouched) == (0, 0, 0)
     assert state.current(DATASETS[0]).count() == 3 and state.current(DATASETS[2]).count() == 0
     assert {r.status for r in state.ledger.table().collect()} == {"SUCCESS"}
+
+
+def test_merge_keeps_extra_columns_and_adds_missing_ones(spark):
+    from pyspark.sql import functions as F
+
+    from wattmesh.operators.upsert import upsert
+    from wattmesh.specs import SOLAR
+
+    row = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in SOLAR.current_schema()} | {
+        SOLAR.key: F.lit("SEE1").alias(SOLAR.key), "record_hash": F.lit("old").alias("record_hash")}
+    missing = SOLAR.value_columns[-1]
+    current = spark.range(1).select(*[c for n, c in row.items() if n != missing], F.lit("kept").alias("note"))
+    staged = spark.range(2).select(
+        F.concat(F.lit("SEE"), (F.col("id") + 1).cast("string")).alias("key"), F.lit("new").alias("record_hash"),
+        F.lit("f.xml").alias("source_file"), *[F.lit(c).alias(c) for c in SOLAR.value_columns])
+    got = {r[SOLAR.key]: r for r in upsert(current, staged, SOLAR, "20250101", "r", F.current_timestamp()).collect()}
+    assert got["SEE1"]["note"] == "kept" and got["SEE2"]["note"] is None
+    assert got["SEE1"][missing] == got["SEE2"][missing] == missing

@@ -63,3 +63,8 @@ def test_scans_prune_columns_and_push_filters(spark, folder):
 def test_stage_dedup_limits_before_the_shuffle(spark, folder):
     p = plan(register.latest_per_key(spark, folder))
     assert p.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("job", [matching.match_status, matching.match_status_counts, matching.near_miss_codes], ids=lambda j: j.__name__)
+def test_status_jobs_build_no_unit_lists(spark, folder, job):
+    assert not re.search("collect_set|collect_list", plan(job(spark, folder)))

@@ -195,29 +195,21 @@ def _before_after(spark: SparkSession, tables_dir: str, label: str, export_date,
 
 def customer_status_changes(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                             run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
-    """Customers whose match status the refresh changes. Both statuses come from one
-    pass over the customers, joined to the summary and flags before and after."""
-    (points_before,) = tables(spark, tables_dir, CONNECTION_POINTS.current_table)
-    state, before, after = _before_after(spark, tables_dir, "status_changes", export_date, run_id, run_time)
+    """Customers whose match status the refresh changes, told from the current tables before
+    and after it; no summary is built for either."""
+    records = _records(spark, tables_dir)
+    e, r, t = export_defaults(records, export_date, run_id, run_time)
+    state = _state(spark, tables_dir, "status_changes")
+    before = [state.current(s) for s in (CONNECTION_POINTS, SOLAR, STORAGE)]
+    refresh(state, records, export_date=e, run_id=r, run_time=t, options=RefreshOptions(skip_summary=True))
+    after = [state.current(s) for s in (CONNECTION_POINTS, SOLAR, STORAGE)]
     customers = _customers(spark, tables_dir).filter(F.col("meteringcode").isNotNull())
-    j = _with_status(customers, before, points_before, "status_before")
-    j = _with_status(j, after, state.current(CONNECTION_POINTS), "status_after")
-    return j.filter(F.col("status_before") != F.col("status_after")).select(
+    both = M.with_status(M.with_status(customers, *before, "status_before"), *after, "status_after")
+    return both.filter(F.col("status_before") != F.col("status_after")).select(
         "crm_customer_id", "meteringcode", "status_before", "status_after"
     )
 
 
-def _with_status(customers: DataFrame, summary: DataFrame, points: DataFrame, name: str) -> DataFrame:
-    s = summary.select(F.col("melo").alias("_s"), F.col("solar_units").alias("_su"), F.col("storage_units").alias("_bu"))
-    p = M.meter_presence(points).select(F.col("melo").alias("_p"), F.col("melo_present_in_mastr").alias("_pr"),
-                                        F.col("has_sel_in_mastr").alias("_hs"), F.col("has_san_in_mastr").alias("_hn"))
-    j = customers.join(s, F.col("meteringcode") == F.col("_s"), "left").join(p, F.col("meteringcode") == F.col("_p"), "left")
-    units = F.coalesce("_su", F.lit(0)) + F.coalesce("_bu", F.lit(0))
-    st = M.match_status(F.col("meteringcode"), F.coalesce("_pr", F.lit(0)), F.coalesce("_hs", F.lit(0)),
-                        F.coalesce("_hn", F.lit(0)), units)
-    return j.withColumn(name, st).drop("_s", "_su", "_bu", "_p", "_pr", "_hs", "_hn")
-
-
 def summary_delta(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                   run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
     """Meters the refresh adds, removes, or changes in lists, counts or totals."""

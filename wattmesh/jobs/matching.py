@@ -17,6 +17,11 @@ def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.customer_match(customers, S.meter_summary(points, solar, storage, e, t), M.meter_presence(points))
 
 
+def _with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (customers,) = tables(spark, tables_dir, "customer_register")
+    return M.with_status(customers, *summary_inputs(spark, tables_dir))
+
+
 def meter_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter of the connection points: whether any of its points has a location and a point number."""
     points, _, _ = summary_inputs(spark, tables_dir)
@@ -30,12 +35,12 @@ def customer_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match status of every customer row."""
-    return _matched(spark, tables_dir).select("meteringcode", "crm_customer_id", "match_status")
+    return _with_status(spark, tables_dir).select("meteringcode", "crm_customer_id", "match_status")
 
 
 def match_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rows and distinct metering codes per match status."""
-    return M.match_status_counts(_matched(spark, tables_dir))
+    return M.match_status_counts(_with_status(spark, tables_dir))
 
 
 def unmetered_points(spark: SparkSession, tables_dir: str) -> DataFrame:

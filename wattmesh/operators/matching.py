@@ -2,48 +2,45 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import has_text, is_space_blank, ustrip
 from ..specs import CUSTOMER_COLUMNS
-from .summary import metered_points
-
-STATUSES = ("CUSTOMER_NO_MELO", "NO_MATCH", "MATCH", "MISSING_UNITS", "INCOMPLETE_MASTR_MAPPING")
+from .summary import bridge_pairs, metered_points
 
-MATCH_COLUMNS = (
-    *CUSTOMER_COLUMNS,
+#: What a match takes from the summary of a customer's meter.
+SUMMARY_COLUMNS = (
     "melo", "sel", "san",
     "solar_units", "total_solar_kwp", "storage_units", "total_storage_kw",
     "solar_names", "storage_names", "raw_solar_list", "raw_storage_list",
-    "melo_present_in_mastr", "has_sel_in_mastr", "has_san_in_mastr",
-    "match_status",
 )
+#: 0/1 flags of a meter over its connection points. Like the rules below they are SQL, which
+#: both the jobs and the catalog's persistent views evaluate.
+PRESENCE_SQL = {
+    "melo_present_in_mastr": "1",
+    "has_sel_in_mastr": "int(max(coalesce(trim(lokation_mastr_nummer), '') <> ''))",
+    "has_san_in_mastr": "int(max(coalesce(trim(netzanschlusspunkt_mastr_nummer), '') <> ''))",
+}
+UNITS_SQL = "coalesce(solar_units, 0) + coalesce(storage_units, 0)"
+#: A customer's status is the first whose condition holds; ``units`` counts the meter's units.
+STATUS_RULES = {
+    "CUSTOMER_NO_MELO": "meteringcode IS NULL",
+    "NO_MATCH": "melo_present_in_mastr = 0",
+    "INCOMPLETE_MASTR_MAPPING": "has_sel_in_mastr = 0 OR has_san_in_mastr = 0",
+    "MISSING_UNITS": "units = 0",
+    "MATCH": "units > 0",
+}
+STATUS_SQL = f"CASE {' '.join(f'WHEN {rule} THEN {status!r}' for status, rule in STATUS_RULES.items())} END"
+MATCH_COLUMNS = (*CUSTOMER_COLUMNS, *SUMMARY_COLUMNS, *PRESENCE_SQL, "match_status")
 
 
 def meter_presence(points: DataFrame) -> DataFrame:
     """Per meter of the live connection points: 0/1 flags for any location and any
     connection point number, and a constant 1 for presence."""
-    def any_of(c: Column) -> Column:
-        return F.max(F.when(has_text(c), 1).otherwise(0)).cast("int")
-
-    return metered_points(points).groupBy("melo").agg(
-        any_of(F.col("lokation_mastr_nummer")).alias("has_sel_in_mastr"),
-        any_of(F.col("netzanschlusspunkt_mastr_nummer")).alias("has_san_in_mastr"),
-        F.lit(1).alias("melo_present_in_mastr"),
-    )
-
-
-def match_status(code: Column, present: Column, has_sel: Column, has_san: Column, units: Column) -> Column:
-    """First rule that holds wins; ``units`` is solar plus storage with NULL as 0."""
-    located = (has_sel == 1) & (has_san == 1)
-    return (
-        F.when(code.isNull(), "CUSTOMER_NO_MELO")
-        .when(present == 0, "NO_MATCH")
-        .when(located & (units > 0), "MATCH")
-        .when(located & (units == 0), "MISSING_UNITS")
-        .otherwise("INCOMPLETE_MASTR_MAPPING")
-    )
+    return metered_points(points).groupBy("melo").agg(*[F.expr(sql).alias(flag) for flag, sql in PRESENCE_SQL.items()])
 
 
 def customer_match(customers: DataFrame, summary: DataFrame, presence: DataFrame) -> DataFrame:
@@ -51,37 +48,39 @@ def customer_match(customers: DataFrame, summary: DataFrame, presence: DataFrame
     presence flags of that code and its match status. Codes compare exactly; NULL codes
     match nothing. The summary and the flags are separate inputs: after a refresh that
     skipped the summary the flags are live while the summary is stale."""
-    s = summary.select(
-        F.col("melo").alias("melo"), "sel", "san",
-        "solar_units", "total_solar_kwp", "storage_units", "total_storage_kw",
-        "solar_names", "storage_names", "raw_solar_list", "raw_storage_list",
-    )
-    p = presence.select(
-        F.col("melo").alias("_p_melo"),
-        "melo_present_in_mastr", "has_sel_in_mastr", "has_san_in_mastr",
-    )
-    c = customers.select(*CUSTOMER_COLUMNS)
-    # Only codes with text can equal a meter (meters are filtered the same way), so the
-    # NULL and blank codes skip the join instead of all landing on one join partition.
-    matchable = has_text(F.col("meteringcode"))
-    joined = c.filter(matchable).join(s, c["meteringcode"] == s["melo"], "left").join(
-        p, F.col("meteringcode") == F.col("_p_melo"), "left"
-    )
-    joined = joined.unionByName(c.filter(~F.coalesce(matchable, F.lit(False))), allowMissingColumns=True)
-    flags = {n: F.coalesce(F.col(n), F.lit(0)).cast("int") for n in
-             ("melo_present_in_mastr", "has_sel_in_mastr", "has_san_in_mastr")}
-    units = F.coalesce(F.col("solar_units"), F.lit(0)) + F.coalesce(F.col("storage_units"), F.lit(0))
-    return joined.select(
-        *CUSTOMER_COLUMNS,
-        "melo", "sel", "san",
-        "solar_units", "total_solar_kwp", "storage_units", "total_storage_kw",
-        "solar_names", "storage_names", "raw_solar_list", "raw_storage_list",
-        *[flags[n].alias(n) for n in flags],
-        match_status(
-            F.col("meteringcode"), flags["melo_present_in_mastr"], flags["has_sel_in_mastr"],
-            flags["has_san_in_mastr"], units,
-        ).alias("match_status"),
-    )
+    flags = presence.select(F.col("melo").alias("_melo"), *PRESENCE_SQL)
+    joined = _with_code(customers.select(*CUSTOMER_COLUMNS), [(summary.select(*SUMMARY_COLUMNS), "melo"), (flags, "_melo")])
+    return joined.withColumn("units", F.expr(UNITS_SQL)).withColumn("match_status", F.expr(STATUS_SQL)).select(*MATCH_COLUMNS)
+
+
+def _with_code(customers: DataFrame, sides: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Left-joins tables of meters to the customers' codes; missing presence flags become 0.
+    NULL and blank codes can equal no meter, so they skip the join instead of all landing on
+    one join partition."""
+    matchable = F.coalesce(has_text(F.col("meteringcode")), F.lit(False))
+    joined = customers.filter(matchable)
+    for side, meter in sides:
+        joined = joined.join(side, F.col("meteringcode") == F.col(meter), "left")
+    joined = joined.unionByName(customers.filter(~matchable), allowMissingColumns=True)
+    return joined.withColumns({flag: F.coalesce(F.col(flag), F.lit(0)) for flag in PRESENCE_SQL})
+
+
+def meters_with_units(points: DataFrame, *units: DataFrame) -> DataFrame:
+    """Meters with a unit at one of their locations. Units are reduced to distinct locations
+    before the join, so a location with very many of them is one row."""
+    sel = F.col("lokation_mastr_nummer")
+    located = [u.filter(sel.isNotNull() & (sel != "") & F.col("einheit_mastr_nummer").isNotNull()).select(sel.alias("sel")) for u in units]
+    return bridge_pairs(points).join(reduce(DataFrame.union, located).distinct(), "sel", "left_semi").select("melo").distinct()
+
+
+def with_status(customers: DataFrame, points: DataFrame, solar: DataFrame, storage: DataFrame,
+                name: str = "match_status") -> DataFrame:
+    """``customers`` with the status of their codes as a further column. Needs no summary:
+    the status asks whether a meter has units, not which."""
+    with_units = meters_with_units(points, solar, storage).withColumn("_units", F.lit(1))
+    flags = meter_presence(points).join(with_units, "melo", "left").withColumnRenamed("melo", "_melo")
+    joined = _with_code(customers, [(flags, "_melo")]).withColumn("units", F.coalesce("_units", F.lit(0)))
+    return joined.select(*customers.columns, F.expr(STATUS_SQL).alias(name))
 
 
 def match_status_counts(matched: DataFrame) -> DataFrame:

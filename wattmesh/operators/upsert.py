@@ -50,6 +50,18 @@ def latest_per_key(stage: DataFrame, by: str | Sequence[str] = "key") -> DataFra
     return stage.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def with_spec_columns(table: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """A current table with every column of its spec, missing ones NULL, followed by any
+    others it holds. Names are compared without regard to case."""
+    have = {c.lower() for c in table.columns}
+    wanted = spec.current_schema().fields
+    known = {f.name.lower() for f in wanted}
+    return table.select(
+        *[(F.col(f.name) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted],
+        *[F.col(f"`{c}`") for c in table.columns if c.lower() not in known],
+    )
+
+
 def upsert(
     current: DataFrame,
     winners: DataFrame,
@@ -65,13 +77,16 @@ def upsert(
     and source_file) into the current table. New keys are inserted with both
     timestamps; a key whose hash differs (NULL as '') takes every staged value, the new
     lineage and the update time; with ``touch_unchanged`` every matched key does.
-    Unstaged keys and unchanged keys keep their row. Returns the table in its schema.
+    Unstaged keys and unchanged keys keep their row. Returns the table in its schema;
+    columns that the spec lacks stay as they are, those that the table lacks are added.
 
     With an ``observation``, the write of the result also yields the merge counts
     (distinct_keys, inserted, updated, unchanged, untouched), with no extra pass."""
     key = spec.key
     t = run_time if isinstance(run_time, Column) else F.lit(run_time)
-    cur = current.select(*spec.current_columns).withColumn("_in_cur", F.lit(True))
+    current = with_spec_columns(current, spec)
+    others = [F.col(f"`{c}`") for c in current.columns[len(spec.current_columns):]]
+    cur = current.withColumn("_in_cur", F.lit(True))
     stg = winners.select(
         F.col("key").alias(key),
         F.col("record_hash").alias("_s_record_hash"),
@@ -109,7 +124,7 @@ def upsert(
     }
     for c in spec.value_columns:
         out[c] = pick(c, F.col(f"_s_{c}"))
-    return j.select(*[out[c] for c in spec.current_columns])
+    return j.select(*[out[c] for c in spec.current_columns], *others)
 
 
 def current_keys(current: dict[str, DataFrame], with_values: bool = False) -> DataFrame:
@@ -213,22 +228,27 @@ def apply_in_order(
     group whose hash differs from its predecessor's; the creation time is the current
     one, or the time of the key's first group."""
     key = spec.key
+    current = with_spec_columns(current, spec)
+    others = current.columns[len(spec.current_columns):]
     base = current.select(
         F.col(key).alias("key"), F.lit(None).cast(staged.schema[order_col].dataType).alias(order_col),
         F.lit(0).alias("_origin"), "record_hash", "export_date", "source_file", "run_id",
-        "created_at_utc", "updated_at_utc", *spec.value_columns,
+        "created_at_utc", "updated_at_utc", *spec.value_columns, *[F.col(f"`{c}`") for c in others],
     )
     grp = staged.select(
         "key", order_col, F.lit(1).alias("_origin"), "record_hash", "export_date", "source_file",
         run_id.alias("run_id"), run_time.cast("timestamp").alias("created_at_utc"),
         run_time.cast("timestamp").alias("updated_at_utc"), *spec.value_columns,
     )
-    seq = base.unionByName(grp)
+    seq = base.unionByName(grp, allowMissingColumns=True)
     w = Window.partitionBy("key").orderBy(F.col("_origin"), F.col(order_col))
     prev = F.lag("record_hash").over(w)
     seq = seq.withColumn(
         "_changes", (F.col("_origin") == 0) | F.lag("_origin").over(w).isNull() | hash_differs(F.col("record_hash"), prev)
-    ).withColumn("_first_created", F.first("created_at_utc").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seq = seq.withColumns({"_first_created": F.first("created_at_utc").over(whole)}
+                          | {c: F.first(f"`{c}`").over(whole) for c in others})
     last_change = Window.partitionBy("key").orderBy(F.col("_origin").desc(), F.col(order_col).desc())
     picked = (
         seq.filter("_changes")
@@ -238,4 +258,5 @@ def apply_in_order(
     return picked.select(
         F.col("key").alias(key), "record_hash", "export_date", "source_file", "run_id",
         F.col("_first_created").alias("created_at_utc"), "updated_at_utc", *spec.value_columns,
-    ).select(*spec.current_columns)
+        *[F.col(f"`{c}`") for c in others],
+    ).select(*spec.current_columns, *[F.col(f"`{c}`") for c in others])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.matching import MATCH_COLUMNS, PRESENCE_SQL, STATUS_SQL, SUMMARY_COLUMNS, UNITS_SQL
 from ..specs import CUSTOMER_COLUMNS
 
 REPORT_SCHEMA = "table_name string, column_name string, data_type string, action string"
@@ -35,31 +36,18 @@ def register_version(spark: SparkSession, table: str, path: str) -> None:
 def customer_match_view_sql(summary_table: str, points_table: str, customer_table: str) -> str:
     """The customer match as SQL over catalog tables: every customer row with the stored
     summary row of its exact code, the live presence flags and the match status."""
-    customer_cols = ", ".join(f"c.{c}" for c in CUSTOMER_COLUMNS)
+    flags = ", ".join(f"{sql} AS {flag}" for flag, sql in PRESENCE_SQL.items())
+    columns = [f"c.{c}" for c in CUSTOMER_COLUMNS] + [f"s.{c}" for c in SUMMARY_COLUMNS]
+    columns += [f"coalesce(p.{flag}, 0) AS {flag}" for flag in PRESENCE_SQL] + [f"{UNITS_SQL} AS units"]
     return f"""
-WITH presence AS (
-  SELECT melo,
-         MAX(CASE WHEN lokation_mastr_nummer IS NOT NULL AND trim(lokation_mastr_nummer) <> '' THEN 1 ELSE 0 END) AS has_sel,
-         MAX(CASE WHEN netzanschlusspunkt_mastr_nummer IS NOT NULL AND trim(netzanschlusspunkt_mastr_nummer) <> '' THEN 1 ELSE 0 END) AS has_san
-  FROM {_quote(points_table)}
-  WHERE melo IS NOT NULL AND trim(melo) <> ''
-  GROUP BY melo
+WITH presence AS (SELECT melo, {flags} FROM {_quote(points_table)} WHERE trim(melo) <> '' GROUP BY melo),
+matched AS (
+  SELECT {", ".join(columns)}
+  FROM {_quote(customer_table)} c
+  LEFT JOIN {_quote(summary_table)} s ON c.meteringcode = s.melo
+  LEFT JOIN presence p ON c.meteringcode = p.melo
 )
-SELECT {customer_cols},
-       s.melo, s.sel, s.san, s.solar_units, s.total_solar_kwp, s.storage_units, s.total_storage_kw,
-       s.solar_names, s.storage_names, s.raw_solar_list, s.raw_storage_list,
-       CAST(CASE WHEN p.melo IS NULL THEN 0 ELSE 1 END AS INT) AS melo_present_in_mastr,
-       CAST(COALESCE(p.has_sel, 0) AS INT) AS has_sel_in_mastr,
-       CAST(COALESCE(p.has_san, 0) AS INT) AS has_san_in_mastr,
-       CASE WHEN c.meteringcode IS NULL THEN 'CUSTOMER_NO_MELO'
-            WHEN p.melo IS NULL THEN 'NO_MATCH'
-            WHEN p.has_sel = 1 AND p.has_san = 1
-                 AND COALESCE(s.solar_units, 0) + COALESCE(s.storage_units, 0) > 0 THEN 'MATCH'
-            WHEN p.has_sel = 1 AND p.has_san = 1 THEN 'MISSING_UNITS'
-            ELSE 'INCOMPLETE_MASTR_MAPPING' END AS match_status
-FROM {_quote(customer_table)} c
-LEFT JOIN {_quote(summary_table)} s ON s.melo = c.meteringcode
-LEFT JOIN presence p ON p.melo = c.meteringcode
+SELECT {", ".join(MATCH_COLUMNS[:-1])}, {STATUS_SQL} AS {MATCH_COLUMNS[-1]} FROM matched
 """
 
 

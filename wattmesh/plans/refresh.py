@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..operators import matching, summary
 from ..operators.normalize import mapped_records, unpack
-from ..operators.upsert import latest_per_key, upsert
+from ..operators.upsert import latest_per_key, upsert, with_spec_columns
 from ..specs import CONNECTION_POINTS, DATASETS, REFRESH_RESULT_COLUMNS, SOLAR, STORAGE, DatasetSpec
 from .catalog import publish_views, register_version
 from .ledger import RunInfo, RunLedger
@@ -92,19 +92,20 @@ class RegisterState:
 
     def current(self, spec: DatasetSpec) -> DataFrame:
         if self.store.exists(spec.current_table):
-            return self.store.read(spec.current_table)
+            return with_spec_columns(self.store.read(spec.current_table), spec)
         if spec.current_table in self.initial:
-            return self.initial[spec.current_table].select(*spec.current_columns)
+            return with_spec_columns(self.initial[spec.current_table], spec)
         raise FileNotFoundError(f"current table {spec.current_table} is missing")
 
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
 
-    def current_rows(self) -> DataFrame:
-        """One row per dataset and key of the four current tables, with lineage."""
+    def current_rows(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+        """One row per dataset and key of the four current tables, with lineage; ``tables``
+        replaces some of them, by dataset."""
         out = None
         for spec in DATASETS:
-            part = self.current(spec).select(
+            part = (tables or {}).get(spec.name, self.current(spec)).select(
                 F.lit(spec.name).alias("dataset"), F.col(spec.key).alias("key"), *REFRESH_RESULT_COLUMNS[2:]
             )
             out = part if out is None else out.unionByName(part)
@@ -126,7 +127,7 @@ def first_files(records: DataFrame, n: int) -> DataFrame:
     files = records.select("source_file").distinct().withColumn("_ds", dataset_of(F.col("source_file")))
     ranked = files.withColumn("_rank", F.row_number().over(Window.partitionBy("_ds").orderBy("source_file")))
     keep = ranked.filter(F.col("_rank") <= n).select("source_file")
-    return records.join(F.broadcast(keep), "source_file", "left_semi")
+    return records.join(keep, "source_file", "left_semi")
 
 
 def stage_export(state: RegisterState, records: DataFrame, export_date: str,

@@ -37,7 +37,7 @@ def evolve(store: TableStore, name: str, target: T.StructType, existing: DataFra
         missing = [f for f in target.fields if f.name.lower() not in have]
         rows = [(name, f.name, f.dataType.simpleString(), "kept") for f in existing.schema.fields]
         rows += [(name, f.name, f.dataType.simpleString(), "added") for f in missing]
-        if missing or not store.exists(name):
+        if missing:
             evolved = existing.select(*existing.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
             store.write(name, evolved)
     return spark.createDataFrame(rows, REPORT_SCHEMA)

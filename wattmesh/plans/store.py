@@ -16,6 +16,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,8 +61,16 @@ class TableStore:
         versions = self._versions(name)
         path = f"{self.table_dir(name)}/v{(versions[-1] + 1 if versions else 1):06d}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault(name, []).append(path)
         return path
 
+    def retire(self, name: str, keep: int) -> None:
+        """Removes the versions of a table that this object wrote, but for the newest
+        ``keep``. A reader of a version is safe until ``keep`` later ones are written."""
+        own = self._written.get(name, [])
+        while len(own) > keep:
+            self._fs.delete(self._Path(own.pop(0)), True)
+
     def path_exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
