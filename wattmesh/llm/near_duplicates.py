@@ -27,9 +27,6 @@ BANDS = np.unique(np.floor(5 * 1.6 ** np.arange(45)).astype(np.int64))
 #: Least bits of the sketch that weeds out candidate pairs before their sets are fetched; a
 #: larger set has the power of two that gives each shingle four bits.
 SKETCH_BITS = 2048
-#: Further members with which each group that holds several components is compared, before
-#: the components are compared pair by pair.
-HUBS = 2
 #: Dealings tried for a sketch that has too many empty cells to guarantee a common full one.
 DEALS = 4
 
@@ -207,22 +204,15 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     links = _verified(stars, blocks, homes)
     labels = components(links)
 
-    def still_open() -> DataFrame:
-        """The rows of groups that hold several components."""
-        labelled = shared.join(homes.select("id", "n"), "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        return staged(labelled.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same)})
-                      .where("least < most").select("key", "id", "n", "component", "asks"), "open")
-
-    open_ = still_open()
-    for turn in range(HUBS):  # large groups of near copies grow together through a few hubs
-        hub = F.min_by("id", F.xxhash64("id", F.lit(turn))).over(same)
-        pairs = open_.withColumn("hub", hub).where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        links = links.union(_verified(pairs.distinct(), blocks, homes))
-        labels = components(links)
-        open_ = still_open()
-    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "asks")]) for s in "ab")
-    more = (a.where("asks_a").join(b, "key").where("component_a != component_b")
-            .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").where("id_a < id_b or not asks_b")
+    # In a group that still holds several components, every pair between two of them has a
+    # member outside the group's main one; only those look for partners.
+    labelled = shared.join(homes.select("id", "n"), "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_ = staged(labelled.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same),
+                                         "main": F.mode("component").over(same)})
+                   .where("least < most").select("key", "id", "n", "component", "asks", (F.col("component") != F.col("main")).alias("outside")), "open")
+    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "asks", "outside")]) for s in "ab")
+    more = (a.where("outside_a").join(b, "key").where("component_a != component_b and (asks_a or asks_b)")
+            .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").where("id_a < id_b or not outside_b")
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     further = _verified(more, blocks, homes)
     if not further.isEmpty():
