@@ -2,8 +2,9 @@
 
 A word's probability is that of its class given the words before, times its share of the
 class. Frequent words are classes of their own; the others share a class with words of like
-endings. The class follows from n-gram and skip features, hashed into one weight table that
-tasks train on their own share of the corpus and then average. Word counts cover the whole
+endings. Classes come in groups, so that a step weighs the groups and one group's members
+instead of every class. Both follow from n-gram and skip features, hashed into a weight table
+that tasks train on their own share of the corpus and then average. Word counts cover the whole
 training corpus: the most frequent words travel with the model, all others are looked up by
 a join."""
 
@@ -23,10 +24,15 @@ from wattmesh.llm.common import staged
 #: Frequent words that are classes of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 96, 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
+#: Classes in a group, and groups.
+MEMBERS = 8
+GROUPS = CLASSES // MEMBERS
 #: Words whose counts travel with the model; the counts of all others are joined.
 FREQUENT = 200_000
 #: Rows of the weight table, tokens in a gradient step, and passes that average the tables.
 ROWS, STEP, ROUNDS = 1 << 14, 2048, 2
+#: Input partitions whose weight tables one task adds up before it passes them on.
+TRAINED_TOGETHER = 16
 #: The end of a text is a token of its own.
 END = 0x6A09E667F3BCC908
 #: Distinct words a task gathers before it passes on their counts.
@@ -107,6 +113,26 @@ def features(document: np.ndarray, word: np.ndarray, kind: np.ndarray) -> np.nda
     return np.stack([(mixed(x + np.uint64(i << 40)) % np.uint64(ROWS)).astype(np.int64) for i, x in enumerate(given)], axis=1)
 
 
+def _levels(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the weights: a row of groups for each feature, and a row of members for each
+    feature and group."""
+    return weights[:ROWS * GROUPS].reshape(-1, GROUPS), weights[ROWS * GROUPS:].reshape(-1, MEMBERS)
+
+
+def _choices(rows: np.ndarray, kind: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """(rows, right column) at each level for tokens of the given classes."""
+    group = kind // MEMBERS
+    return (rows, group), (rows * GROUPS + group[:, None], kind % MEMBERS)
+
+
+def class_probability(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The probability of each token's class given its features."""
+    p = np.ones(len(kind))
+    for table, (at, right) in zip(_levels(weights), _choices(rows, kind)):
+        p *= _softmax(table, at)[np.arange(len(kind)), right]
+    return p
+
+
 def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     logits = weights[rows[:, 0]]
     for k in range(1, rows.shape[1]):
@@ -117,16 +143,18 @@ def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return logits
 
 
-def descend(weights: np.ndarray, energy: np.ndarray, rows: np.ndarray, kind: np.ndarray, rate: float = 0.5) -> None:
+def descend(weights: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np.ndarray, rate: float = 0.5) -> None:
     """One gradient step; ``energy`` holds each row's past gradients and slows it down."""
     gradient = _softmax(weights, rows)
-    gradient[np.arange(len(kind)), kind] -= 1
+    gradient[np.arange(len(right)), right] -= 1
     flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    touched, first, uses = np.unique(flat[order], return_index=True, return_counts=True)
+    order = np.argsort(flat)
+    flat = flat[order]
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    touched, uses = flat[first], np.diff(np.append(first, len(flat)))
     total = np.add.reduceat(gradient[order // rows.shape[1]], first, axis=0) / np.sqrt(uses)[:, None].astype(np.float32)
-    energy[touched] += (total * total).mean(axis=1)
-    weights[touched] -= rate * total / np.sqrt(energy[touched] * CLASSES + 1)[:, None]
+    energy[touched] += (total * total).sum(axis=1)
+    weights[touched] -= rate * total / np.sqrt(energy[touched] + 1)[:, None]
 
 
 def _trained(training: DataFrame, model: Model) -> np.ndarray:
@@ -135,13 +163,16 @@ def _trained(training: DataFrame, model: Model) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        weights, energy, seen = model.weights.copy(), np.zeros(ROWS, np.float32), 0
+        weights, seen = model.weights.copy(), 0
+        tables = _levels(weights)
+        energies = [np.zeros(len(table), np.float32) for table in tables]
         for _, block in read_blocks(batches):
             document, word, shared_class = tokens(block)
             _, kind = model.known(word, shared_class)
             rows = features(document, word, kind)
             for at in range(0, len(word), STEP):
-                descend(weights, energy, rows[at:at + STEP], kind[at:at + STEP])
+                for table, energy, choice in zip(tables, energies, _choices(rows[at:at + STEP], kind[at:at + STEP])):
+                    descend(table, energy, *choice)
             seen += len(word)
         if seen:
             yield pa.RecordBatch.from_pydict({"seen": pa.array([float(seen)]), "weights": pa.array([weights.tobytes()], pa.binary())})
@@ -149,10 +180,11 @@ def _trained(training: DataFrame, model: Model) -> np.ndarray:
     def weighted(row) -> tuple[float, np.ndarray]:
         return row["seen"], np.frombuffer(row["weights"], np.float32) * np.float32(row["seen"])
 
-    tables = training.mapInArrow(run, "seen double, weights binary").rdd.map(weighted)
-    seen, total = tables.treeAggregate((0.0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]),
+    tables = training.mapInArrow(run, "seen double, weights binary").rdd
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, tables.getNumPartitions() // TRAINED_TOGETHER)
+    seen, total = tables.coalesce(tasks).map(weighted).treeAggregate((0.0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]),
                                        lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=3)
-    return (total / seen).astype(np.float32).reshape(ROWS, CLASSES) if seen else model.weights
+    return (total / seen).astype(np.float32) if seen else model.weights
 
 
 def fit(training: DataFrame, counts: DataFrame) -> Model:
@@ -172,7 +204,7 @@ def fit(training: DataFrame, counts: DataFrame) -> Model:
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     model = Model(int(total + own_counts.sum()), distinct + len(own_counts), words[order], top["n"].to_numpy(np.int64)[order],
-                  kinds[order], size, np.zeros((ROWS, CLASSES), np.float32))
+                  kinds[order], size, np.zeros(ROWS * (GROUPS + CLASSES), np.float32))
     for r in range(ROUNDS):  # every document takes part in one round
         model.weights = _trained(training.where(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(ROUNDS)) == r), model)
     return model
@@ -188,7 +220,7 @@ def _partly_scored(docs: DataFrame, model: Model) -> DataFrame:
             document, word, shared_class = tokens(block)
             count, kind = model.known(word, shared_class)
             rows = features(document, word, kind)
-            of_class = np.concatenate([_softmax(model.weights, rows[at:at + STEP])[np.arange(len(kind[at:at + STEP])), kind[at:at + STEP]]
+            of_class = np.concatenate([class_probability(model.weights, rows[at:at + STEP], kind[at:at + STEP])
                                        for at in range(0, len(word), STEP)])
             n = len(block.ids)
             rare, sizes = count == 0, np.bincount(document, minlength=n)
