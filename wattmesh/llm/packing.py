@@ -132,7 +132,7 @@ class WordIds:
         new = list({word for words in split for word in words} - self.known.keys())
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch([word.decode() for word in some], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
             self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(some, found))
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
