@@ -192,26 +192,28 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     asked = heads.join(homes, heads["head"] == homes.id).select("block", F.col("head").alias("key"), F.lit(1).cast("long").alias("value"))
     cells = over_blocks(with_answers(blocks, asked), _cell_rows, "key long, id long, sure int", False)
     same = Window.partitionBy("key")
-    held = staged(cells.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same), "crowd": F.count("*").over(same)})
-                  .where("first < last").select("key", "id", "sure", "crowd"), "held")
-    # A document with fewer common cells than a link needs has none. Any link is still found
-    # without the most crowded cells, as long as one fewer than it needs are left out.
-    own = Window.partitionBy("id").orderBy(F.desc("crowd"), "key")
-    shared = staged(held.withColumns({"place": F.row_number().over(own), "all": F.count("*").over(Window.partitionBy("id"))})
-                    .where("all >= sure").withColumn("first", F.min("id").over(same))
-                    .select("key", "id", "first", (F.col("place") >= F.col("sure")).alias("asks")), "shared")
+    held = staged(cells.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
+                  .where("first < last").select("key", "id", "sure"), "held")
+    # A document with fewer common cells than a link needs has none.
+    shared = staged(held.withColumn("all", F.count("*").over(Window.partitionBy("id"))).where("all >= sure")
+                    .withColumn("first", F.min("id").over(same)).select("key", "id", "sure", "first"), "shared")
     stars = shared.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(stars, blocks, homes)
     labels = components(links)
 
-    # In a group that still holds several components, every pair between two of them has a
-    # member outside the group's main one; only those look for partners.
-    labelled = shared.join(homes.select("id", "n"), "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = staged(labelled.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same),
-                                         "main": F.mode("component").over(same)})
-                   .where("least < most").select("key", "id", "n", "component", "asks", (F.col("component") != F.col("main")).alias("outside")), "open")
-    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "asks", "outside")]) for s in "ab")
-    more = (a.where("outside_a").join(b, "key").where("component_a != component_b and (asks_a or asks_b)")
+    # All cells that linked documents of two components have in common hold several components.
+    # With cells in one order for all, the least crowded of these comes after as many others as
+    # a link needs in both documents, so each document looks for partners only from there on.
+    labelled = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = {"least": F.min("component").over(same), "most": F.max("component").over(same)}
+    own = Window.partitionBy("id").orderBy(F.desc("crowd"), "key")
+    asking = (labelled.withColumns(spread | {"crowd": F.count("*").over(same)}).where("least < most")
+              .withColumn("place", F.row_number().over(own)).where("place >= sure").select("key", "id", "component"))
+    # Every pair between two components has a member outside the group's main one.
+    open_ = staged(asking.join(homes.select("id", "n"), "id").withColumns(spread | {"main": F.mode("component").over(same)})
+                   .where("least < most").select("key", "id", "n", "component", (F.col("component") != F.col("main")).alias("outside")), "open")
+    a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component", "outside")]) for s in "ab")
+    more = (a.where("outside_a").join(b, "key").where("component_a != component_b")
             .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").where("id_a < id_b or not outside_b")
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     further = _verified(more, blocks, homes)
