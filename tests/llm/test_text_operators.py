@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from wattmesh.llm import (bpe, fingerprints, language_model, near_duplicates, packing, passages, personal_data, quality,
+from wattmesh.llm import (blocks, bpe, fingerprints, language_model, near_duplicates, packing, passages, personal_data, quality,
                           repeated_bytes, sharding)
 
 SCHEMA = "doc_id long, text string, row string, id string, n_words string"
@@ -202,6 +202,19 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert by_id[400]["n_tokens"] == 1 and by_id[401]["n_known"] == 1
 
 
+def test_language_model_keeps_weights_for_every_context(spark):
+    rnd = random.Random(7)
+    texts = [[f"w{rnd.randrange(1000)}" for _ in range(100)] for _ in range(400)]
+    docs = spark.createDataFrame([(" ".join(t), i, False) for i, t in enumerate(texts)], "text string, name long, held_out boolean")
+    counts = language_model.count_tokens(docs.select(F.col("name").alias("id"), "text"))
+    _, weights = language_model.fit(blocks.to_blocks(docs, None, "text"), counts)
+    keys = np.concatenate([language_model.unpacked(r["data"], 1)[0] for r in weights.collect()])
+    before = {x for t in texts for k in range(len(t) + 1) for one, two in [((["", ""] + t)[k + 1], (["", ""] + t)[k])]
+              for x in (("one", one), ("two", two), ("pair", two, one))}
+    classes = 2 * (language_model.CLASSES + 1) + 1
+    assert len(before) > 35_000 and len(before) < len(np.unique(keys >> np.uint64(8))) <= len(before) + classes
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as f:

@@ -104,9 +104,9 @@ def _text_arrays(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at[1:] - at[0], np.frombuffer(text.buffers()[2], np.uint8)[at[0]:at[-1]]
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+def read_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """The batches of a frame with ``id`` and ``text`` in pieces, each with its block."""
-    for batch in bounded(batches, size=BLOCK_BYTES):
+    for batch in bounded(batches, size=size):
         yield batch, Block(batch.column("id").to_numpy(zero_copy_only=False), *_text_arrays(batch.column("text")))
 
 
@@ -115,7 +115,7 @@ def named(id_: Column, text: Column) -> list[Column]:
     return [F.coalesce(id_.cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text, F.lit("")).alias("text")]
 
 
-def to_blocks(docs: DataFrame, id_col: str | None, text_col: str) -> DataFrame:
+def to_blocks(docs: DataFrame, id_col: str | None, text_col: str, size: int = BLOCK_BYTES) -> DataFrame:
     """(block, ids, ends, data, rest): the documents' ids and texts in blocks, as a written
     table. Null texts are empty; ids are whole numbers, and rows without one come last.
 
@@ -125,7 +125,7 @@ def to_blocks(docs: DataFrame, id_col: str | None, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 24
-        for batch, block in read_blocks(batches):
+        for batch, block in read_blocks(batches, size):
             ids, rest = block.ids, None
             if numbered:
                 ids = (number << 16) + np.arange(len(ids))
@@ -151,7 +151,7 @@ def restored(blocks: DataFrame, work: Callable[[Block, np.ndarray, np.ndarray],
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")).schema["row"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, i, block, keys, values in _each(batches):
+        for batch, i, block, keys, values in each_stored(batches):
             stays, texts = work(block, keys, values)
             with pa.ipc.open_stream(batch.column("rest")[i].as_buffer()) as stored:
                 kept = stored.read_next_batch().column("row").filter(pa.array(stays))
@@ -161,7 +161,7 @@ def restored(blocks: DataFrame, work: Callable[[Block, np.ndarray, np.ndarray],
     return made.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
-def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def each_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """(batch, row, block, keys, values) of every stored block, keys in ascending order."""
     for batch in batches:
         for i in range(batch.num_rows):
@@ -189,7 +189,7 @@ def over_blocks(blocks: DataFrame, work: Callable[[Block, np.ndarray, np.ndarray
     in ascending order), as columns of arrays; with ``keep_block`` each row names its block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, i, block, keys, values in _each(batches):
+        for batch, i, block, keys, values in each_stored(batches):
             made = work(block, keys, values)
             if keep_block:
                 n = len(next(iter(made.values())))

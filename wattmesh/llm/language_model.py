@@ -1,12 +1,14 @@
-"""A hashed maximum-entropy language model with a class-factored softmax.
+"""A maximum-entropy language model with a class-factored softmax.
 
 A word's probability is that of its class given the words before, times its share of the
 class. Frequent words are classes of their own; the others share a class with words of like
 endings. Classes come in groups, so that a step weighs the groups and one group's members
-instead of every class. Both follow from n-gram and skip features, hashed into a weight table
-that tasks train on their own share of the corpus and then average. Word counts cover the whole
-training corpus: the most frequent words travel with the model, all others are looked up by
-a join."""
+instead of every class. Both follow from n-gram and skip features: every context of the
+training corpus has weights of its own for what was seen after it, so the weights grow with
+the corpus. They lie in shards by context. Blocks of documents ask the shards for the
+weights of their contexts, train on them and send them back to be averaged. Word counts cover
+the whole training corpus: the most frequent words travel with the model, all others are
+looked up by a join."""
 
 from __future__ import annotations
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmesh.llm.blocks import Block, SpanHashes, mixed, named, read_blocks
+from wattmesh.llm.blocks import CODEC, Block, SpanHashes, each_stored, mixed, named, read_blocks, to_blocks
 from wattmesh.llm.common import staged
 
 #: Frequent words that are classes of their own, and classes that the others share.
@@ -29,10 +31,12 @@ MEMBERS = 8
 GROUPS = CLASSES // MEMBERS
 #: Words whose counts travel with the model; the counts of all others are joined.
 FREQUENT = 200_000
-#: Rows of the weight table, tokens in a gradient step, and passes that average the tables.
-ROWS, STEP, ROUNDS = 1 << 14, 2048, 2
-#: Input partitions whose weight tables one task adds up before it passes them on.
-TRAINED_TOGETHER = 16
+#: Tokens in a gradient step, and passes that average the weights.
+STEP, ROUNDS = 2048, 2
+#: Bytes of text in a block that trains by itself, and training tokens for each shard of weights.
+TRAINED_BYTES, SHARD_TOKENS = 4 << 20, 1 << 20
+#: A weight's key: a context's hash of so many bits, then a byte for the group or the class.
+CONTEXT_BITS, OUTCOME = 48, np.uint64(255)
 #: The end of a text is a token of its own.
 END = 0x6A09E667F3BCC908
 #: Distinct words a task gathers before it passes on their counts.
@@ -78,7 +82,7 @@ def count_tokens(training: DataFrame) -> DataFrame:
 @dataclass
 class Model:
     """What scoring needs: corpus totals, the frequent words in ascending order of hash with
-    their counts and classes, each class's denominator, and the weight table."""
+    their counts and classes, each class's denominator, and the number of weight shards."""
 
     total: int
     distinct: int
@@ -86,7 +90,7 @@ class Model:
     counts: np.ndarray
     kinds: np.ndarray
     class_size: np.ndarray
-    weights: np.ndarray
+    shards: int
 
     def known(self, word: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count or 0, class) of each token."""
@@ -98,7 +102,7 @@ class Model:
 
 
 def features(document: np.ndarray, word: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: a bias, the word before, the one before that,
+    """The contexts of each token, as keys: none, the word before, the one before that,
     both together, and the classes three and four places back. None looks past its text."""
 
     def back(values: np.ndarray, k: int) -> np.ndarray:
@@ -110,41 +114,116 @@ def features(document: np.ndarray, word: np.ndarray, kind: np.ndarray) -> np.nda
     one, two = back(word, 1), back(word, 2)
     pair = mixed(one) + two
     given = [np.zeros(len(word), np.uint64), one, two, pair, back(kind, 3), back(kind, 4)]
-    return np.stack([(mixed(x + np.uint64(i << 40)) % np.uint64(ROWS)).astype(np.int64) for i, x in enumerate(given)], axis=1)
-
-
-def _levels(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Views of the weights: a row of groups for each feature, and a row of members for each
-    feature and group."""
-    return weights[:ROWS * GROUPS].reshape(-1, GROUPS), weights[ROWS * GROUPS:].reshape(-1, MEMBERS)
-
-
-def _choices(rows: np.ndarray, kind: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """(rows, right column) at each level for tokens of the given classes."""
-    group = kind // MEMBERS
-    return (rows, group), (rows * GROUPS + group[:, None], kind % MEMBERS)
-
-
-def class_probability(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """The probability of each token's class given its features."""
-    p = np.ones(len(kind))
-    for table, (at, right) in zip(_levels(weights), _choices(rows, kind)):
-        p *= _softmax(table, at)[np.arange(len(kind)), right]
-    return p
+    return np.stack([mixed(x + np.uint64(i << 40)) >> np.uint64(64 - CONTEXT_BITS) << np.uint64(8) for i, x in enumerate(given)], axis=1)
+
+
+def packed(keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """Ascending keys and their values, compressed: first the number of keys, then the steps
+    from key to key and the values as half floats, both byte by byte."""
+    columns = [np.diff(keys, prepend=np.uint64(0)), *(v.astype(np.float16) for v in values)]
+    planes = b"".join(c.view(np.uint8).reshape(len(keys), c.itemsize).T.tobytes() for c in columns)
+    return len(keys).to_bytes(8, "little") + pa.compress(planes, CODEC, asbytes=True)
+
+
+def unpacked(data: bytes, values: int) -> list[np.ndarray]:
+    """The keys and so many columns of values behind ``packed``."""
+    n, found, at = int.from_bytes(data[:8], "little"), [], 0
+    planes = np.frombuffer(pa.decompress(data[8:], n * (8 + 2 * values), CODEC), np.uint8)
+    for kind in [np.uint64] + [np.float16] * values:
+        width = np.dtype(kind).itemsize
+        found.append(np.ascontiguousarray(planes[at:at + n * width].reshape(width, n).T).view(kind).ravel())
+        at += n * width
+    return [np.cumsum(found[0], dtype=np.uint64), *(v.astype(np.float32) for v in found[1:])]
+
+
+def _joined(pieces: list[bytes], values: int) -> list[np.ndarray]:
+    none = [np.zeros(0, np.uint64), *[np.zeros(0, np.float32)] * values]
+    return [np.concatenate(x) for x in zip(none, *(unpacked(p, values) for p in pieces))]
+
+
+def by_shard(shards: int, keys: np.ndarray, *values: np.ndarray) -> dict:
+    """Ascending keys and their values as one packed row for each shard that has any."""
+    shard = (keys >> np.uint64(8)) * np.uint64(shards) >> np.uint64(CONTEXT_BITS)
+    cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+    some = np.flatnonzero(np.diff(cuts))
+    return {"shard": pa.array(some, pa.int64()),
+            "data": pa.array([packed(*(x[cuts[s]:cuts[s + 1]] for x in (keys, *values))) for s in some], pa.binary())}
+
+
+def needed(given: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Keys of each token's contexts with the group of its class."""
+    return given | (kind // MEMBERS).astype(np.uint64)[:, None]
+
+
+class Weights:
+    """The weights of a block's contexts: a row of groups for each context, and a row of
+    members for each context and group that a token of the block needs. A weight that was
+    never seen in training stays 0."""
+
+    def __init__(self, given: np.ndarray, kind: np.ndarray) -> None:
+        self.needed, at = np.unique(needed(given, kind), return_inverse=True)
+        context = self.needed & ~OUTCOME
+        new = np.append(True, context[1:] != context[:-1])[:len(context)]
+        self.contexts = context[new]
+        members = at.reshape(given.shape)
+        self.rows = (np.cumsum(new) - 1)[members], members
+        self.right = kind // MEMBERS, kind % MEMBERS
+        self.tables = np.zeros((len(self.contexts), GROUPS), np.float32), np.zeros((len(self.needed), MEMBERS), np.float32)
+
+    def load(self, told: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Takes over what the shards know; returns which weights that are, for each table."""
+        known = tuple(np.zeros(t.shape, bool) for t in self.tables)
+        for keys, weights in (unpacked(data, 1) for data in told):  # one shard at a time, to save memory
+            context, outcome = keys & ~OUTCOME, (keys & OUTCOME).astype(np.int64)
+            of_group, kind = outcome < GROUPS, np.maximum(outcome - GROUPS, 0)
+            for table, seen, rows, wanted, column, chosen in (
+                    (self.tables[0], known[0], self.contexts, context, outcome, of_group),
+                    (self.tables[1], known[1], self.needed, context | (kind // MEMBERS).astype(np.uint64), kind % MEMBERS, ~of_group)):
+                at = np.searchsorted(rows, wanted[chosen])  # shards answer only what was asked
+                table[at, column[chosen]] = weights[chosen]
+                seen[at, column[chosen]] = True
+        return known
+
+    def train(self, told: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Descends on the block's tokens from the given weights; returns (key, weight, uses)."""
+        known = self.load(told)
+        for seen, rows, right in zip(known, self.rows, self.right):
+            seen[rows, right[:, None]] = True
+        energies = [np.zeros(len(table), np.float32) for table in self.tables]
+        for at in range(0, len(self.right[0]), STEP):
+            for table, seen, energy, rows, right in zip(self.tables, known, energies, self.rows, self.right):
+                descend(table, seen, energy, rows[at:at + STEP], right[at:at + STEP])
+        (context, group), (need, member) = (np.nonzero(seen) for seen in known)
+        kind = (self.needed[need] & OUTCOME) * np.uint64(MEMBERS) + member.astype(np.uint64)
+        found = np.concatenate([self.contexts[context] | group.astype(np.uint64), self.needed[need] & ~OUTCOME | kind + np.uint64(GROUPS)])
+        value = np.concatenate([table[seen] for table, seen in zip(self.tables, known)])
+        uses = np.concatenate([np.bincount(rows.ravel(), minlength=len(table))[at] for table, rows, at in zip(self.tables, self.rows, (context, need))])
+        order = np.argsort(found)
+        return found[order], value[order], np.minimum(uses[order], 60_000)
+
+    def class_probability(self) -> np.ndarray:
+        """The probability of each token's class given its contexts."""
+        p = np.ones(len(self.right[0]))
+        for table, rows, right in zip(self.tables, self.rows, self.right):
+            for at in range(0, len(p), STEP):
+                part = right[at:at + STEP]
+                p[at:at + STEP] *= _softmax(table, rows[at:at + STEP])[np.arange(len(part)), part]
+        return p
 
 
 def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[:, 0]]
+    logits = weights.take(rows[:, 0], axis=0)
     for k in range(1, rows.shape[1]):
-        logits = logits + weights[rows[:, k]]
+        logits += weights.take(rows[:, k], axis=0)
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
     return logits
 
 
-def descend(weights: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np.ndarray, rate: float = 0.5) -> None:
-    """One gradient step; ``energy`` holds each row's past gradients and slows it down."""
+def descend(weights: np.ndarray, known: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np.ndarray, rate: float = 0.5) -> None:
+    """One gradient step on the known weights; ``energy`` holds each row's past gradients and
+    slows it down."""
     gradient = _softmax(weights, rows)
     gradient[np.arange(len(right)), right] -= 1
     flat = rows.ravel()
@@ -152,43 +231,93 @@ def descend(weights: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np
     flat = flat[order]
     first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
     touched, uses = flat[first], np.diff(np.append(first, len(flat)))
-    total = np.add.reduceat(gradient[order // rows.shape[1]], first, axis=0) / np.sqrt(uses)[:, None].astype(np.float32)
-    energy[touched] += (total * total).sum(axis=1)
-    weights[touched] -= rate * total / np.sqrt(energy[touched] + 1)[:, None]
-
-
-def _trained(training: DataFrame, model: Model) -> np.ndarray:
-    """The weight table after each task has descended on its documents, averaged by tokens."""
-    shared = training.sparkSession.sparkContext.broadcast(model)
+    total = np.add.reduceat(gradient.take(order // rows.shape[1], axis=0), first, axis=0) / np.sqrt(uses)[:, None].astype(np.float32)
+    total *= known.take(touched, axis=0)
+    energy[touched] += np.einsum("ij,ij->i", total, total)
+    weights[touched] = weights.take(touched, axis=0) - total * (rate / np.sqrt(energy[touched] + 1))[:, None]
+
+
+def _tokens_of(batch: pa.RecordBatch, i: int, block: Block, model: Model, training: bool) -> tuple[np.ndarray, ...]:
+    """(document, word, count or 0, class) of a stored block's tokens; for training without
+    the documents held out."""
+    document, word, shared_class = tokens(block)
+    if training:
+        stays = ~_others(batch, i).field("held_out").to_numpy(zero_copy_only=False)[document]
+        document, word, shared_class = document[stays], word[stays], shared_class[stays]
+    return document, word, *model.known(word, shared_class)
+
+
+def _others(batch: pa.RecordBatch, i: int) -> pa.StructArray:
+    """The columns beside the text of a stored block's documents."""
+    with pa.ipc.open_stream(batch.column("rest")[i].as_buffer()) as stored:
+        return stored.read_next_batch().column("row")
+
+
+def _told(batch: pa.RecordBatch, i: int) -> list[bytes]:
+    """The packed keys and weights that the shards sent to a stored block."""
+    return batch.column("told")[i].as_py() or [] if "told" in batch.schema.names else []
+
+
+def with_weights(blocks: DataFrame, weights: DataFrame, model: Model, training: bool) -> DataFrame:
+    """The blocks, each with the weights of its contexts in ``told``."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, i, block, _, _ in each_stored(batches):
+            document, word, _, kind = _tokens_of(batch, i, block, shared.value, training)
+            rows = by_shard(shared.value.shards, np.unique(needed(features(document, word, kind), kind)))
+            yield pa.RecordBatch.from_pydict({"block": pa.array([batch.column("block")[i].as_py()] * len(rows["shard"]), pa.int64())} | rows)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, weights = _joined(known.column("data").to_pylist(), 1)
+        told = []
+        for data in asked.column("data"):
+            need, = unpacked(data.as_py(), 0)
+            context, group = need & ~OUTCOME, need & OUTCOME
+            low = np.sort(np.concatenate([np.unique(context), context | group * np.uint64(MEMBERS) + np.uint64(GROUPS)]))
+            high = low + np.where(low & OUTCOME, np.uint64(MEMBERS), np.uint64(GROUPS))
+            first, end = np.searchsorted(keys, low), np.searchsorted(keys, high)
+            n = end - first
+            at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            told.append(packed(keys[at], weights[at]))
+        return pa.table({"block": asked.column("block"), "told": pa.array(told, pa.binary())})
+
+    asked = blocks.mapInArrow(ask, "block long, shard long, data binary")
+    answers = asked.groupBy("shard").cogroup(weights.groupBy("shard")).applyInArrow(answer, "block long, told binary")
+    return blocks.join(answers.groupBy("block").agg(F.collect_list("told").alias("told")), "block", "left")
+
+
+def _trained(blocks: DataFrame, weights: DataFrame, model: Model) -> DataFrame:
+    """The weights after each block has descended on its training documents: averaged by uses
+    where blocks had them, unchanged elsewhere."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        weights, seen = model.weights.copy(), 0
-        tables = _levels(weights)
-        energies = [np.zeros(len(table), np.float32) for table in tables]
-        for _, block in read_blocks(batches):
-            document, word, shared_class = tokens(block)
-            _, kind = model.known(word, shared_class)
-            rows = features(document, word, kind)
-            for at in range(0, len(word), STEP):
-                for table, energy, choice in zip(tables, energies, _choices(rows[at:at + STEP], kind[at:at + STEP])):
-                    descend(table, energy, *choice)
-            seen += len(word)
-        if seen:
-            yield pa.RecordBatch.from_pydict({"seen": pa.array([float(seen)]), "weights": pa.array([weights.tobytes()], pa.binary())})
-
-    def weighted(row) -> tuple[float, np.ndarray]:
-        return row["seen"], np.frombuffer(row["weights"], np.float32) * np.float32(row["seen"])
-
-    tables = training.mapInArrow(run, "seen double, weights binary").rdd
-    tasks = max(training.sparkSession.sparkContext.defaultParallelism, tables.getNumPartitions() // TRAINED_TOGETHER)
-    seen, total = tables.coalesce(tasks).map(weighted).treeAggregate((0.0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]),
-                                       lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=3)
-    return (total / seen).astype(np.float32) if seen else model.weights
-
-
-def fit(training: DataFrame, counts: DataFrame) -> Model:
-    """Learns from all training texts (id, text) and their token counts."""
+        for batch, i, block, _, _ in each_stored(batches):
+            document, word, _, kind = _tokens_of(batch, i, block, shared.value, True)
+            if len(word):
+                learned = Weights(features(document, word, kind), kind).train(_told(batch, i))
+                yield pa.RecordBatch.from_pydict(by_shard(shared.value.shards, *learned))
+
+    def merge(shard: tuple, sent: pa.Table, before: pa.Table) -> pa.Table:
+        keys, values, uses = _joined(sent.column("data").to_pylist(), 2)
+        order = np.argsort(keys)
+        keys, values, uses = keys[order], values[order], uses[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        if len(first):
+            keys, values = keys[first], np.add.reduceat(values * uses, first) / np.add.reduceat(uses, first)
+        old = _joined(before.column("data").to_pylist(), 1)
+        keys, at = np.unique(np.concatenate([keys, old[0]]), return_index=True)  # the first of equal keys
+        return pa.table({"shard": pa.array([shard[0].as_py()], pa.int64()),
+                         "data": pa.array([packed(keys, np.concatenate([values, old[1]])[at])], pa.binary())})
+
+    sent = blocks.mapInArrow(run, "shard long, data binary")
+    return staged(sent.groupBy("shard").cogroup(weights.groupBy("shard")).applyInArrow(merge, "shard long, data binary"), "weights")
+
+
+def fit(blocks: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
+    """Learns from the blocks' training documents and their token counts; returns the model
+    and its weights (shard, data)."""
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()  # FREQUENT rows at most
     rank = np.arange(len(top))
     kinds = np.where(rank < OWN_CLASSES, rank, top["class"].to_numpy(np.int64) + OWN_CLASSES)
@@ -203,25 +332,28 @@ def fit(training: DataFrame, counts: DataFrame) -> Model:
     size[:len(own_counts)] = own_counts + 0.5
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    model = Model(int(total + own_counts.sum()), distinct + len(own_counts), words[order], top["n"].to_numpy(np.int64)[order],
-                  kinds[order], size, np.zeros(ROWS * (GROUPS + CLASSES), np.float32))
-    for r in range(ROUNDS):  # every document takes part in one round
-        model.weights = _trained(training.where(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(ROUNDS)) == r), model)
-    return model
+    total = int(total + own_counts.sum())
+    model = Model(total, distinct + len(own_counts), words[order], top["n"].to_numpy(np.int64)[order], kinds[order], size,
+                  1 + total // SHARD_TOKENS)
+    weights = blocks.sparkSession.createDataFrame([], "shard long, data binary")
+    for r in range(ROUNDS):  # every block takes part in one round
+        own_round = blocks.where((F.shiftright("block", 24) + F.col("block")) % ROUNDS == r)
+        weights = _trained(with_weights(own_round, weights, model, True) if r else own_round, weights, model)
+    return model, weights
 
 
-def _partly_scored(docs: DataFrame, model: Model) -> DataFrame:
+def _partly_scored(blocks: DataFrame, model: Model, kind_of_name: str) -> DataFrame:
     """Each row's sums over all but the counts of rare words, whose hashes are in ``rare``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch, block in read_blocks(batches):
-            document, word, shared_class = tokens(block)
-            count, kind = model.known(word, shared_class)
-            rows = features(document, word, kind)
-            of_class = np.concatenate([class_probability(model.weights, rows[at:at + STEP], kind[at:at + STEP])
-                                       for at in range(0, len(word), STEP)])
+        for batch, i, block, _, _ in each_stored(batches):
+            document, word, count, kind = _tokens_of(batch, i, block, model, False)
+            weights = Weights(features(document, word, kind), kind)
+            weights.load(_told(batch, i))
+            of_class = weights.class_probability()
+            others = _others(batch, i)
             n = len(block.ids)
             rare, sizes = count == 0, np.bincount(document, minlength=n)
             ends = np.cumsum(np.bincount(document[rare], minlength=n))
@@ -229,12 +361,11 @@ def _partly_scored(docs: DataFrame, model: Model) -> DataFrame:
             classes = np.bincount(document, np.log10(np.maximum(of_class, 1e-30)) - np.log10(model.class_size[kind]), n)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(word[rare].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("name"), batch.column("held_out"), pa.array(sizes), pa.array(sizes - np.bincount(document[rare], minlength=n)),
+                [others.field("name"), others.field("held_out"), pa.array(sizes), pa.array(sizes - np.bincount(document[rare], minlength=n)),
                  pa.array(common), pa.array(classes), lists],
                 ["name", "held_out", "n_tokens", "n_common", "common", "classes", "rare"])
 
-    kind = docs.schema["name"].dataType.simpleString()
-    return docs.mapInArrow(run, f"name {kind}, held_out boolean, n_tokens long, n_common long, common double, classes double, rare array<long>")
+    return blocks.mapInArrow(run, f"name {kind_of_name}, held_out boolean, n_tokens long, n_common long, common double, classes double, rare array<long>")
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -248,8 +379,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = given.where("not held_out").select("id", "text")
     counts = staged(count_tokens(training), "word-counts")
-    model = fit(training, counts)
-    partly = staged(_partly_scored(given, model).withColumn("row", F.monotonically_increasing_id()), "partly-scored")
+    blocks = to_blocks(given.drop("id"), None, "text", TRAINED_BYTES)
+    model, weights = fit(blocks, counts)
+    scored = _partly_scored(with_weights(blocks, weights, model, False), model, given.schema["name"].dataType.simpleString())
+    partly = staged(scored.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
     rare = partly.select("row", F.explode("rare").alias("word")).groupBy("row", "word").count()
     joined = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("count")).otherwise(0)).alias("more"),
