@@ -80,6 +80,15 @@ def test_cuts_give_the_smallest_largest_shard():
         assert max(sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:])) == best
 
 
+def test_a_group_that_fills_a_shard_leaves_the_others_even():
+    for place in (0, 20_000, 30_000, 65_535):
+        sizes = [1] * 65_536
+        sizes[place] = 32_768
+        bounds = [0, *sharding.smallest_cuts(sizes, 8), len(sizes)]
+        *others, largest = sorted(sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:]))
+        assert largest == 32_768 and len(others) == 7 and others[-1] < 1.5 * others[0]
+
+
 def test_quality_measures(docs, rows):
     found = {r["row"]["doc_id"]: r for r in quality.quality_report(docs).collect()}
     for i, text, *_ in rows:

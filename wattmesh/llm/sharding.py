@@ -2,7 +2,8 @@
 
 Texts are ordered by their hash and cut into many small atomic groups of neighbouring
 hashes, so equal texts always share a group. The smallest feasible shard capacity is found
-by binary search over the group sizes, and the shards are cut there."""
+by binary search over the group sizes, and the shards are cut there. A group that fills a
+shard by itself leaves the other shards to the groups on both sides of it."""
 
 from __future__ import annotations
 
@@ -22,8 +23,12 @@ CELLS = 1 << 10
 def smallest_cuts(sizes: list[int], n_shards: int) -> list[int]:
     """First group of each shard but the first, for the smallest possible largest shard.
 
+    If a single group sets that size, the others are spread evenly over the other shards.
+
     >>> smallest_cuts([4, 1, 1, 4], 2)
     [2]
+    >>> smallest_cuts([9, 1, 1, 1, 1], 3)
+    [1, 3]
     """
     def cuts(capacity: int) -> list[int]:
         found, filled = [], 0
@@ -41,7 +46,19 @@ def smallest_cuts(sizes: list[int], n_shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    return cuts(low)
+    found = cuts(low)
+    if low == 0 or low > max(sizes):
+        return found
+    alone = sizes.index(low)
+    before, after = sum(sizes[:alone]), sum(sizes[alone + 1:])
+    left = min((k for k in range(n_shards) if (k or not before) and (k < n_shards - 1 or not after)),
+               key=lambda k: max(before / max(k, 1), after / max(n_shards - 1 - k, 1)))
+    spread = [*smallest_cuts(sizes[:alone], left), alone] if before else []
+    if after:
+        spread += [alone + 1, *(alone + 1 + cut for cut in smallest_cuts(sizes[alone + 1:], n_shards - 1 - left))]
+    sums = [0, *accumulate(sizes)]
+    bounds = [0, *spread, len(sizes)]
+    return spread if all(sums[b] - sums[a] <= low for a, b in zip(bounds, bounds[1:])) else found
 
 
 def text_size(text_col: str = "text") -> Column:
