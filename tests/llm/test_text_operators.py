@@ -105,6 +105,12 @@ def test_quality_measures(docs, rows):
     assert kept.columns == docs.columns and kept.count() == sum(r["kept"] for r in found.values()) > 0
 
 
+def test_repeated_windows_are_found_around_one_with_a_like_hash(spark):
+    # Made-up words: the hashes of the two windows share their low 36 bits.
+    docs = spark.createDataFrame([(1, "w336386 x y w1785178 x y w336386 x y")], "doc_id long, text string")
+    assert quality.measure(docs).first()["n_repeat_words"] == 6
+
+
 def test_fingerprints_estimate_likeness(docs, rows):
     found = _by_id(fingerprints.fingerprint_with_edits(docs))
     texts = [text or "" for _, text, *_ in rows]

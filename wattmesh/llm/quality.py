@@ -21,8 +21,6 @@ STOP_WORDS = (
     "el los las y una por con para del se es su al lo no"
 ).split()
 SYMBOLS = r"[#*$%&|<>]"
-#: Bits that hold a word's position beside its window's hash in one sortable number.
-POSITION_BITS = 28
 
 
 @dataclass(frozen=True)
@@ -62,19 +60,18 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
     def window_key(i: Column) -> Column:
-        three = F.xxhash64(F.get("w", i), F.get("w", i + 1), F.get("w", i + 2))
-        return F.shiftleft(three, POSITION_BITS).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(F.get("w", i), F.get("w", i + 1), F.get("w", i + 2)).alias("hash"), i.alias("at"))
 
     n = F.size("w")
     starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
     sorted_keys = base.withColumn("keys", F.sort_array(F.transform(starts, window_key)))
 
     def position(key: Column) -> Column:
-        return key.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+        return key["at"]
 
     def same(a: Column, b: Column) -> Column:
         """Whether two keys stand for equal windows: first by hash, then word by word."""
-        equal = F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)
+        equal = a["hash"] == b["hash"]
         for k in range(3):
             equal = equal & (F.get("w", position(a) + k) == F.get("w", position(b) + k))
         return F.coalesce(equal, F.lit(False))
