@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmesh.llm import bpe, fingerprints, language_model, near_duplicates, packing, passages, personal_data, quality, repeated_bytes, sharding
+from wattmesh.llm import (bpe, fingerprints, language_model, lexical_search, near_duplicates, packing, passages, personal_data,
+                          quality, repeated_bytes, sharding, token_counts)
 from wattmesh.llm.common import documents
 
 
@@ -85,3 +86,14 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability; a fifth of the documents is held out of training."""
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
     return language_model.score_documents(documents(spark, tables_dir), fold == 1)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return lexical_search.rank_documents(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def documents_over_token_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than 4096 tokens."""
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        return token_counts.count_tokens(documents(spark, tables_dir), f.read(), limit=4096)
