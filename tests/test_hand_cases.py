@@ -4,13 +4,14 @@ record mapping, merges and archives. All rows are made up for the test."""
 import datetime as dt
 import hashlib
 import io
+import tracemalloc
+import warnings
 import zipfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from wattmesh.jobs.downloads import _first_files
 from wattmesh.operators import matching as M
 from wattmesh.operators import summary as S
 from wattmesh.operators.normalize import map_dataset
@@ -191,21 +192,21 @@ def test_archives_validity_members_and_records(spark):
         "archive_id long, content binary",
     )
     scanned = A.scan_archives(archives).checkpoint()
-    man = {r.archive_id: r for r in A.manifest(archives, scanned).collect()}
+    man = {r.archive_id: r for r in A.manifest(scanned).collect()}
     assert {i: r.valid for i, r in man.items()} == {1: True, 2: False, 3: False, 4: False, 5: False}
     assert man[1].sha256 == hashlib.sha256(good).hexdigest() and man[1].size_bytes == len(good)
     assert man[2].sha256 == hashlib.sha256(b"").hexdigest()
 
-    members = A.dataset_members(scanned, archives.filter("archive_id = 1").select("archive_id"))
+    members = A.dataset_members(scanned)
     paths = {r.member_path for r in members.collect()}
     assert paths == {"EinheitenSolar_1.xml", "sub/EinheitenSolar_10.XML", "EinheitenSolar_9.xml",
                      "other/EinheitenSolar_1.xml"}
-    first = {r.member_path: r.file_rank for r in _first_files(members, 2).collect()}
+    first = {r.member_path: r.file_rank for r in A.first_files(members, 2).collect()}
     assert first == {"EinheitenSolar_1.xml": 1, "other/EinheitenSolar_1.xml": 2}
 
-    tags = {r.member_path: (r.record_tag, r.tag_count) for r in A.record_tags(members).collect()}
+    tags = {r.member_path: (r.record_tag, r.tag_count) for r in A.record_tags(archives, members).collect()}
     assert set(tags.values()) == {("EinheitSolar", 2)}
-    recs = A.member_records(members).collect()
+    recs = A.member_records(archives, members).collect()
     got = {(r.member_path, r.record_no): [(c.tag, c.text) for c in r.children] for r in recs}
     assert got[("sub/EinheitenSolar_10.XML", 1)] == [("EinheitMastrNummer", "SEE1"), ("Ort", "Au")]
     assert got[("EinheitenSolar_9.xml", 2)] == [("EinheitMastrNummer", "SEE2")]
@@ -215,9 +216,9 @@ def test_archives_validity_members_and_records(spark):
 def test_truncated_member_fails(spark):
     bad = zip_bytes({"EinheitenSolar_1.xml": SOLAR_MEMBER[:-30]})
     archives = spark.createDataFrame([(1, bad)], "archive_id long, content binary")
-    members = A.dataset_members(A.scan_archives(archives), archives.select("archive_id"))
+    members = A.dataset_members(A.scan_archives(archives))
     with pytest.raises(Exception):
-        A.member_records(members).collect()
+        A.member_records(archives, members).collect()
 
 
 def test_schema_evolution_adds_missing_columns_case_insensitively(spark):
@@ -266,21 +267,56 @@ def test_clusters_of_a_long_chain(spark):
 
 
 def test_archive_files_read_by_path_equal_archive_bytes(spark, tmp_path):
-    good = zip_bytes({"EinheitenSolar_1.xml": SOLAR_MEMBER, "Lokationen_1.csv": "a,b"})
+    good = zip_bytes({"EinheitenSolar_1.xml": SOLAR_MEMBER, "Lokationen_1.csv": "a,b", "x/EinheitenSolar_2.xml": SOLAR_MEMBER})
     contents = {1: good, 2: b"", 3: good[: len(good) // 2], 4: b"<html>error</html>", 5: corrupt_crc(good)}
-    files = []
     for aid, data in contents.items():
-        path = tmp_path / f"archive_{aid}.zip"
-        path.write_bytes(data)
-        files.append((aid, str(path)))
-    scanned = A.scan_archive_files(spark.createDataFrame(files, "archive_id long, path string")).checkpoint()
-    by_path = {tuple(r) for r in A.file_manifest(scanned).collect()}
-    archives = spark.createDataFrame(list(contents.items()), "archive_id long, content binary")
-    by_bytes = {tuple(r) for r in A.manifest(archives, A.scan_archives(archives)).collect()}
-    assert by_path == by_bytes
-    members = A.dataset_members(scanned.drop("size_bytes", "sha256"), archives.filter("archive_id = 1").select("archive_id"))
-    assert [r.member_path for r in members.collect()] == ["EinheitenSolar_1.xml"]
-    assert len(A.member_records(members).collect()) == 2
+        (tmp_path / f"archive_{aid}.zip").write_bytes(data)
+    by_path = spark.createDataFrame([(i, f"{tmp_path}/archive_{i}.zip") for i in contents], "archive_id long, path string")
+    by_uri = by_path.selectExpr("archive_id", "'file://' || path AS path")
+    in_rows = spark.createDataFrame(list(contents.items()), "archive_id long, content binary")
+
+    def read(archives):
+        scanned = A.scan_archives(archives)
+        members = A.dataset_members(scanned)
+        return [sorted(map(str, df.collect())) for df in (A.manifest(scanned), members, A.record_tags(archives, members),
+                                                          A.member_records(archives, members))]
+
+    wanted = read(in_rows)
+    assert [len(x) for x in wanted] == [5, 2, 2, 4]
+    assert read(by_path) == wanted and read(by_uri) == wanted
+
+
+def test_members_with_one_path_are_read_once_each(spark):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z, warnings.catch_warnings():
+        warnings.simplefilter("ignore")  # the second member of one name is meant
+        z.writestr("EinheitenSolar_1.xml", SOLAR_MEMBER)
+        z.writestr("EinheitenSolar_1.xml", SOLAR_MEMBER.replace("SEE1", "SEE7"))
+    archives = spark.createDataFrame([(1, out.getvalue())], "archive_id long, content binary")
+    found = A.member_records(archives, A.dataset_members(A.scan_archives(archives))).collect()
+    assert sorted(r.children[0].text for r in found) == ["SEE1", "SEE2", "SEE2", "SEE7"]
+
+
+def test_a_member_is_read_in_chunks_and_kept_one_record_at_a_time():
+    # A made-up member of many records, handed out in small reads.
+    body = "".join(f"<Record><Id>{i}</Id><Other>x</Other></Record>\n" for i in range(30_000))
+
+    class Member(io.BytesIO):
+        largest = 0
+
+        def read(self, size=-1):
+            self.largest = max(self.largest, size if size >= 0 else 1 << 60)
+            return super().read(size)
+
+    stream, numbers = Member(f"<All>{body}</All>".encode()), []
+    tracemalloc.start()
+    for children in A.records_of(stream, "Record", frozenset({"Id"})):
+        numbers.append(int(children[0][1]))
+        assert len(children) == 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert numbers == list(range(30_000)) and stream.largest <= 1 << 20
+    assert peak < 6 << 20  # the document's elements alone would take several times as much
 
 
 def test_load_with_one_dataset_reports_all_four(spark):

@@ -1,19 +1,20 @@
 """Parsing one XML record held in a column.
 
-``xml_children`` is the only Python on the hot path: an Arrow-batched pandas UDF that
-turns a record's XML text into its direct children, in document order, as
-``array<struct<tag, text>>``. Tags are local names (namespace dropped, case kept);
-text is the child's character content with entities, character references and CDATA
-decoded, stripped of Unicode white space. Attributes are ignored. A record that is not
-well-formed raises, which fails the job. Folding, alias choice and hashing happen in
-Spark expressions over this array (see ``wattmesh.operators.normalize``).
+``xml_children`` is the only Python on the hot path: an Arrow UDF that turns a record's XML
+text into its direct children, in document order, as ``array<struct<tag, text>>``. Tags are
+local names (namespace dropped, case kept); text is the child's character content with
+entities, character references and CDATA decoded, stripped of Unicode white space. Attributes
+are ignored, and so are children that the caller has no use for. A record that is not
+well-formed raises, which fails the job. Folding, alias choice and hashing happen in Spark
+expressions over this array (see ``wattmesh.operators.normalize``).
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,9 @@ from pyspark.sql import types as T
 CHILD_TYPE = T.StructType([T.StructField("tag", T.StringType()), T.StructField("text", T.StringType())])
 CHILDREN_TYPE = T.ArrayType(CHILD_TYPE)
 
+#: A record's children as (tag, text) pairs in document order.
+Children = list[tuple[str, str]]
+
 
 def local_name(tag: str) -> str:
     """The tag without its namespace."""
@@ -35,26 +39,34 @@ def element_text(element: ET.Element) -> str:
     return "".join(element.itertext()).strip()
 
 
-def child_list(element: ET.Element) -> list[dict]:
-    """The direct element children as (tag, text) dicts, in document order."""
-    return [{"tag": local_name(c.tag), "text": element_text(c)} for c in element if isinstance(c.tag, str)]
-
-
-def children_of(record_xml: str) -> list[dict]:
-    """The direct children of one record's XML as (tag, stripped text) dicts, in document order."""
-    return child_list(ET.fromstring(record_xml))
+def child_texts(element: ET.Element, wanted: frozenset[str] | None = None) -> Children:
+    """The direct element children of the wanted tags, or of all."""
+    named = ((local_name(c.tag), c) for c in element if isinstance(c.tag, str))
+    return [(tag, element_text(c)) for tag, c in named if wanted is None or tag in wanted]
 
 
-@F.pandas_udf(CHILDREN_TYPE)
-def _children_udf(records: pd.Series) -> pd.Series:
-    return pd.Series([None if x is None else children_of(x) for x in records])
+def children_array(records: Iterable[Children | None]) -> pa.Array:
+    """Records' children as one Arrow array; NULL for a missing record."""
+    offsets, tags, texts = [0], [], []
+    missing = []
+    for children in records:
+        missing.append(children is None)
+        for tag, text in children or ():
+            tags.append(tag)
+            texts.append(text)
+        offsets.append(len(tags))
+    pairs = pa.StructArray.from_arrays([pa.array(tags, pa.string()), pa.array(texts, pa.string())], ["tag", "text"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs, mask=pa.array(missing, pa.bool_()))
 
 
-# Marked nondeterministic so the optimizer evaluates it once per record: a deterministic
-# UDF may be copied into a filter pushed below an exchange and so parse every record twice.
-_children_once = _children_udf.asNondeterministic()
+def xml_children(record_xml: Column, wanted: frozenset[str] | None = None) -> Column:
+    """The parsed direct children of a column of record XML, as array<struct<tag, text>>;
+    with ``wanted`` only those of these tags."""
 
+    def parse(records: pa.Array) -> pa.Array:
+        return children_array(None if x is None else child_texts(ET.fromstring(x), wanted) for x in records.to_pylist())
 
-def xml_children(record_xml: Column) -> Column:
-    """The parsed direct children of a column of record XML, as array<struct<tag, text>>."""
-    return _children_once(record_xml)
+    parse.__annotations__ = {"records": pa.Array, "return": pa.Array}
+    # Marked nondeterministic so the optimizer evaluates it once per record: a deterministic
+    # UDF may be copied into a filter pushed below an exchange and so parse every record twice.
+    return F.arrow_udf(parse, CHILDREN_TYPE).asNondeterministic()(record_xml)

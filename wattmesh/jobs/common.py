@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.ledger import last_successful_run
+from ..plans.refresh import utc_now
 from ..sources.tables import read_table
 from ..specs import CONNECTION_POINTS, DATASETS, SOLAR, STORAGE
 
@@ -59,8 +60,8 @@ def export_defaults(records: DataFrame, export_date: str | None, run_id: str | N
         export_date = records.agg(F.max("export_date")).first()[0]
     elif run_time is None:
         landed = records.filter(F.col("export_date") == export_date).agg(F.max("landed_at")).first()[0]
-    if landed is not None:
-        run_time = landed.astimezone(dt.timezone.utc).replace(microsecond=0)
+    if run_time is None:  # an export without landed rows has no last landing
+        run_time = landed.astimezone(dt.timezone.utc).replace(microsecond=0) if landed else utc_now()
     if run_id is None:
         run_id = f"{run_time:%Y%m%d_%H%M%S}_{hashlib.sha256(export_date.encode()).hexdigest()[:6]}"
     return export_date, run_id, run_time

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import compact_date
+from ..operators import history as H
+from ..operators import links as L
 from ..operators import matching as M
 from ..operators import summary as S
-from ..operators.normalize import mapped_records
+from ..operators.normalize import keyed_records, mapped_records
 from ..operators.upsert import change_classification as _classify
 from ..operators.upsert import changed_fields as _changed_fields
 from ..operators.upsert import current_keys
 from ..plans import schema as SC
-from ..plans.refresh import (CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, load_export,
+from ..plans.refresh import (CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, landed_rows, load_export,
                              publish, refresh, resume_export)
 from ..session import checkpointed, fresh_store_root
-from ..specs import CONNECTION_POINTS, DATASETS, SOLAR, STORAGE
+from ..specs import CONNECTION_POINTS, DATASETS, LOCATIONS, SOLAR, STORAGE
 from .common import current_tables, export_defaults, summary_stamp, tables
 
 
@@ -92,7 +95,7 @@ def upsert_changed(spark: SparkSession, tables_dir: str, *, export_date: str | N
     records = _records(spark, tables_dir)
     e, r, t = export_defaults(records, export_date, run_id, run_time)
     state = _state(spark, tables_dir, "upsert")
-    load_export(state, records, e, r, t, RefreshOptions(touch_unchanged=touch_unchanged))
+    load_export(state, landed_rows(records, e), e, r, t, RefreshOptions(touch_unchanged=touch_unchanged))
     return state.current_rows()
 
 
@@ -266,14 +269,9 @@ def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, adds missing columns (names compared case-insensitively), never drops or
     retypes; one row per table and column with the action taken."""
     state = _state(spark, tables_dir, "evolve_schema")
-    reports = []
+    out = state.prepare()
     for spec in DATASETS:
-        reports.append(SC.evolve(state.store, spec.current_table, spec.current_schema(),
-                                 state.initial.get(spec.current_table)))
-        reports.append(SC.evolve(state.store, f"stg_{spec.name}", SC.stage_schema(spec), None))
-    out = reports[0]
-    for r_ in reports[1:]:
-        out = out.unionByName(r_)
+        out = out.unionByName(SC.evolve(state.store, f"stg_{spec.name}", SC.stage_schema(spec)))
     return out
 
 
@@ -299,3 +297,43 @@ def unit_location_moves(spark: SparkSession, tables_dir: str, *, export_date: st
         F.coalesce("old_meters", F.lit(0)).cast("long").alias("old_meters"),
         F.coalesce("new_meters", F.lit(0)).cast("long").alias("new_meters"),
     )
+
+
+REGISTER_HISTORY = "register_history"
+
+
+def register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each register entry and the exports between which it held. The history
+    table is stored with each version's register values."""
+    state = _state(spark, tables_dir, REGISTER_HISTORY)
+    current = current_keys(_current_by_dataset(spark, tables_dir), with_values=True)
+    state.store.write(REGISTER_HISTORY, H.register_versions(current, mapped_records(_records(spark, tables_dir))))
+    return state.store.read(REGISTER_HISTORY).drop("values")
+
+
+def stale_current_rows(spark: SparkSession, tables_dir: str, *, months: int = 2) -> DataFrame:
+    """Current rows whose key no export of the last ``months`` months delivered: entries that
+    the register may have dropped, which merges never delete."""
+    records = _records(spark, tables_dir)
+    dates = records.select("export_date").distinct().filter(compact_date(F.col("export_date")).isNotNull())
+    latest = dates.agg(F.max("export_date")).first()[0]
+    return H.stale_rows(current_keys(_current_by_dataset(spark, tables_dir)), keyed_records(records).filter(F.col("key").isNotNull()),
+                        F.lit(latest).cast("string"), months)
+
+
+def location_link_audit(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
+                        run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """After a refresh, links between locations and their units and connection points that only
+    one side states, with the reason."""
+    state = _run(spark, tables_dir, "location_link_audit", export_date, run_id, run_time)
+    return L.location_link_audit(*[state.current(s) for s in (LOCATIONS, CONNECTION_POINTS, SOLAR, STORAGE)])
+
+
+def customer_unit_changes(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
+                          run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """Units that a refresh adds to, removes from or changes in power for each customer."""
+    specs = (CONNECTION_POINTS, SOLAR, STORAGE)
+    given = current_tables(spark, tables_dir)
+    state = _run(spark, tables_dir, "customer_unit_changes", export_date, run_id, run_time)
+    return L.customer_unit_changes(_customers(spark, tables_dir), tuple(given[s.current_table] for s in specs),
+                                   tuple(state.current(s) for s in specs))

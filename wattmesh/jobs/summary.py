@@ -100,3 +100,9 @@ def meter_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of meters tied together by shared locations."""
     points, _, _ = summary_inputs(spark, tables_dir)
     return D.meter_location_clusters(points)
+
+
+def capacity_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar and storage capacity per postcode region and year of commissioning, with running totals."""
+    _, solar, storage = summary_inputs(spark, tables_dir)
+    return D.capacity_growth(solar, storage)

@@ -1,13 +1,14 @@
 """Diagnostics over the current tables: where the summary multiplies or shares power,
-units no meter reaches, unreadable power values, power distribution, and clusters of
-meters tied together by shared locations."""
+units no meter reaches, unreadable power values, power distribution and growth, and clusters
+of meters tied together by shared locations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.power import is_number, power_as_double
+from ..functions.dates import iso_date
+from ..functions.power import is_number, parse_power, power_as_double
 from ..specs import SOLAR, STORAGE
 from ..session import checkpointed
 from .summary import bridge_rows
@@ -91,6 +92,24 @@ def power_quantiles(solar: DataFrame, storage: DataFrame, accuracy: int = 10_000
     return per(solar, SOLAR.name).unionByName(per(storage, STORAGE.name))
 
 
+def capacity_growth(solar: DataFrame, storage: DataFrame) -> DataFrame:
+    """Units and their gross power per unit table, postcode region (its first two digits) and
+    year of commissioning, with running totals over the region's years. Units without a readable
+    region or year count under NULL, and a NULL year comes first. The running totals need only
+    the grouped rows, a few for each region."""
+    def units(table: DataFrame, name: str) -> DataFrame:
+        region = F.when(F.col("postleitzahl").rlike(r"^[0-9]{5}\z"), F.substring("postleitzahl", 1, 2))
+        return table.select(F.lit(name).alias("dataset"), region.alias("region"), F.year(iso_date(F.col("inbetriebnahmedatum"))).alias("year"),
+                            F.coalesce(parse_power(F.col("bruttoleistung_raw"), 3), F.lit(0)).alias("power"))
+
+    def total(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("dataset", "region").orderBy(F.col("year").asc_nulls_first()))
+
+    grouped = units(solar, SOLAR.name).unionByName(units(storage, STORAGE.name)).groupBy("dataset", "region", "year").agg(
+        F.count("*").alias("units"), F.sum("power").cast("decimal(38,3)").alias("power"))
+    return grouped.select("*", total("units").alias("units_total"), total("power").cast("decimal(38,3)").alias("power_total"))
+
+
 def meter_location_clusters(points: DataFrame) -> DataFrame:
     """Connected components of the graph joining each meter to its non-empty locations.
 

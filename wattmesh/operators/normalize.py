@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import UNIT_SEPARATOR, record_hash
 from ..functions.xml import xml_children
-from ..session import spread
-from ..specs import DATASETS, DatasetSpec
+from ..specs import DATASETS, DatasetSpec, tags_of
 
 # ---------------------------------------------------------------- routing
 
@@ -74,9 +73,10 @@ def picked_tag(children: Column, tags: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(folded(children, t) != F.lit(""), F.lit(t)) for t in tags])
 
 
-def with_children(records: DataFrame) -> DataFrame:
-    """Adds ``children``: the parsed direct children of ``record_xml``."""
-    return spread(records).withColumn("children", xml_children(F.col("record_xml")))
+def with_children(records: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+    """Adds ``children``: the parsed direct children of ``record_xml``, or those of the
+    ``wanted`` tags only."""
+    return records.withColumn("children", xml_children(F.col("record_xml"), wanted))
 
 
 # ---------------------------------------------------------------- mapping
@@ -95,7 +95,7 @@ def map_dataset(records: DataFrame, spec: DatasetSpec, extra: Sequence[str] = ()
     export_date, source_file, the ``extra`` input columns, the register columns and
     record_hash."""
     keep = ["record_id", "export_date", "source_file", *extra]
-    parsed = with_children(route(records, [spec]).select(*keep, "record_xml"))
+    parsed = with_children(route(records, [spec]).select(*keep, "record_xml"), tags_of(spec))
     return map_children(parsed, spec, keep)
 
 
@@ -107,7 +107,7 @@ def _per_dataset(exprs: dict[str, Column]) -> Column:
     return out
 
 
-def _key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+def key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``key``, ``values`` (register values after the key, in column order) and
     ``record_hash`` of parsed rows of any of the four datasets (by their ``dataset``
     column), carrying the ``keep`` columns."""
@@ -121,18 +121,13 @@ def _key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def key_and_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``key`` and ``record_hash`` of parsed rows of any of the four datasets."""
-    return _key_values_hash(parsed, keep).drop("values")
-
-
 def mapped_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """All four datasets in one pass over the records, each record parsed once:
     record_id, export_date, source_file, dataset, the ``extra`` input columns, key,
     ``values`` and record_hash. ``unpack`` turns one dataset's rows back into its
     columns."""
     keep = ["record_id", "export_date", "source_file", "dataset", *extra]
-    return _key_values_hash(with_children(route(records).select(*keep, "record_xml")), keep)
+    return key_values_hash(with_children(route(records).select(*keep, "record_xml"), tags_of(*DATASETS)), keep)
 
 
 def keyed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -164,7 +159,7 @@ def load_stats(keyed: DataFrame) -> DataFrame:
 def alias_choices(records: DataFrame) -> DataFrame:
     """One row per landed record and register column: the chosen value and the tag
     spelling that supplied it."""
-    parsed = with_children(route(records).select("record_id", "dataset", "record_xml"))
+    parsed = with_children(route(records).select("record_id", "dataset", "record_xml"), tags_of(*DATASETS))
     ch = F.col("children")
     per = _per_dataset(
         {

@@ -127,15 +127,32 @@ def upsert(
     return j.select(*[out[c] for c in spec.current_columns], *others)
 
 
+def merge_counts(current: DataFrame, winners: DataFrame, bucket: Column) -> DataFrame:
+    """What merging the surviving staged rows will do in each ``bucket`` (an expression over
+    ``key``): distinct_keys, inserted, updated, unchanged and untouched. ``current`` needs key
+    and record_hash only."""
+    staged = winners.select("key", F.col("record_hash").alias("_staged_hash"), F.lit(True).alias("_staged"))
+    both = current.withColumn("_stored", F.lit(True)).join(staged, "key", "full_outer")
+    stored, arrived = F.col("_stored").isNotNull(), F.col("_staged").isNotNull()
+    differs = hash_differs(F.col("record_hash"), F.col("_staged_hash"))
+    return both.groupBy(bucket.alias("bucket")).agg(
+        F.count_if(arrived).alias("distinct_keys"),
+        F.count_if(arrived & ~stored).alias("inserted"),
+        F.count_if(arrived & stored & differs).alias("updated"),
+        F.count_if(arrived & stored & ~differs).alias("unchanged"),
+        F.count_if(~arrived).alias("untouched"),
+    )
+
+
 def current_keys(current: dict[str, DataFrame], with_values: bool = False) -> DataFrame:
     """The current tables of the given datasets (name to table) as one table of dataset,
-    key and record_hash, plus ``values`` (register values after the key, in column
+    key, record_hash and export_date, plus ``values`` (register values after the key, in column
     order) when asked."""
     out = None
     for spec in DATASETS:
         if spec.name not in current:
             continue
-        cols = [F.lit(spec.name).alias("dataset"), F.col(spec.key).alias("key"), "record_hash"]
+        cols = [F.lit(spec.name).alias("dataset"), F.col(spec.key).alias("key"), "record_hash", "export_date"]
         if with_values:
             cols.append(F.array(*[F.col(c) for c in spec.value_columns]).alias("values"))
         part = current[spec.name].select(*cols)

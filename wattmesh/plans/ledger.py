@@ -1,8 +1,9 @@
 """The run ledger: one row per load, with the archive's provenance and its outcome.
 
-Events are appended (a STARTED row before loading, a SUCCESS or FAILED row at the end);
-the ledger is the given history plus, per run id, its latest event. Appends never
-rewrite earlier files, so a run that stops leaves its STARTED row.
+Events are appended (a STARTED row before loading, a SUCCESS or FAILED row at the end) and
+numbered for each run id, so a run that is tried again has the outcome of its last attempt.
+The ledger is the given history plus, per run id, its latest event. Appends never rewrite
+earlier files, so a run that stops leaves its STARTED row.
 """
 
 from __future__ import annotations
@@ -40,23 +41,29 @@ class RunLedger:
         self.events_dir = store.path("ledger_events")
         self.history = history
 
-    def _append(self, info: RunInfo, status: str, error: str | None, seq: int) -> None:
+    def _next_event(self, run_id: str) -> int:
+        if not self.store.path_exists(self.events_dir):
+            return 0
+        events = self.spark.read.schema(EVENT_SCHEMA).parquet(self.events_dir).filter(F.col("run_id") == F.lit(run_id))
+        last = events.agg(F.max("event_seq")).first()[0]
+        return 0 if last is None else last + 1
+
+    def _append(self, info: RunInfo, status: str, error: str | None = None) -> None:
         row = (
             info.run_id, info.fetch_ts_utc, info.download_page_url, info.download_url,
             info.local_filename, info.file_size_bytes, info.sha256, info.export_date,
-            status, None if error is None else error[:ERROR_TEXT_LIMIT], seq,
+            status, None if error is None else error[:ERROR_TEXT_LIMIT], self._next_event(info.run_id),
         )
         self.spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.events_dir)
 
     def start(self, info: RunInfo) -> None:
-        self._append(info, "STARTED", None, 0)
+        self._append(info, "STARTED")
 
     def succeed(self, info: RunInfo) -> None:
-        """Outranks a failure of an earlier attempt under the same run id."""
-        self._append(info, "SUCCESS", None, 2)
+        self._append(info, "SUCCESS")
 
     def fail(self, info: RunInfo, error: str) -> None:
-        self._append(info, "FAILED", error, 1)
+        self._append(info, "FAILED", error)
 
     def table(self) -> DataFrame:
         cols = [f.name for f in RUN_LEDGER_SCHEMA.fields]

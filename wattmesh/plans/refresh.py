@@ -1,18 +1,20 @@
 """Loading an export: stage, merge into the current tables, rebuild the summary, and
 record the run.
 
-For each dataset in load order the export's records are parsed and mapped once and
-written to the run's own stage folder (rows with a key; skipped rows are counted while
-writing). The merge reads the stage, keeps the surviving row per key and writes the
-current table's next state. Each write cuts the lineage, so a lost executor costs a
-re-read of Parquet, never a re-parse of the whole export. The summary and the two views
-are rebuilt from the new current tables at the end, unless skipped.
+An export's rows come from landed records or from an archive (``run_load``); either way they
+are parsed and mapped once and written to the run's own stage folder (rows with a key;
+skipped rows are counted while writing). Missing tables and columns are added first. The
+merge of each dataset reads the stage, keeps the surviving row per key and rewrites the
+buckets of the current table that change. Each write cuts the lineage, so a lost executor
+costs a re-read of Parquet, never a re-parse of the whole export. The summary and the two
+views are rebuilt from the new current tables at the end, unless skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import secrets
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -21,10 +23,12 @@ from pyspark.sql import types as T
 
 from ..operators import matching, summary
 from ..operators.normalize import mapped_records, unpack
-from ..operators.upsert import latest_per_key, upsert, with_spec_columns
+from ..operators.upsert import latest_per_key, merge_counts, upsert, with_spec_columns
 from ..specs import CONNECTION_POINTS, DATASETS, REFRESH_RESULT_COLUMNS, SOLAR, STORAGE, DatasetSpec
+from .buckets import BUCKET_ROWS, BucketedTable
 from .catalog import publish_views, register_version
 from .ledger import RunInfo, RunLedger
+from .schema import REPORT_SCHEMA, column_actions
 from .store import TableStore
 
 SUMMARY_TABLE = "mastr_melo_summary"
@@ -58,6 +62,10 @@ class RefreshOptions:
     customer_table: str | None = None
 
 
+#: What a merge counts: keys staged, and what became of them and of the table's other keys.
+MERGE_COUNTS = ("distinct_keys", "inserted", "updated", "unchanged", "untouched")
+
+
 @dataclass
 class DatasetReport:
     dataset: str
@@ -75,6 +83,7 @@ class RefreshResult:
     run_id: str
     export_date: str
     datasets: list[DatasetReport] = field(default_factory=list)
+    stage_path: str | None = None  # where the stage was kept
 
 
 class RegisterState:
@@ -84,19 +93,41 @@ class RegisterState:
     (for example the tables of an existing load)."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None,
-                 ledger_history: DataFrame | None = None):
+                 ledger_history: DataFrame | None = None, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.initial = dict(initial or {})
         self.ledger = RunLedger(spark, self.store, ledger_history)
+        self.tables = {s.current_table: BucketedTable(self.store, s.current_table, s.key, bucket_rows) for s in DATASETS}
+
+    def table(self, spec: DatasetSpec) -> BucketedTable:
+        """Where the dataset's current table is stored."""
+        return self.tables[spec.current_table]
 
-    def current(self, spec: DatasetSpec) -> DataFrame:
-        if self.store.exists(spec.current_table):
-            return with_spec_columns(self.store.read(spec.current_table), spec)
+    def current(self, spec: DatasetSpec, only: Collection[int] | None = None) -> DataFrame:
+        """The dataset's current table with every column of its spec, or some of its buckets."""
+        if self.table(spec).exists():
+            return with_spec_columns(self.table(spec).read(only), spec)
         if spec.current_table in self.initial:
             return with_spec_columns(self.initial[spec.current_table], spec)
         raise FileNotFoundError(f"current table {spec.current_table} is missing")
 
+    def prepare(self) -> DataFrame:
+        """Creates the current tables that are missing, empty, and tells what each table holds,
+        lacks and so gains: one row per table and column, ``action`` kept, added or created.
+        Names compare without regard to case. Columns that a table lacks are read as NULL from
+        now on and stored with the next merge."""
+        rows = []
+        for spec in DATASETS:
+            table, wanted = self.table(spec), spec.current_schema()
+            if not table.exists() and spec.current_table not in self.initial:
+                table.write(self.spark.createDataFrame([], wanted), 0)
+                rows += column_actions(spec.current_table, None, wanted)
+            else:
+                stored = table.read() if table.exists() else self.initial[spec.current_table]
+                rows += column_actions(spec.current_table, stored.schema, wanted)
+        return self.spark.createDataFrame(rows, REPORT_SCHEMA)
+
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
 
@@ -130,12 +161,17 @@ def first_files(records: DataFrame, n: int) -> DataFrame:
     return records.join(keep, "source_file", "left_semi")
 
 
-def stage_export(state: RegisterState, records: DataFrame, export_date: str,
+def landed_rows(records: DataFrame, export_date: str, max_files: int = 0) -> DataFrame:
+    """The mapped rows of one landed export, or of its first files per dataset."""
+    return mapped_records(first_files(records.filter(F.col("export_date") == F.lit(export_date)), max_files))
+
+
+def stage_export(state: RegisterState, rows: DataFrame, export_date: str,
                  run_id: str) -> tuple[str, T.StructType, dict]:
-    """Writes the export's keyed rows of all four datasets to the run's stage folder in
-    one pass, one partition folder per dataset; returns the folder, its schema and the
-    loaded and skipped-for-missing-key counts per dataset, observed during the write."""
-    rows = mapped_records(records.filter(F.col("export_date") == F.lit(export_date)))
+    """Writes an export's keyed rows of all four datasets (as ``mapped_records`` gives them)
+    to the run's stage folder in one pass, one partition folder per dataset; returns the
+    folder, its schema and the loaded and skipped-for-missing-key counts per dataset,
+    observed during the write."""
     metrics = []
     for spec in DATASETS:
         mine = F.col("dataset") == F.lit(spec.name)
@@ -176,8 +212,8 @@ def publish(state: RegisterState, export_date: str | None, built_at: dt.datetime
         summary_table = f"{catalog_database}.{SUMMARY_TABLE}"
         points_table = f"{catalog_database}.{CONNECTION_POINTS.current_table}"
         register_version(state.spark, summary_table, summary_path)
-        register_version(state.spark, points_table, state.store.latest_path(CONNECTION_POINTS.current_table)
-                         or _materialize(state, CONNECTION_POINTS))
+        # One folder for the catalog: the current table's buckets lie in several.
+        register_version(state.spark, points_table, state.store.write(f"published_{CONNECTION_POINTS.current_table}", points))
         if build_views:
             publish_views(state.spark, catalog_database, summary_table, points_table, customer_table)
             if customer_table is not None:
@@ -212,14 +248,32 @@ def refresh(
     or FAILED with the error text (capped) before the error is raised again. Datasets
     are merged one by one; a rerun with the same export is idempotent."""
     opts = options or RefreshOptions()
-    run_time = run_time or utc_now()
     export_date = export_date or default_export_date(records)
+    return run_load(state, lambda: landed_rows(records, export_date, opts.max_files_per_dataset), export_date,
+                    run_id=run_id, run_time=run_time, customers=customers, options=opts, provenance=provenance)
+
+
+def run_load(
+    state: RegisterState,
+    rows: Callable[[], DataFrame],
+    export_date: str,
+    *,
+    run_id: str | None = None,
+    run_time: dt.datetime | None = None,
+    customers: DataFrame | None = None,
+    options: RefreshOptions | None = None,
+    provenance: RunInfo | None = None,
+) -> RefreshResult:
+    """Loads the rows of one export, wherever they come from. ``rows`` is called after the run
+    is recorded as started, so whatever it raises fails the run. See ``refresh``."""
+    opts = options or RefreshOptions()
+    run_time = run_time or utc_now()
     run_id = run_id or new_run_id(run_time)
     info = provenance or RunInfo(run_id=run_id, fetch_ts_utc=run_time)
     info.run_id, info.export_date = run_id, export_date
     state.ledger.start(info)
     try:
-        result = load_export(state, records, export_date, run_id, run_time, opts)
+        result = load_export(state, rows(), export_date, run_id, run_time, opts)
         if not opts.skip_summary:
             publish(state, export_date, run_time, customers, build_views=opts.build_views,
                     power_scale=opts.power_scale, count_units_once=opts.count_units_once,
@@ -231,33 +285,50 @@ def refresh(
     return result
 
 
-def load_export(state: RegisterState, records: DataFrame, export_date: str, run_id: str,
+def load_export(state: RegisterState, rows: DataFrame, export_date: str, run_id: str,
                 run_time: dt.datetime, opts: RefreshOptions | None = None) -> RefreshResult:
-    """Stages the export (one pass over its records) and merges it into each current
-    table, dataset by dataset in load order, writing each table's new state after its
-    own merge."""
+    """Stages the export's mapped rows in one pass and merges them into each current table,
+    dataset by dataset in load order. Missing tables are created first."""
     opts = opts or RefreshOptions()
+    state.prepare()
     result = RefreshResult(run_id=run_id, export_date=export_date)
-    rows = first_files(records.filter(F.col("export_date") == F.lit(export_date)), opts.max_files_per_dataset)
     stage_path, stage_schema, counts_by_dataset = stage_export(state, rows, export_date, run_id)
     for spec in DATASETS:
         loaded, skipped = counts_by_dataset[spec.name]
         winners = latest_per_key(read_stage(state, stage_path, stage_schema, spec))
-        current = state.current(spec)
-        obs = Observation(f"merge_{spec.name}_{run_id}_{secrets.token_hex(4)}")
-        merged = upsert(current, winners, spec, export_date, run_id, run_time,
-                        touch_unchanged=opts.touch_unchanged, observation=obs)
-        state.store.write(spec.current_table, merged)
-        counts = {k: int(v) for k, v in obs.get.items()}
+        counts = merge(state, spec, winners, export_date, run_id, run_time, opts.touch_unchanged)
         result.datasets.append(DatasetReport(spec.name, loaded, skipped, **counts))
-    if not opts.keep_stage:
+    if opts.keep_stage:
+        result.stage_path = stage_path
+    else:
         state.store.remove_own(stage_path)
     return result
 
 
-def _materialize(state: RegisterState, spec: DatasetSpec) -> str:
-    """Writes a current table given only as a starting DataFrame as its first version."""
-    return state.store.write(spec.current_table, state.current(spec))
+def merge(state: RegisterState, spec: DatasetSpec, winners: DataFrame, export_date: str, run_id: str,
+          run_time: dt.datetime, touch_unchanged: bool = False) -> dict[str, int]:
+    """Merges the surviving staged rows into the dataset's current table and returns the merge
+    counts. Of a table in several buckets only those that change are read in full and
+    rewritten: keys and fingerprints alone tell which. The first merge into a given table, and
+    one into a table that has outgrown its buckets, write it as a whole."""
+    table = state.table(spec)
+    buckets = table.buckets
+    if buckets > 1:
+        place = table.bucket_of(F.col("key"), buckets)
+        found = merge_counts(state.current(spec).select(F.col(spec.key).alias("key"), "record_hash"), winners, place).collect()
+        counts = {name: sum(r[name] for r in found) for name in MERGE_COUNTS}
+        changed = [r["bucket"] for r in found if r["inserted"] + r["updated"] + touch_unchanged * r["unchanged"]]
+        if counts["distinct_keys"] + counts["untouched"] <= 2 * buckets * table.bucket_rows:
+            if changed:
+                own = winners.filter(place.isin(changed))
+                table.rewrite(upsert(state.current(spec, changed), own, spec, export_date, run_id, run_time,
+                                     touch_unchanged=touch_unchanged), changed)
+            return counts
+    observed = Observation(f"merge_{spec.name}_{run_id}_{secrets.token_hex(4)}")
+    current = state.current(spec)
+    table.write(upsert(current, winners, spec, export_date, run_id, run_time, touch_unchanged=touch_unchanged,
+                       observation=observed), current.count())
+    return {name: int(observed.get[name]) for name in MERGE_COUNTS}
 
 
 def resume_export(ledger: DataFrame) -> str | None:

@@ -22,22 +22,24 @@ def stage_schema(spec: DatasetSpec) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in cols])
 
 
+def column_actions(name: str, existing: T.StructType | None, target: T.StructType) -> list[tuple]:
+    """What evolving a table (None: missing) to the target's columns does to each column."""
+    if existing is None:
+        return [(name, f.name, f.dataType.simpleString(), "created") for f in target.fields]
+    have = {f.name.lower() for f in existing.fields}
+    return ([(name, f.name, f.dataType.simpleString(), "kept") for f in existing.fields]
+            + [(name, f.name, f.dataType.simpleString(), "added") for f in target.fields if f.name.lower() not in have])
+
+
 def evolve(store: TableStore, name: str, target: T.StructType, existing: DataFrame | None = None) -> DataFrame:
     """Evolves the table ``name`` in the store (or the ``existing`` state it starts
     from) to include every column of ``target``; returns what was done per column."""
     spark = store.spark
     if existing is None and store.exists(name):
         existing = store.read(name)
-    rows = []
+    rows = column_actions(name, existing.schema if existing is not None else None, target)
     if existing is None:
         store.write(name, spark.createDataFrame([], target))
-        rows = [(name, f.name, f.dataType.simpleString(), "created") for f in target.fields]
-    else:
-        have = {f.name.lower(): f for f in existing.schema.fields}
-        missing = [f for f in target.fields if f.name.lower() not in have]
-        rows = [(name, f.name, f.dataType.simpleString(), "kept") for f in existing.schema.fields]
-        rows += [(name, f.name, f.dataType.simpleString(), "added") for f in missing]
-        if missing:
-            evolved = existing.select(*existing.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
-            store.write(name, evolved)
+    elif added := [F.lit(None).cast(kind).alias(column) for _, column, kind, action in rows if action == "added"]:
+        store.write(name, existing.select(*existing.columns, *added))
     return spark.createDataFrame(rows, REPORT_SCHEMA)

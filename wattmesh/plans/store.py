@@ -71,6 +71,10 @@ class TableStore:
         while len(own) > keep:
             self._fs.delete(self._Path(own.pop(0)), True)
 
+    def folders_in(self, path: str) -> list[str]:
+        """Names of the folders directly under ``path``."""
+        return [st.getPath().getName() for st in self._fs.listStatus(self._Path(path)) if st.isDirectory()]
+
     def path_exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 

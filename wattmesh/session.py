@@ -1,4 +1,4 @@
-"""Session helpers: the shared folder for written state, and spreading Python stages."""
+"""Session helpers: the shared folder for written state."""
 
 from __future__ import annotations
 
@@ -27,18 +27,6 @@ def fresh_store_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/wattmesh/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster before a Python stage when its input has
-    fewer partitions than task slots (a few large files). Large inputs already arrive
-    split into many partitions and pass through unshuffled, as do streams."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, cutting its lineage
     so a lost executor costs a re-read, not a recomputation."""

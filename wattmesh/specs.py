@@ -132,6 +132,12 @@ STORAGE = DatasetSpec(
 DATASETS: tuple[DatasetSpec, ...] = (CONNECTION_POINTS, LOCATIONS, SOLAR, STORAGE)
 BY_NAME = {d.name: d for d in DATASETS}
 
+
+def tags_of(*specs: DatasetSpec) -> frozenset[str]:
+    """Every tag spelling that feeds a column of these datasets."""
+    return frozenset(tag for spec in specs for field in spec.fields for tag in field.tags)
+
+
 CUSTOMER_COLUMNS = (
     "meteringcode",
     "crm_customer_id",
