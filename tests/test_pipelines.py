@@ -8,10 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wattmesh.jobs import downloads, ledger, loads, matching, summary
+from wattmesh.jobs import downloads, ledger, loads, matching, register, summary
+from wattmesh.jobs.common import export_defaults
 from wattmesh.plans.ledger import ERROR_TEXT_LIMIT, RunInfo
-from wattmesh.plans.refresh import RefreshOptions, RegisterState, refresh
+from wattmesh.plans.refresh import CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, refresh
+from wattmesh.operators.matching import with_status
 from wattmesh.session import fresh_store_root
+from wattmesh.specs import CONNECTION_POINTS, SOLAR, STORAGE
 
 from rows import diff, spark_rows
 
@@ -63,6 +66,30 @@ def test_ledger_records_success_and_capped_failure(spark, folder):
     assert rows["BAD1"].status == "FAILED" and 0 < len(rows["BAD1"].error_message) <= ERROR_TEXT_LIMIT
 
 
+def test_a_run_has_the_outcome_of_its_last_attempt(spark):
+    state = RegisterState(spark, fresh_store_root(spark, "test-attempts"))
+    info = RunInfo(run_id="R1", fetch_ts_utc=T1, export_date="20250607")
+    seen = []
+    for step in (state.ledger.start, state.ledger.succeed, state.ledger.start, lambda i: state.ledger.fail(i, "no"), state.ledger.start):
+        step(info)
+        seen += [r.status for r in state.ledger.table().collect()]
+    assert seen == ["STARTED", "SUCCESS", "STARTED", "FAILED", "STARTED"]
+
+
+def test_jobs_store_and_publish_what_they_return(spark, folder):
+    stage = register.stage_load(spark, folder, run_id="S1")
+    summary_rows = summary.meter_summary(spark, folder)
+    assert all(df.inputFiles() and "wattmesh" in df.inputFiles()[0] for df in (stage, summary_rows))
+    for job, view in ((matching.customer_match, CUSTOMER_MATCH_VIEW), (matching.unmetered_points, UNMETERED_VIEW)):
+        spark.catalog.dropTempView(view)
+        assert spark_rows(job(spark, folder)) == spark_rows(spark.table(view))
+
+
+def test_resuming_an_export_without_landed_rows_is_recorded(spark, folder):
+    e, run_id, run_time = export_defaults(_records(spark, folder), "20010101", None, None)
+    assert e == "20010101" and run_id and run_time.year >= 2025
+
+
 def test_run_ledger_adds_one_row(spark, folder):
     runs = pd.read_parquet(f"{folder}/export_runs.parquet")
     info = RunInfo(run_id="20300101_120000_abcdef", fetch_ts_utc=T1, download_url="https://x/y.zip",
@@ -129,10 +156,19 @@ def test_summary_delta_and_status_changes(spark, folder):
             want[m] = "REMOVED"
         elif any(before[m][c] != after[m][c] for c in cols):
             want[m] = "CHANGED"
-    got = {r.melo: r.change for r in loads.summary_delta(spark, folder, export_date=e, run_id="R1", run_time=T1).collect()}
-    assert got == want
+    delta = {r.melo: r for r in loads.summary_delta(spark, folder, export_date=e, run_id="R1", run_time=T1).collect()}
+    assert {m: r.change for m, r in delta.items()} == want
+    for m, r in delta.items():
+        for c in ("solar_units", "total_solar_kwp", "storage_units", "total_storage_kw"):
+            assert r[f"{c}_before"] == (before[m][c] if m in before else None)
+            assert r[f"{c}_after"] == (after[m][c] if m in after else None)
+    customers = spark.read.parquet(f"{folder}/customer_register.parquet")
+    old = {(r.crm_customer_id, r.meteringcode): r.match_status for r in matching.match_status(spark, folder).collect()}
+    new = {(r.crm_customer_id, r.meteringcode): r.match_status for r in with_status(customers, *[
+        st.current(s) for s in (CONNECTION_POINTS, SOLAR, STORAGE)]).collect()}
     changes = loads.customer_status_changes(spark, folder, export_date=e, run_id="R1", run_time=T1).collect()
-    assert all(r.meteringcode is not None and r.status_before != r.status_after for r in changes)
+    want = {(*k, old[k], new[k]) for k in old if k[1] is not None and old[k] != new[k]}
+    assert want and {tuple(r) for r in changes} == want
 
 
 def test_power_quantiles_within_one_percent_of_rank(spark, folder):

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from wattmesh.jobs import downloads, ledger, loads, matching, register, summary
+from wattmesh.jobs.common import summary_inputs
+from wattmesh.operators.summary import meter_summary
 
 PY = r"ArrowEvalPython|MapInArrow|PythonMapInArrow|BatchEvalPython"
 
@@ -22,7 +24,7 @@ def folder(data_root):
 
 JVM_ONLY = [
     summary.meter_bridge, summary.meter_solar_join, summary.solar_rollup, summary.meter_identifiers,
-    summary.meter_summary, summary.meter_summary_exact_power, summary.overcounted_meters, summary.shared_locations,
+    summary.meter_summary_exact_power, summary.overcounted_meters, summary.shared_locations,
     summary.orphan_units, summary.power_parse_failures, summary.power_quantiles, matching.meter_presence,
     matching.customer_match, matching.match_status_counts, matching.unmetered_points, matching.near_miss_codes,
     ledger.run_history, ledger.unfinished_runs, ledger.rows_by_run, downloads.export_links, downloads.latest_export,
@@ -38,7 +40,7 @@ def test_no_python_and_no_cartesian(spark, folder, job):
 
 
 ONE_PARSE = [
-    register.map_solar, register.record_hash, register.require_key, register.load_stats, register.stage_load,
+    register.map_solar, register.record_hash, register.require_key, register.load_stats,
     register.tag_census, register.export_record_counts, register.latest_per_key, register.duplicate_stage_keys,
     register.approx_distinct_keys, loads.change_classification, loads.changed_fields,
 ]
@@ -55,7 +57,7 @@ def test_scans_prune_columns_and_push_filters(spark, folder):
     p = plan(register.map_solar(spark, folder))
     assert "StringStartsWith(source_file,EinheitenSolar_)" in p
     assert "landed_at" not in p.split("ReadSchema:")[1].split("\n")[0]
-    p = plan(summary.meter_summary(spark, folder))
+    p = plan(meter_summary(*summary_inputs(spark, folder), "20250607", None))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", p)
     assert schemas and all("created_at_utc" not in s and "record_hash" not in s for s in schemas)
 

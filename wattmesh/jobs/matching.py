@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import matching as M
 from ..operators import summary as S
+from ..plans.refresh import CUSTOMER_MATCH_VIEW, UNMETERED_VIEW
 from ..specs import CONNECTION_POINTS
 from .common import summary_inputs, summary_stamp, tables
 
 
+def _published(df: DataFrame, view: str) -> DataFrame:
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.table(view)
+
+
 def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     points, solar, storage = summary_inputs(spark, tables_dir)
     (customers,) = tables(spark, tables_dir, "customer_register")
@@ -29,8 +35,9 @@ def meter_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every customer row with the summary row and presence flags of its exact metering code, and its status."""
-    return _matched(spark, tables_dir)
+    """Every customer row with the summary row and presence flags of its exact metering code, and
+    its status; published as a view."""
+    return _published(_matched(spark, tables_dir), CUSTOMER_MATCH_VIEW)
 
 
 def match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +51,9 @@ def match_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmetered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Location and number of every connection point without a meter."""
+    """Location and number of every connection point without a meter; published as a view."""
     points, _, _ = summary_inputs(spark, tables_dir)
-    return M.unmetered_points(points)
+    return _published(M.unmetered_points(points), UNMETERED_VIEW)
 
 
 def near_miss_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

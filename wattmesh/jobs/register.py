@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import normalize as N
 from ..operators.upsert import duplicate_keys
 from ..operators.upsert import latest_per_key as _latest
+from ..plans.refresh import RegisterState, landed_rows, stage_export
+from ..session import fresh_store_root
 from ..specs import CONNECTION_POINTS, LOCATIONS, SOLAR, STORAGE
 from .common import tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir, "register_records")[0]
@@ -80,10 +86,17 @@ def _greatest_export(records: DataFrame) -> str:
 
 def stage_load(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                run_id: str | None = None) -> DataFrame:
-    """Keyed stage rows of one export (default: the greatest) for all four datasets."""
+    """Fills a new, empty stage with one export's keyed rows (default: the greatest export) of all
+    four datasets and returns them. Loaded and skipped-for-missing-key counts are logged."""
     records = _records(spark, tables_dir)
     e = export_date or _greatest_export(records)
-    return _stage_all(records, e, run_id or f"stage_{e}")
+    run_id = run_id or f"stage_{e}"
+    state = RegisterState(spark, fresh_store_root(spark, "stage_load"))
+    path, schema, counts = stage_export(state, landed_rows(records, e), e, run_id)
+    for dataset, (loaded, skipped) in counts.items():
+        LOG.info("%s: %d rows staged, %d skipped without a key", dataset, loaded, skipped)
+    return spark.read.schema(schema).parquet(path).select(
+        "record_id", "dataset", "key", "source_file", "export_date", "run_id", "record_hash")
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str, *, export_date: str | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import diagnostics as D
 from ..operators import summary as S
+from ..plans.refresh import RegisterState, publish
+from ..session import fresh_store_root
 from ..sources.tables import table_scan as _scan
-from .common import summary_inputs, summary_stamp
+from .common import current_tables, summary_inputs, summary_stamp
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,10 +57,12 @@ def meter_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_summary(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
                   built_at: dt.datetime | None = None) -> DataFrame:
-    """The summary over the given current tables (export date and build time default to
-    the last successful load's)."""
+    """Replaces the stored summary of the given current tables and returns it (export date and
+    build time default to the last successful load's)."""
     e, t = summary_stamp(spark, tables_dir, export_date, built_at)
-    return S.meter_summary(*summary_inputs(spark, tables_dir), e, t)
+    state = RegisterState(spark, fresh_store_root(spark, "meter_summary"), current_tables(spark, tables_dir))
+    publish(state, e, t, None, build_views=False)
+    return state.summary()
 
 
 def meter_summary_exact_power(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
