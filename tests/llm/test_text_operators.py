@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -198,6 +199,32 @@ def test_personal_data(spark):
     assert masked[1].startswith("Mail [email],") and masked[2] is None and masked[3] == "nothing here"
 
 
+def test_base_spans_equal_a_plain_reading_of_the_rules():
+    # All addresses and numbers are made up for the test.
+    rnd = random.Random(9)
+    pieces = ["a.b@mail.example.com", "x@y", "@", "10.0.0.1", "1.2.3.4.5", "256.1.1.1", "4111 1111 1111 1111", "4111-1111 1111-1112",
+              "+49 (30) 123-4567", "+1", "12345678901234567890", " ", ".", "-", "é", "tel:"]
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(int(c) for c in reversed(digits))) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    for _ in range(3000):
+        text = "".join(rnd.choices(pieces, k=rnd.randint(0, 9)))
+        assert personal_data.base_spans(text) == [(kind, *m.span()) for kind, (pattern, holds) in rules.items()
+                                                  for m in re.finditer(pattern, text) if holds(m[0])]
+
+
+def test_long_credentials_are_masked_whole(spark):
+    # A made-up credential, longer than any real one.
+    docs = spark.createDataFrame([(i, f"login token={'aB3' * 1700} ends") for i in range(20)], "doc_id long, text string")
+    masked = personal_data.mask_personal_data(docs, personal_data.fit(docs)).collect()
+    assert {r["text"] for r in masked} == {"login [secret] ends"}
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rnd, follows = random.Random(5), {}
     words = [f"w{i}" for i in range(60)]

@@ -67,7 +67,7 @@ CANDIDATES = {
     "email": re.compile(r"\b[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}){1,5}"),
     "card": re.compile(r"(?<![\w.+-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}(?![\w-])"),
-    "secret": re.compile(r"""\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b) ?[=:] ?"?[^\s"]{8,200}"""),
+    "secret": re.compile(r"""\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b) ?[=:] ?"?[^\s"]{8,}"""),
 }
 #: Top-level domains, first digits of card issuers, dialling prefixes and names of credentials.
 GAZETTEER = {
