@@ -12,6 +12,7 @@ from wattmesh.jobs import downloads, ledger, loads, matching, register, summary
 from wattmesh.jobs.common import export_defaults
 from wattmesh.plans.ledger import ERROR_TEXT_LIMIT, RunInfo
 from wattmesh.plans.refresh import CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, refresh
+from wattmesh.operators import summary as S
 from wattmesh.operators.matching import with_status
 from wattmesh.session import fresh_store_root
 from wattmesh.specs import CONNECTION_POINTS, SOLAR, STORAGE
@@ -209,3 +210,25 @@ def test_unit_location_moves(spark, folder):
             for f in fields if f.column_name == "lokation_mastr_nummer" and f.dataset.startswith("einheiten")}
     got = {tuple(r) for r in loads.unit_location_moves(spark, folder).collect()}
     assert got == want
+
+
+def test_updating_the_summary_restamps_changed_meters_only(spark, folder):
+    shown = [c for c in S.SUMMARY_COLUMNS if c not in ("export_date", "built_at_utc")]
+    before = {r.melo: r for r in summary.meter_summary(spark, folder).collect()}
+    got = {r.melo: r for r in loads.incremental_summary(spark, folder, run_id="R1", run_time=T1).collect()}
+    st = _state(spark, folder)
+    e = _records(spark, folder).agg(F.max("export_date")).first()[0]
+    refresh(st, _records(spark, folder), export_date=e, run_id="R1", run_time=T1)
+    want = {r.melo: r for r in st.summary().collect()}
+    assert got.keys() == want.keys()
+    for m, r in got.items():
+        old = before.get(m)
+        changed = old is None or any(want[m][c] != old[c] for c in shown)
+        assert all(r[c] == want[m][c] for c in shown)
+        assert (r.export_date, r.built_at_utc) == ((e, want[m].built_at_utc) if changed else (old.export_date, old.built_at_utc))
+    stamps = {r.export_date for r in got.values()}
+    assert len(stamps) == 2
+    # Loading the same export again later changes no row.
+    stored = spark_rows(st.summary())
+    refresh(st, _records(spark, folder), export_date=e, run_id="R2", run_time=T1 + dt.timedelta(days=1), options=RefreshOptions(update_summary=True))
+    assert spark_rows(st.summary()) == stored

@@ -337,3 +337,16 @@ def customer_unit_changes(spark: SparkSession, tables_dir: str, *, export_date:
     state = _run(spark, tables_dir, "customer_unit_changes", export_date, run_id, run_time)
     return L.customer_unit_changes(_customers(spark, tables_dir), tuple(given[s.current_table] for s in specs),
                                    tuple(state.current(s) for s in specs))
+
+
+def incremental_summary(spark: SparkSession, tables_dir: str, *, export_date: str | None = None,
+                        run_id: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """The stored summary after a refresh that summarises only the meters it touches. Rows that
+    did not change keep their export date and build time, so readers can fetch what is new."""
+    records = _records(spark, tables_dir)
+    e, r, t = export_defaults(records, export_date, run_id, run_time)
+    state = _state(spark, tables_dir, "incremental_summary")
+    publish(state, *summary_stamp(spark, tables_dir, None, None), None, build_views=False)
+    refresh(state, records, export_date=e, run_id=r, run_time=t, customers=_customers(spark, tables_dir),
+            options=RefreshOptions(update_summary=True))
+    return state.summary()

@@ -220,3 +220,37 @@ def meter_unit_join(points: DataFrame, units: DataFrame) -> DataFrame:
     unmatched = bridge.join(unit_sels, "sel", "left_anti")
     cols = ["melo", "sel", "san", "einheit_mastr_nummer", "bruttoleistung_raw", "namestromerzeugungseinheit"]
     return matched.select(*cols).unionByName(unmatched, allowMissingColumns=True).select(*cols)
+
+
+def touched_meters(before: tuple[DataFrame, DataFrame, DataFrame], after: tuple[DataFrame, DataFrame, DataFrame],
+                   written: Column) -> DataFrame:
+    """(melo) of every meter whose summary a load can have changed. ``before`` and ``after`` are
+    the connection points, solar and storage units; ``written`` picks the rows of ``after`` that
+    the load wrote. A point changes its own meter and the one it had; a unit changes all meters
+    at its location and at the one it had."""
+    def values(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
+        key = new.columns[0]
+        both = new.filter(written).select(key, column).join(old.select(key, F.col(column).alias("_old")), key, "left")
+        return both.select(F.explode(F.array(column, "_old")).alias(column)).filter(F.col(column).isNotNull()).distinct()
+
+    (old_points, *old_units), (points, *units) = before, after
+    located = [values(old, new, "lokation_mastr_nummer") for old, new in zip(old_units, units)]
+    at_units = metered_points(points).join(located[0].union(located[1]), "lokation_mastr_nummer", "left_semi").select("melo")
+    return at_units.union(metered_points(values(old_points, points, "melo"))).distinct()
+
+
+def updated_summary(stored: DataFrame, meters: DataFrame, after: tuple[DataFrame, DataFrame, DataFrame],
+                    export_date: str | None, built_at: dt.datetime, **options: bool | int) -> DataFrame:
+    """The ``stored`` summary with the given meters summarised anew. Rows that come out as they
+    were keep their export date and build time; meters without a connection point are gone."""
+    points, *units = after
+    own = points.join(meters, "melo", "left_semi")
+    places = own.select("lokation_mastr_nummer").distinct()
+    anew = meter_summary(own, *[u.join(places, "lokation_mastr_nummer", "left_semi") for u in units], export_date, built_at, **options)
+    stamps = SUMMARY_COLUMNS[-2:]
+    shown = F.struct(*SUMMARY_COLUMNS[1:-2])
+    known = stored.select("melo", shown.alias("_shown"), *[F.col(c).alias(f"_{c}") for c in stamps])
+    same = F.coalesce(shown == F.col("_shown"), F.lit(False))
+    judged = anew.join(known, "melo", "left").withColumn("_same", same)
+    restamped = judged.select(*SUMMARY_COLUMNS[:-2], *[F.when(F.col("_same"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in stamps])
+    return stored.join(meters, "melo", "left_anti").select(*SUMMARY_COLUMNS).unionByName(restamped)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ..operators import matching, summary
 from ..operators.normalize import mapped_records, unpack
 from ..operators.upsert import latest_per_key, merge_counts, upsert, with_spec_columns
+from ..session import checkpointed
 from ..specs import CONNECTION_POINTS, DATASETS, REFRESH_RESULT_COLUMNS, SOLAR, STORAGE, DatasetSpec
 from .buckets import BUCKET_ROWS, BucketedTable
 from .catalog import publish_views, register_version
@@ -52,6 +53,7 @@ class RefreshOptions:
     keep_stage: bool = False
     skip_summary: bool = False
     build_views: bool = True
+    update_summary: bool = False  # summarise only the meters that the load touches
     max_files_per_dataset: int = 0
     power_scale: int = 0
     count_units_once: bool = False
@@ -131,6 +133,10 @@ class RegisterState:
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
 
+    def summary_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The connection points, solar and storage units as they are now."""
+        return self.current(CONNECTION_POINTS), self.current(SOLAR), self.current(STORAGE)
+
     def current_rows(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         """One row per dataset and key of the four current tables, with lineage; ``tables``
         replaces some of them, by dataset."""
@@ -143,6 +149,14 @@ class RegisterState:
         return out
 
 
+@dataclass
+class Before:
+    """The summary's inputs before a load, and the load's run id."""
+
+    tables: tuple[DataFrame, DataFrame, DataFrame]
+    run_id: str
+
+
 def default_export_date(records: DataFrame) -> str:
     """The greatest export date among the records."""
     return records.agg(F.max("export_date")).first()[0]
@@ -198,12 +212,18 @@ def read_stage(state: RegisterState, path: str, schema: T.StructType, spec: Data
 
 def publish(state: RegisterState, export_date: str | None, built_at: dt.datetime, customers: DataFrame | None,
             *, build_views: bool = True, power_scale: int = 0, count_units_once: bool = False,
-            catalog_database: str | None = None, customer_table: str | None = None) -> list[tuple[str, str]]:
+            catalog_database: str | None = None, customer_table: str | None = None,
+            changed_since: Before | None = None) -> list[tuple[str, str]]:
     """Replaces the summary table as a whole and, unless switched off, the customer
-    match and unmetered-points views over the stored summary and the live points."""
-    points = state.current(CONNECTION_POINTS)
-    s = summary.meter_summary(points, state.current(SOLAR), state.current(STORAGE), export_date, built_at,
-                              power_scale=power_scale, count_units_once=count_units_once)
+    match and unmetered-points views over the stored summary and the live points. With
+    ``changed_since`` only the meters that the load since then touched are summarised anew."""
+    tables = points, _, _ = state.summary_inputs()
+    how = {"power_scale": power_scale, "count_units_once": count_units_once}
+    if changed_since is None:
+        s = summary.meter_summary(*tables, export_date, built_at, **how)
+    else:
+        meters = checkpointed(summary.touched_meters(changed_since.tables, tables, F.col("run_id") == F.lit(changed_since.run_id)))
+        s = summary.updated_summary(state.summary(), meters, tables, export_date, built_at, **how)
     summary_path = state.store.write(SUMMARY_TABLE, s)
     published = [("summary", "table")]
     if catalog_database is not None:
@@ -273,11 +293,15 @@ def run_load(
     info.run_id, info.export_date = run_id, export_date
     state.ledger.start(info)
     try:
+        before = None
+        if opts.update_summary and state.store.exists(SUMMARY_TABLE):
+            state.prepare()
+            before = Before(state.summary_inputs(), run_id)
         result = load_export(state, rows(), export_date, run_id, run_time, opts)
         if not opts.skip_summary:
             publish(state, export_date, run_time, customers, build_views=opts.build_views,
                     power_scale=opts.power_scale, count_units_once=opts.count_units_once,
-                    catalog_database=opts.catalog_database, customer_table=opts.customer_table)
+                    catalog_database=opts.catalog_database, customer_table=opts.customer_table, changed_since=before)
     except Exception as e:
         state.ledger.fail(info, f"{type(e).__name__}: {e}")
         raise
