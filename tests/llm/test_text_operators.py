@@ -81,6 +81,15 @@ def test_cuts_give_the_smallest_largest_shard():
         assert max(sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:])) == best
 
 
+def test_no_shard_stays_empty_while_groups_last():
+    rnd = random.Random(2)
+    cases = [[1] * 9, [1] * 12, [0, 3, 0, 0, 3, 3, 0], *([rnd.choice([0, 1, 1, 5]) for _ in range(rnd.randint(0, 40))] for _ in range(300))]
+    for sizes in cases:
+        bounds = [0, *sharding.smallest_cuts(sizes, 8), len(sizes)]
+        shards = [sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        assert bounds == sorted(bounds) and len(shards) <= 8 and sum(map(bool, shards)) == min(8, sum(map(bool, sizes)))
+
+
 def test_a_group_that_fills_a_shard_leaves_the_others_even():
     for place in (0, 20_000, 30_000, 65_535):
         sizes = [1] * 65_536

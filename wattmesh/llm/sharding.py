@@ -7,7 +7,8 @@ shard by itself leaves the other shards to the groups on both sides of it."""
 
 from __future__ import annotations
 
-from itertools import accumulate
+from bisect import bisect_left
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,35 @@ GROUPS = 1 << 16
 CELLS = 1 << 10
 
 
+def _without_empty_shards(cuts: list[int], sizes: list[int], n_shards: int) -> list[int]:
+    """The cuts and further ones, each through the middle of the largest shard that can be cut,
+    until all shards hold a group or every group has a shard."""
+    sums = [0, *accumulate(sizes)]
+    held = [i for i, size in enumerate(sizes) if size]  # groups that hold rows
+    bounds = [0, *cuts, len(sizes)]
+    while len(bounds) <= n_shards:
+        ranges = [(a, b) for a, b in pairwise(bounds) if bisect_left(held, b) - bisect_left(held, a) > 1]
+        if not ranges:
+            break
+        a, b = max(ranges, key=lambda r: sums[r[1]] - sums[r[0]])
+        first, last = held[bisect_left(held, a)], held[bisect_left(held, b) - 1]
+        middle = bisect_left(sums, (sums[a] + sums[b]) / 2)
+        bounds = sorted([*bounds, min(max(middle, first + 1), last)])
+    return bounds[1:-1]
+
+
 def smallest_cuts(sizes: list[int], n_shards: int) -> list[int]:
     """First group of each shard but the first, for the smallest possible largest shard.
 
-    If a single group sets that size, the others are spread evenly over the other shards.
+    If a single group sets that size, the others are spread evenly over the other shards. No
+    shard stays empty as long as there are groups enough.
 
     >>> smallest_cuts([4, 1, 1, 4], 2)
     [2]
     >>> smallest_cuts([9, 1, 1, 1, 1], 3)
     [1, 3]
+    >>> smallest_cuts([1, 1, 1, 1, 1], 4)
+    [1, 2, 4]
     """
     def cuts(capacity: int) -> list[int]:
         found, filled = [], 0
@@ -48,7 +69,7 @@ def smallest_cuts(sizes: list[int], n_shards: int) -> list[int]:
             low = middle + 1
     found = cuts(low)
     if low == 0 or low > max(sizes):
-        return found
+        return _without_empty_shards(found, sizes, n_shards)
     alone = sizes.index(low)
     before, after = sum(sizes[:alone]), sum(sizes[alone + 1:])
     left = min((k for k in range(n_shards) if (k or not before) and (k < n_shards - 1 or not after)),
@@ -58,7 +79,8 @@ def smallest_cuts(sizes: list[int], n_shards: int) -> list[int]:
         spread += [alone + 1, *(alone + 1 + cut for cut in smallest_cuts(sizes[alone + 1:], n_shards - 1 - left))]
     sums = [0, *accumulate(sizes)]
     bounds = [0, *spread, len(sizes)]
-    return spread if all(sums[b] - sums[a] <= low for a, b in zip(bounds, bounds[1:])) else found
+    fits = all(sums[b] - sums[a] <= low for a, b in pairwise(bounds))
+    return _without_empty_shards(spread if fits else found, sizes, n_shards)
 
 
 def text_size(text_col: str = "text") -> Column:
