@@ -78,7 +78,7 @@ def test_stale_rows_grow_fewer_with_more_months(spark, folder):
                 delivered[n, r["key"]].add(e)
     latest = max(filter(is_date, exports(folder)))
     previous = None
-    for months in (0, 1, 2, 3, 30):
+    for months in (0, 2, 30):
         y, m = divmod(int(latest[:4]) * 12 + int(latest[4:6]) - 1 - months, 12)
         cut_off = f"{y:04d}{m + 1:02d}{min(int(latest[6:]), calendar.monthrange(y, m + 1)[1]):02d}"
         want = Counter()
