@@ -1,5 +1,6 @@
 """The text operators against plain restatements, on small rows made up for the tests."""
 
+import math
 import os
 import random
 import re
@@ -253,13 +254,34 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert by_id[400]["n_tokens"] == 1 and by_id[401]["n_known"] == 1
 
 
+def test_base_scores_equal_a_plain_count(spark):
+    rnd = random.Random(11)
+    texts = [" \t".join(rnd.choice(["The", "the", "Äpfel", "äpfel", "a\u00a0b", f"w{rnd.randrange(300)}"]) for _ in range(rnd.randrange(60))) for _ in range(120)]
+    rows = [*enumerate(texts + texts[:9]), (200, None), (201, ""), (202, "the " * 30_000), (None, "no id"), (203, "never\x0bseen")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 == 3).collect()}
+
+    def plain(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]  # then the end
+
+    seen = Counter(w for i, text in rows if i is None or i % 5 != 3 for w in plain(text))
+    total = sum(seen.values())
+    assert len(found) == len(rows)
+    for i, text in rows:
+        own, row = plain(text), found[i]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in seen for w in own), total)
+        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in own)
+        assert row["base_score"] == pytest.approx(base, rel=1e-9)
+
+
 def test_language_model_keeps_weights_for_every_context(spark):
     rnd = random.Random(7)
     texts = [[f"w{rnd.randrange(1000)}" for _ in range(100)] for _ in range(400)]
     docs = spark.createDataFrame([(" ".join(t), i, False) for i, t in enumerate(texts)], "text string, name long, held_out boolean")
     counts = language_model.count_tokens(docs.select(F.col("name").alias("id"), "text"))
     _, weights = language_model.fit(blocks.to_blocks(docs, None, "text"), counts)
-    keys = np.concatenate([language_model.unpacked(r["data"], 1)[0] for r in weights.collect()])
+    keys = np.concatenate([language_model.unpacked(r["data"], np.float16)[0] for r in weights.collect()])
     before = {x for t in texts for k in range(len(t) + 1) for one, two in [((["", ""] + t)[k + 1], (["", ""] + t)[k])]
               for x in (("one", one), ("two", two), ("pair", two, one))}
     classes = 2 * (language_model.CLASSES + 1) + 1

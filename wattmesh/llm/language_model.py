@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,15 @@ FREQUENT = 200_000
 #: Tokens in a gradient step, and passes that average the weights.
 STEP, ROUNDS = 2048, 2
 #: Bytes of text in a block that trains by itself, and training tokens for each shard of weights.
-TRAINED_BYTES, SHARD_TOKENS = 4 << 20, 1 << 20
+TRAINED_BYTES, SHARD_TOKENS = 1 << 20, 1 << 20
 #: A weight's key: a context's hash of so many bits, then a byte for the group or the class.
 CONTEXT_BITS, OUTCOME = 48, np.uint64(255)
 #: The end of a text is a token of its own.
 END = 0x6A09E667F3BCC908
-#: Distinct words a task gathers before it passes on their counts.
+#: Distinct words, or weights, that a task gathers before it adds them up.
 GATHERED = 2_000_000
+#: What blocks and shards send each other. A shard's own weights name no block.
+MESSAGE = "shard long, block long, data binary"
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,35 +123,48 @@ def features(document: np.ndarray, word: np.ndarray, kind: np.ndarray) -> np.nda
 
 def packed(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Ascending keys and their values, compressed: first the number of keys, then the steps
-    from key to key and the values as half floats, both byte by byte."""
-    columns = [np.diff(keys, prepend=np.uint64(0)), *(v.astype(np.float16) for v in values)]
+    from key to key and the values, both byte by byte."""
+    columns = [np.diff(keys, prepend=np.uint64(0)), *values]
     planes = b"".join(c.view(np.uint8).reshape(len(keys), c.itemsize).T.tobytes() for c in columns)
     return len(keys).to_bytes(8, "little") + pa.compress(planes, CODEC, asbytes=True)
 
 
-def unpacked(data: bytes, values: int) -> list[np.ndarray]:
-    """The keys and so many columns of values behind ``packed``."""
+def unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
+    """The keys and the columns of values, of these kinds, behind ``packed``."""
     n, found, at = int.from_bytes(data[:8], "little"), [], 0
-    planes = np.frombuffer(pa.decompress(data[8:], n * (8 + 2 * values), CODEC), np.uint8)
-    for kind in [np.uint64] + [np.float16] * values:
-        width = np.dtype(kind).itemsize
+    widths = [np.dtype(kind).itemsize for kind in (np.uint64, *kinds)]
+    planes = np.frombuffer(pa.decompress(data[8:], n * sum(widths), CODEC), np.uint8)
+    for kind, width in zip((np.uint64, *kinds), widths):
         found.append(np.ascontiguousarray(planes[at:at + n * width].reshape(width, n).T).view(kind).ravel())
         at += n * width
     return [np.cumsum(found[0], dtype=np.uint64), *(v.astype(np.float32) for v in found[1:])]
 
 
-def _joined(pieces: list[bytes], values: int) -> list[np.ndarray]:
-    none = [np.zeros(0, np.uint64), *[np.zeros(0, np.float32)] * values]
-    return [np.concatenate(x) for x in zip(none, *(unpacked(p, values) for p in pieces))]
-
-
-def by_shard(shards: int, keys: np.ndarray, *values: np.ndarray) -> dict:
-    """Ascending keys and their values as one packed row for each shard that has any."""
+def messages(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """A block's ascending keys and their values as one row for each shard that has any."""
     shard = (keys >> np.uint64(8)) * np.uint64(shards) >> np.uint64(CONTEXT_BITS)
     cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
     some = np.flatnonzero(np.diff(cuts))
-    return {"shard": pa.array(some, pa.int64()),
-            "data": pa.array([packed(*(x[cuts[s]:cuts[s + 1]] for x in (keys, *values))) for s in some], pa.binary())}
+    data = [packed(*(x[cuts[s]:cuts[s + 1]] for x in (keys, *values))) for s in some]
+    return _message(some.tolist(), [block] * len(some), data)
+
+
+def _message(shards: list, blocks: list, data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(blocks, pa.int64()), pa.array(data, pa.binary())],
+                                      ["shard", "block", "data"])
+
+
+def in_turn(rows: DataFrame, receiver: str, sender: str) -> DataFrame:
+    """Rows of one receiver behind each other in one task, its own row, without a sender,
+    first: the task then reads them one at a time instead of holding them all."""
+    return rows.repartition(receiver).sortWithinPartitions(receiver, sender)
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(shard, its rows (shard, block, data)) for messages in turn."""
+    rows = ((shard, block, data.as_py()) for batch in batches for shard, block, data in zip(
+        batch.column("shard").to_pylist(), batch.column("block").to_pylist(), batch.column("data")))
+    return groupby(rows, itemgetter(0))
 
 
 def needed(given: np.ndarray, kind: np.ndarray) -> np.ndarray:
@@ -161,11 +178,16 @@ class Weights:
     never seen in training stays 0."""
 
     def __init__(self, given: np.ndarray, kind: np.ndarray) -> None:
-        self.needed, at = np.unique(needed(given, kind), return_inverse=True)
+        keys = needed(given, kind).ravel()
+        self.order = np.argsort(keys)
+        keys = keys[self.order]
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        self.needed, members = keys[new], np.empty(len(keys), np.int64)
+        members[self.order] = np.cumsum(new) - 1
+        members = members.reshape(given.shape)
         context = self.needed & ~OUTCOME
         new = np.append(True, context[1:] != context[:-1])[:len(context)]
         self.contexts = context[new]
-        members = at.reshape(given.shape)
         self.rows = (np.cumsum(new) - 1)[members], members
         self.right = kind // MEMBERS, kind % MEMBERS
         self.tables = np.zeros((len(self.contexts), GROUPS), np.float32), np.zeros((len(self.needed), MEMBERS), np.float32)
@@ -173,7 +195,7 @@ class Weights:
     def load(self, told: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Takes over what the shards know; returns which weights that are, for each table."""
         known = tuple(np.zeros(t.shape, bool) for t in self.tables)
-        for keys, weights in (unpacked(data, 1) for data in told):  # one shard at a time, to save memory
+        for keys, weights in (unpacked(data, np.float16) for data in told):  # one shard at a time, to save memory
             context, outcome = keys & ~OUTCOME, (keys & OUTCOME).astype(np.int64)
             of_group, kind = outcome < GROUPS, np.maximum(outcome - GROUPS, 0)
             for table, seen, rows, wanted, column, chosen in (
@@ -190,16 +212,21 @@ class Weights:
         for seen, rows, right in zip(known, self.rows, self.right):
             seen[rows, right[:, None]] = True
         energies = [np.zeros(len(table), np.float32) for table in self.tables]
+        # Each step's features, sorted by row; rows of both tables have the order of the keys.
+        width = self.rows[0].shape[1]
+        step = self.order // (width * STEP)
+        order = self.order[np.argsort(step.astype(np.min_scalar_type(len(self.order) // (width * STEP))), kind="stable")]
         for at in range(0, len(self.right[0]), STEP):
+            own = order[at * width:(at + STEP) * width] - at * width
             for table, seen, energy, rows, right in zip(self.tables, known, energies, self.rows, self.right):
-                descend(table, seen, energy, rows[at:at + STEP], right[at:at + STEP])
+                descend(table, seen, energy, rows[at:at + STEP], right[at:at + STEP], own)
         (context, group), (need, member) = (np.nonzero(seen) for seen in known)
         kind = (self.needed[need] & OUTCOME) * np.uint64(MEMBERS) + member.astype(np.uint64)
         found = np.concatenate([self.contexts[context] | group.astype(np.uint64), self.needed[need] & ~OUTCOME | kind + np.uint64(GROUPS)])
         value = np.concatenate([table[seen] for table, seen in zip(self.tables, known)])
         uses = np.concatenate([np.bincount(rows.ravel(), minlength=len(table))[at] for table, rows, at in zip(self.tables, self.rows, (context, need))])
         order = np.argsort(found)
-        return found[order], value[order], np.minimum(uses[order], 60_000)
+        return found[order], value[order].astype(np.float16), uses[order].astype(np.float32)
 
     def class_probability(self) -> np.ndarray:
         """The probability of each token's class given its contexts."""
@@ -221,14 +248,13 @@ def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return logits
 
 
-def descend(weights: np.ndarray, known: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np.ndarray, rate: float = 0.5) -> None:
+def descend(weights: np.ndarray, known: np.ndarray, energy: np.ndarray, rows: np.ndarray, right: np.ndarray, order: np.ndarray,
+            rate: float = 0.5) -> None:
     """One gradient step on the known weights; ``energy`` holds each row's past gradients and
-    slows it down."""
+    slows it down. ``order`` sorts the rows."""
     gradient = _softmax(weights, rows)
     gradient[np.arange(len(right)), right] -= 1
-    flat = rows.ravel()
-    order = np.argsort(flat)
-    flat = flat[order]
+    flat = rows.ravel()[order]
     first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
     touched, uses = flat[first], np.diff(np.append(first, len(flat)))
     total = np.add.reduceat(gradient.take(order // rows.shape[1], axis=0), first, axis=0) / np.sqrt(uses)[:, None].astype(np.float32)
@@ -237,54 +263,81 @@ def descend(weights: np.ndarray, known: np.ndarray, energy: np.ndarray, rows: np
     weights[touched] = weights.take(touched, axis=0) - total * (rate / np.sqrt(energy[touched] + 1))[:, None]
 
 
-def _tokens_of(batch: pa.RecordBatch, i: int, block: Block, model: Model, training: bool) -> tuple[np.ndarray, ...]:
+def _tokens_of(row: pa.RecordBatch, block: Block, model: Model, training: bool) -> tuple[np.ndarray, ...]:
     """(document, word, count or 0, class) of a stored block's tokens; for training without
     the documents held out."""
     document, word, shared_class = tokens(block)
     if training:
-        stays = ~_others(batch, i).field("held_out").to_numpy(zero_copy_only=False)[document]
+        stays = ~_others(row).field("held_out").to_numpy(zero_copy_only=False)[document]
         document, word, shared_class = document[stays], word[stays], shared_class[stays]
     return document, word, *model.known(word, shared_class)
 
 
-def _others(batch: pa.RecordBatch, i: int) -> pa.StructArray:
+def _others(row: pa.RecordBatch) -> pa.StructArray:
     """The columns beside the text of a stored block's documents."""
-    with pa.ipc.open_stream(batch.column("rest")[i].as_buffer()) as stored:
+    with pa.ipc.open_stream(row.column("rest")[0].as_buffer()) as stored:
         return stored.read_next_batch().column("row")
 
 
-def _told(batch: pa.RecordBatch, i: int) -> list[bytes]:
-    """The packed keys and weights that the shards sent to a stored block."""
-    return batch.column("told")[i].as_py() or [] if "told" in batch.schema.names else []
+def _with_told(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(number, row, block, told) of every stored block: ``told`` are the packed weights that
+    shards sent to it, in the rows behind its own."""
+
+    def whole(row: pa.RecordBatch, told: list[bytes]) -> tuple:
+        _, _, block, _, _ = next(each_stored([row]))
+        return row.column("block")[0].as_py(), row, block, told
+
+    row, told = None, []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            if "told" in batch.schema.names and batch.column("told")[i].is_valid:
+                told.append(batch.column("told")[i].as_py())
+                continue
+            if row:
+                yield whole(row, told)
+            row, told = batch.slice(i, 1), []
+    if row:
+        yield whole(row, told)
 
 
 def with_weights(blocks: DataFrame, weights: DataFrame, model: Model, training: bool) -> DataFrame:
-    """The blocks, each with the weights of its contexts in ``told``."""
+    """The blocks, each followed by rows that hold the weights of its contexts in ``told``."""
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, i, block, _, _ in each_stored(batches):
-            document, word, _, kind = _tokens_of(batch, i, block, shared.value, training)
-            rows = by_shard(shared.value.shards, np.unique(needed(features(document, word, kind), kind)))
-            yield pa.RecordBatch.from_pydict({"block": pa.array([batch.column("block")[i].as_py()] * len(rows["shard"]), pa.int64())} | rows)
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, weights = _joined(known.column("data").to_pylist(), 1)
-        told = []
-        for data in asked.column("data"):
-            need, = unpacked(data.as_py(), 0)
-            context, group = need & ~OUTCOME, need & OUTCOME
-            low = np.sort(np.concatenate([np.unique(context), context | group * np.uint64(MEMBERS) + np.uint64(GROUPS)]))
-            high = low + np.where(low & OUTCOME, np.uint64(MEMBERS), np.uint64(GROUPS))
-            first, end = np.searchsorted(keys, low), np.searchsorted(keys, high)
-            n = end - first
-            at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-            told.append(packed(keys[at], weights[at]))
-        return pa.table({"block": asked.column("block"), "told": pa.array(told, pa.binary())})
-
-    asked = blocks.mapInArrow(ask, "block long, shard long, data binary")
-    answers = asked.groupBy("shard").cogroup(weights.groupBy("shard")).applyInArrow(answer, "block long, told binary")
-    return blocks.join(answers.groupBy("block").agg(F.collect_list("told").alias("told")), "block", "left")
+        for number, row, block, _ in _with_told(batches):
+            document, word, _, kind = _tokens_of(row, block, shared.value, training)
+            yield messages(number, shared.value.shards, np.unique(needed(features(document, word, kind), kind)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, sent in _by_shard(batches):
+            keys, weights = np.zeros(0, np.uint64), np.zeros(0, np.float16)
+            for _, block, data in sent:
+                if block is None:
+                    keys, weights = unpacked(data, np.float16)
+                    weights = weights.astype(np.float16)
+                    continue
+                need, = unpacked(data)
+                context, group = need & ~OUTCOME, need & OUTCOME
+                low = np.sort(np.concatenate([np.unique(context), context | group * np.uint64(MEMBERS) + np.uint64(GROUPS)]))
+                high = low + np.where(low & OUTCOME, np.uint64(MEMBERS), np.uint64(GROUPS))
+                first, end = np.searchsorted(keys, low), np.searchsorted(keys, high)
+                n = end - first
+                at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+                yield _message([shard], [block], [packed(keys[at], weights[at])])
+
+    asked = weights.unionByName(blocks.mapInArrow(ask, MESSAGE))
+    told = in_turn(asked, "shard", "block").mapInArrow(answer, MESSAGE).withColumnRenamed("data", "told")
+    return in_turn(blocks.unionByName(told, allowMissingColumns=True), "block", "shard")
+
+
+def _added_up(sent: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(key, sum of weight * uses, sum of uses) with every key once, in ascending order."""
+    keys, *sums = (np.concatenate(x) for x in zip(*sent))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], *(np.add.reduceat(x[order], first) if len(first) else x for x in sums)
 
 
 def _trained(blocks: DataFrame, weights: DataFrame, model: Model) -> DataFrame:
@@ -293,31 +346,35 @@ def _trained(blocks: DataFrame, weights: DataFrame, model: Model) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, i, block, _, _ in each_stored(batches):
-            document, word, _, kind = _tokens_of(batch, i, block, shared.value, True)
+        for number, row, block, told in _with_told(batches):
+            document, word, _, kind = _tokens_of(row, block, shared.value, True)
             if len(word):
-                learned = Weights(features(document, word, kind), kind).train(_told(batch, i))
-                yield pa.RecordBatch.from_pydict(by_shard(shared.value.shards, *learned))
-
-    def merge(shard: tuple, sent: pa.Table, before: pa.Table) -> pa.Table:
-        keys, values, uses = _joined(sent.column("data").to_pylist(), 2)
-        order = np.argsort(keys)
-        keys, values, uses = keys[order], values[order], uses[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        if len(first):
-            keys, values = keys[first], np.add.reduceat(values * uses, first) / np.add.reduceat(uses, first)
-        old = _joined(before.column("data").to_pylist(), 1)
-        keys, at = np.unique(np.concatenate([keys, old[0]]), return_index=True)  # the first of equal keys
-        return pa.table({"shard": pa.array([shard[0].as_py()], pa.int64()),
-                         "data": pa.array([packed(keys, np.concatenate([values, old[1]])[at])], pa.binary())})
-
-    sent = blocks.mapInArrow(run, "shard long, data binary")
-    return staged(sent.groupBy("shard").cogroup(weights.groupBy("shard")).applyInArrow(merge, "shard long, data binary"), "weights")
+                yield messages(number, shared.value.shards, *Weights(features(document, word, kind), kind).train(told))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32)
+        for shard, sent in _by_shard(batches):
+            before, held, waiting = none[:2], [none], 0
+            for _, block, data in sent:
+                if block is None:
+                    before = unpacked(data, np.float16)
+                    continue
+                keys, values, uses = unpacked(data, np.float16, np.float32)
+                held.append((keys, values * uses, uses))
+                waiting += len(keys)
+                if waiting >= GATHERED:
+                    held, waiting = [_added_up(held)], 0
+            keys, values, uses = _added_up(held)
+            keys, at = np.unique(np.concatenate([keys, before[0]]), return_index=True)  # the first of equal keys
+            yield _message([shard], [None], [packed(keys, np.concatenate([values / uses, before[1]])[at].astype(np.float16))])
+
+    sent = weights.unionByName(blocks.mapInArrow(run, MESSAGE))
+    return staged(in_turn(sent, "shard", "block").mapInArrow(merge, MESSAGE), "weights")
 
 
 def fit(blocks: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     """Learns from the blocks' training documents and their token counts; returns the model
-    and its weights (shard, data)."""
+    and its weights (shard, block, data)."""
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()  # FREQUENT rows at most
     rank = np.arange(len(top))
     kinds = np.where(rank < OWN_CLASSES, rank, top["class"].to_numpy(np.int64) + OWN_CLASSES)
@@ -335,7 +392,7 @@ def fit(blocks: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     total = int(total + own_counts.sum())
     model = Model(total, distinct + len(own_counts), words[order], top["n"].to_numpy(np.int64)[order], kinds[order], size,
                   1 + total // SHARD_TOKENS)
-    weights = blocks.sparkSession.createDataFrame([], "shard long, data binary")
+    weights = blocks.sparkSession.createDataFrame([], MESSAGE)
     for r in range(ROUNDS):  # every block takes part in one round
         own_round = blocks.where((F.shiftright("block", 24) + F.col("block")) % ROUNDS == r)
         weights = _trained(with_weights(own_round, weights, model, True) if r else own_round, weights, model)
@@ -348,12 +405,12 @@ def _partly_scored(blocks: DataFrame, model: Model, kind_of_name: str) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch, i, block, _, _ in each_stored(batches):
-            document, word, count, kind = _tokens_of(batch, i, block, model, False)
+        for _, row, block, told in _with_told(batches):
+            document, word, count, kind = _tokens_of(row, block, model, False)
             weights = Weights(features(document, word, kind), kind)
-            weights.load(_told(batch, i))
+            weights.load(told)
             of_class = weights.class_probability()
-            others = _others(batch, i)
+            others = _others(row)
             n = len(block.ids)
             rare, sizes = count == 0, np.bincount(document, minlength=n)
             ends = np.cumsum(np.bincount(document[rare], minlength=n))
