@@ -5,7 +5,7 @@ text into its direct children, in document order, as ``array<struct<tag, text>>`
 local names (namespace dropped, case kept); text is the child's character content with
 entities, character references and CDATA decoded, stripped of Unicode white space. Attributes
 are ignored, and so are children that the caller has no use for. A record that is not
-well-formed raises, which fails the job. Folding, alias choice and hashing happen in Spark
+well-formed raises, which fails the job, unless the caller asks for NULL instead. Folding, alias choice and hashing happen in Spark
 expressions over this array (see ``wattmesh.operators.normalize``).
 """
 
@@ -59,12 +59,23 @@ def children_array(records: Iterable[Children | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs, mask=pa.array(missing, pa.bool_()))
 
 
-def xml_children(record_xml: Column, wanted: frozenset[str] | None = None) -> Column:
+def parsed_or_none(record_xml: str) -> ET.Element | None:
+    """The record's root element; None when it is not well-formed."""
+    try:
+        return ET.fromstring(record_xml)
+    except ET.ParseError:
+        return None
+
+
+def xml_children(record_xml: Column, wanted: frozenset[str] | None = None, damaged_as_null: bool = False) -> Column:
     """The parsed direct children of a column of record XML, as array<struct<tag, text>>;
-    with ``wanted`` only those of these tags."""
+    with ``wanted`` only those of these tags. ``damaged_as_null`` gives NULL for a record that
+    is not well-formed."""
+    read = parsed_or_none if damaged_as_null else ET.fromstring
 
     def parse(records: pa.Array) -> pa.Array:
-        return children_array(None if x is None else child_texts(ET.fromstring(x), wanted) for x in records.to_pylist())
+        roots = (None if x is None else read(x) for x in records.to_pylist())
+        return children_array(None if root is None else child_texts(root, wanted) for root in roots)
 
     parse.__annotations__ = {"records": pa.Array, "return": pa.Array}
     # Marked nondeterministic so the optimizer evaluates it once per record: a deterministic

@@ -73,10 +73,10 @@ def picked_tag(children: Column, tags: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(folded(children, t) != F.lit(""), F.lit(t)) for t in tags])
 
 
-def with_children(records: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+def with_children(records: DataFrame, wanted: frozenset[str] | None = None, damaged_as_null: bool = False) -> DataFrame:
     """Adds ``children``: the parsed direct children of ``record_xml``, or those of the
     ``wanted`` tags only."""
-    return records.withColumn("children", xml_children(F.col("record_xml"), wanted))
+    return records.withColumn("children", xml_children(F.col("record_xml"), wanted, damaged_as_null))
 
 
 # ---------------------------------------------------------------- mapping
@@ -130,6 +130,19 @@ def mapped_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return key_values_hash(with_children(route(records).select(*keep, "record_xml"), tags_of(*DATASETS)), keep)
 
 
+def sorted_out_records(records: DataFrame) -> DataFrame:
+    """``mapped_records`` that lets damaged records pass, with two more columns: ``reason`` why
+    a record can't be loaded (DAMAGED when it is not well-formed XML, MISSING_KEY) and, for
+    these alone, its text as ``record_xml``."""
+    keep = ["record_id", "export_date", "source_file", "dataset", "record_xml"]
+    parsed = with_children(route(records).select(*keep), tags_of(*DATASETS), damaged_as_null=True)
+    parsed = parsed.withColumn("damaged", F.col("children").isNull())
+    mapped = key_values_hash(parsed, [*keep, "damaged"])
+    reason = F.when(F.col("damaged"), "DAMAGED").when(F.col("key").isNull(), "MISSING_KEY")
+    return mapped.withColumn("reason", reason).withColumn(
+        "record_xml", F.when(F.col("reason").isNotNull(), F.col("record_xml"))).drop("damaged")
+
+
 def keyed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """``mapped_records`` without the register values: record_id, export_date,
     source_file, dataset, the ``extra`` columns, key and record_hash."""

@@ -206,6 +206,58 @@ def changed_fields(current: DataFrame, stage: DataFrame) -> DataFrame:
     )
 
 
+def record_outcomes(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """What a load does with each record: one row per row of ``rows`` (record_id, dataset, key,
+    source_file, record_hash, ``reason`` it was set aside or NULL), given dataset, key and
+    record_hash ``before`` the load.
+
+    A record set aside has its reason as outcome. Of a key's others the surviving one says what
+    became of the key (INSERTED, UPDATED or UNCHANGED), the rest are SUPERSEDED; of equal
+    records the one with the smallest record_id survives."""
+    aside = rows.filter(F.col("reason").isNotNull()).select(
+        "record_id", "dataset", F.lit(None).cast("string").alias("key"), F.col("reason").alias("outcome"))
+    first = Window.partitionBy("dataset", "key").orderBy(*survivor_order()[:2], "record_id")
+    ranked = rows.filter(F.col("reason").isNull()).select(
+        "record_id", "dataset", "key", F.col("record_hash").alias("_new"), (F.row_number().over(first) == 1).alias("_survives"))
+    stored = before.select("dataset", "key", "record_hash", F.lit(True).alias("_stored"))
+    outcome = (F.when(~F.col("_survives"), "SUPERSEDED").when(F.col("_stored").isNull(), "INSERTED")
+               .when(hash_differs(F.col("record_hash"), F.col("_new")), "UPDATED").otherwise("UNCHANGED"))
+    merged = ranked.join(stored, ["dataset", "key"], "left").select("record_id", "dataset", "key", outcome.alias("outcome"))
+    return merged.unionByName(aside)
+
+
+def overwritten_rows(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Current rows (``current_keys`` with source_file) that an older export has overwritten:
+    one row per dataset and key whose newest delivery is of a later export and differs.
+
+    ``delivered`` holds every delivery (dataset, key, export_date, source_file, record_hash,
+    values). A key's newest delivery is the surviving row of its greatest export date, found by
+    a partial aggregate, so a key delivered very often is one row a task before the shuffle."""
+    newest = delivered.groupBy("dataset", "key").agg(
+        F.max(F.struct("export_date", "source_file", "record_hash", "values")).alias("newest"))
+    both = current.join(newest, ["dataset", "key"])
+    return both.filter((F.col("export_date") < F.col("newest.export_date"))
+                       & hash_differs(F.col("record_hash"), F.col("newest.record_hash"))).select(
+        "dataset", "key", F.col("record_hash").alias("found_hash"), F.col("export_date").alias("found_export_date"),
+        F.col("source_file").alias("found_file"), F.col("newest.record_hash").alias("restored_hash"),
+        F.col("newest.export_date").alias("restored_export_date"), F.col("newest.source_file").alias("restored_file"),
+        F.col("newest.values").alias("values"))
+
+
+def with_restored(current: DataFrame, overwritten: DataFrame, spec: DatasetSpec, run_id: str, run_time: dt.datetime) -> DataFrame:
+    """A current table in which the dataset's ``overwritten_rows`` hold their newest delivery
+    again, stamped with the repair's run id and time. Creation times and all other rows stay."""
+    newest = overwritten.filter(F.col("dataset") == F.lit(spec.name)).select(
+        F.col("key").alias(spec.key), F.lit(True).alias("_restored"), "restored_hash", "restored_export_date", "restored_file",
+        F.col("values").alias("_values"))
+    fresh = {"record_hash": F.col("restored_hash"), "export_date": F.col("restored_export_date"), "source_file": F.col("restored_file"),
+             "run_id": F.lit(run_id), "updated_at_utc": F.lit(run_time).cast("timestamp")}
+    fresh |= {c: F.col("_values")[i] for i, c in enumerate(spec.value_columns)}
+    both = current.join(newest, spec.key, "left")
+    return both.select(*[F.when(F.col("_restored"), fresh[c]).otherwise(F.col(c)).alias(c) if c in fresh else F.col(f"`{c}`")
+                         for c in current.columns])
+
+
 def duplicate_keys(stage: DataFrame) -> DataFrame:
     """Keys staged two or more times per export and dataset: row count, files, distinct
     hashes and the copy ``latest_per_key`` keeps."""
