@@ -25,7 +25,7 @@ from ..plans import schema as SC
 from ..plans.refresh import (CUSTOMER_MATCH_VIEW, UNMETERED_VIEW, RefreshOptions, RegisterState, landed_rows, load_export,
                              publish, refresh, resume_export)
 from ..session import checkpointed, fresh_store_root
-from ..specs import CONNECTION_POINTS, DATASETS, LOCATIONS, SOLAR, STORAGE
+from ..specs import CONNECTION_POINTS, DATASETS, LOCATIONS, SOLAR, STORAGE, WIND
 from .common import current_tables, export_defaults, summary_stamp, tables
 
 
@@ -237,9 +237,24 @@ def summary_delta(spark: SparkSession, tables_dir: str, *, export_date: str | No
 def replay_exports(spark: SparkSession, tables_dir: str, *, run_ids: list[str] | None = None,
                    run_times: list[dt.datetime] | None = None) -> DataFrame:
     """Applies every export oldest first, one recorded run each; the final state."""
-    records = _records(spark, tables_dir)
-    exports = [r[0] for r in records.select("export_date").distinct().orderBy("export_date").collect()]
     state = _state(spark, tables_dir, "replay")
+    _replay(state, _records(spark, tables_dir), run_ids, run_times)
+    return state.current_rows()
+
+
+def added_dataset_refresh(spark: SparkSession, tables_dir: str, *, run_ids: list[str] | None = None,
+                          run_times: list[dt.datetime] | None = None) -> DataFrame:
+    """Applies every export oldest first to a state that loads wind units as well, beside the
+    four datasets; the wind units' current table, which the first run creates."""
+    current, (runs,) = current_tables(spark, tables_dir), tables(spark, tables_dir, "export_runs")
+    state = RegisterState(spark, fresh_store_root(spark, "added_dataset"), current, runs, datasets=(*DATASETS, WIND))
+    _replay(state, _records(spark, tables_dir), run_ids, run_times)
+    return state.current(WIND).select(*WIND.columns, "record_hash", "export_date", "source_file")
+
+
+def _replay(state: RegisterState, records: DataFrame, run_ids: list[str] | None, run_times: list[dt.datetime] | None) -> None:
+    """Loads every export among the records, oldest first, with run times that increase."""
+    exports = [r[0] for r in records.select("export_date").distinct().orderBy("export_date").collect()]
     previous = None
     for i, e in enumerate(exports):
         t = run_times[i] if run_times else None
@@ -251,7 +266,6 @@ def replay_exports(spark: SparkSession, tables_dir: str, *, run_ids: list[str] |
         _, r, t = export_defaults(records, e, run_ids[i] if run_ids else None, t)
         previous = t
         refresh(state, records, export_date=e, run_id=r, run_time=t, options=RefreshOptions(skip_summary=True))
-    return state.current_rows()
 
 
 def refresh_resume(spark: SparkSession, tables_dir: str, *, run_id: str | None = None,

@@ -107,13 +107,13 @@ def _per_dataset(exprs: dict[str, Column]) -> Column:
     return out
 
 
-def key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+def key_values_hash(parsed: DataFrame, keep: Sequence[str], datasets: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
     """``key``, ``values`` (register values after the key, in column order) and
-    ``record_hash`` of parsed rows of any of the four datasets (by their ``dataset``
+    ``record_hash`` of parsed rows of any of the datasets (by their ``dataset``
     column), carrying the ``keep`` columns."""
     ch = F.col("children")
-    key = _per_dataset({s.name: pick(ch, s.fields[0].tags) for s in DATASETS})
-    values = _per_dataset({s.name: F.array(*[pick(ch, f.tags) for f in s.fields[1:]]) for s in DATASETS})
+    key = _per_dataset({s.name: pick(ch, s.fields[0].tags) for s in datasets})
+    values = _per_dataset({s.name: F.array(*[pick(ch, f.tags) for f in s.fields[1:]]) for s in datasets})
     picked = parsed.select(*keep, key.alias("key"), values.alias("values"))
     every = F.concat(F.array(F.col("key")), F.col("values"))
     return picked.withColumn(
@@ -121,23 +121,23 @@ def key_values_hash(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def mapped_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """All four datasets in one pass over the records, each record parsed once:
+def mapped_records(records: DataFrame, extra: Sequence[str] = (), datasets: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
+    """All datasets in one pass over the records, each record parsed once:
     record_id, export_date, source_file, dataset, the ``extra`` input columns, key,
     ``values`` and record_hash. ``unpack`` turns one dataset's rows back into its
     columns."""
     keep = ["record_id", "export_date", "source_file", "dataset", *extra]
-    return key_values_hash(with_children(route(records).select(*keep, "record_xml"), tags_of(*DATASETS)), keep)
+    return key_values_hash(with_children(route(records, datasets).select(*keep, "record_xml"), tags_of(*datasets)), keep, datasets)
 
 
-def sorted_out_records(records: DataFrame) -> DataFrame:
+def sorted_out_records(records: DataFrame, datasets: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
     """``mapped_records`` that lets damaged records pass, with two more columns: ``reason`` why
     a record can't be loaded (DAMAGED when it is not well-formed XML, MISSING_KEY) and, for
     these alone, its text as ``record_xml``."""
     keep = ["record_id", "export_date", "source_file", "dataset", "record_xml"]
-    parsed = with_children(route(records).select(*keep), tags_of(*DATASETS), damaged_as_null=True)
+    parsed = with_children(route(records, datasets).select(*keep), tags_of(*datasets), damaged_as_null=True)
     parsed = parsed.withColumn("damaged", F.col("children").isNull())
-    mapped = key_values_hash(parsed, [*keep, "damaged"])
+    mapped = key_values_hash(parsed, [*keep, "damaged"], datasets)
     reason = F.when(F.col("damaged"), "DAMAGED").when(F.col("key").isNull(), "MISSING_KEY")
     return mapped.withColumn("reason", reason).withColumn(
         "record_xml", F.when(F.col("reason").isNotNull(), F.col("record_xml"))).drop("damaged")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -92,15 +92,18 @@ class RegisterState:
     """The current tables, the summary, the stage and the ledger of one deployment.
 
     ``initial`` supplies a current table's state until the first write of it here
-    (for example the tables of an existing load)."""
+    (for example the tables of an existing load). ``datasets`` are those that loads take,
+    in load order: declare a further one as a ``DatasetSpec`` and name it here."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None,
-                 ledger_history: DataFrame | None = None, bucket_rows: int = BUCKET_ROWS):
+                 ledger_history: DataFrame | None = None, bucket_rows: int = BUCKET_ROWS,
+                 datasets: Sequence[DatasetSpec] = DATASETS):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.initial = dict(initial or {})
         self.ledger = RunLedger(spark, self.store, ledger_history)
-        self.tables = {s.current_table: BucketedTable(self.store, s.current_table, s.key, bucket_rows) for s in DATASETS}
+        self.datasets = tuple(datasets)
+        self.tables = {s.current_table: BucketedTable(self.store, s.current_table, s.key, bucket_rows) for s in self.datasets}
 
     def table(self, spec: DatasetSpec) -> BucketedTable:
         """Where the dataset's current table is stored."""
@@ -120,7 +123,7 @@ class RegisterState:
         Names compare without regard to case. Columns that a table lacks are read as NULL from
         now on and stored with the next merge."""
         rows = []
-        for spec in DATASETS:
+        for spec in self.datasets:
             table, wanted = self.table(spec), spec.current_schema()
             if not table.exists() and spec.current_table not in self.initial:
                 table.write(self.spark.createDataFrame([], wanted), 0)
@@ -138,10 +141,10 @@ class RegisterState:
         return self.current(CONNECTION_POINTS), self.current(SOLAR), self.current(STORAGE)
 
     def current_rows(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-        """One row per dataset and key of the four current tables, with lineage; ``tables``
+        """One row per dataset and key of the current tables, with lineage; ``tables``
         replaces some of them, by dataset."""
         out = None
-        for spec in DATASETS:
+        for spec in self.datasets:
             part = (tables or {}).get(spec.name, self.current(spec)).select(
                 F.lit(spec.name).alias("dataset"), F.col(spec.key).alias("key"), *REFRESH_RESULT_COLUMNS[2:]
             )
@@ -162,32 +165,33 @@ def default_export_date(records: DataFrame) -> str:
     return records.agg(F.max("export_date")).first()[0]
 
 
-def first_files(records: DataFrame, n: int) -> DataFrame:
+def first_files(records: DataFrame, n: int, datasets: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
     """Rows of the first ``n`` files per dataset (file names in text order); all rows
     when ``n`` <= 0. Ranks distinct file names only, a small set."""
     if n <= 0:
         return records
     from ..operators.normalize import dataset_of
 
-    files = records.select("source_file").distinct().withColumn("_ds", dataset_of(F.col("source_file")))
+    files = records.select("source_file").distinct().withColumn("_ds", dataset_of(F.col("source_file"), datasets))
     ranked = files.withColumn("_rank", F.row_number().over(Window.partitionBy("_ds").orderBy("source_file")))
     keep = ranked.filter(F.col("_rank") <= n).select("source_file")
     return records.join(keep, "source_file", "left_semi")
 
 
-def landed_rows(records: DataFrame, export_date: str, max_files: int = 0) -> DataFrame:
+def landed_rows(records: DataFrame, export_date: str, max_files: int = 0, datasets: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
     """The mapped rows of one landed export, or of its first files per dataset."""
-    return mapped_records(first_files(records.filter(F.col("export_date") == F.lit(export_date)), max_files))
+    own = records.filter(F.col("export_date") == F.lit(export_date))
+    return mapped_records(first_files(own, max_files, datasets), datasets=datasets)
 
 
 def stage_export(state: RegisterState, rows: DataFrame, export_date: str,
                  run_id: str) -> tuple[str, T.StructType, dict]:
-    """Writes an export's keyed rows of all four datasets (as ``mapped_records`` gives them)
+    """Writes an export's keyed rows of all datasets (as ``mapped_records`` gives them)
     to the run's stage folder in one pass, one partition folder per dataset; returns the
     folder, its schema and the loaded and skipped-for-missing-key counts per dataset,
     observed during the write."""
     metrics = []
-    for spec in DATASETS:
+    for spec in state.datasets:
         mine = F.col("dataset") == F.lit(spec.name)
         metrics += [F.count_if(mine & F.col("key").isNotNull()).alias(f"{spec.name}_loaded"),
                     F.count_if(mine & F.col("key").isNull()).alias(f"{spec.name}_skipped")]
@@ -200,7 +204,7 @@ def stage_export(state: RegisterState, rows: DataFrame, export_date: str,
     )
     staged.write.mode("errorifexists").partitionBy("dataset").parquet(path)
     m = obs.get
-    return path, staged.schema, {s.name: (int(m[f"{s.name}_loaded"]), int(m[f"{s.name}_skipped"])) for s in DATASETS}
+    return path, staged.schema, {s.name: (int(m[f"{s.name}_loaded"]), int(m[f"{s.name}_skipped"])) for s in state.datasets}
 
 
 def read_stage(state: RegisterState, path: str, schema: T.StructType, spec: DatasetSpec) -> DataFrame:
@@ -269,7 +273,7 @@ def refresh(
     are merged one by one; a rerun with the same export is idempotent."""
     opts = options or RefreshOptions()
     export_date = export_date or default_export_date(records)
-    return run_load(state, lambda: landed_rows(records, export_date, opts.max_files_per_dataset), export_date,
+    return run_load(state, lambda: landed_rows(records, export_date, opts.max_files_per_dataset, state.datasets), export_date,
                     run_id=run_id, run_time=run_time, customers=customers, options=opts, provenance=provenance)
 
 
@@ -317,7 +321,7 @@ def load_export(state: RegisterState, rows: DataFrame, export_date: str, run_id:
     state.prepare()
     result = RefreshResult(run_id=run_id, export_date=export_date)
     stage_path, stage_schema, counts_by_dataset = stage_export(state, rows, export_date, run_id)
-    for spec in DATASETS:
+    for spec in state.datasets:
         loaded, skipped = counts_by_dataset[spec.name]
         winners = latest_per_key(read_stage(state, stage_path, stage_schema, spec))
         counts = merge(state, spec, winners, export_date, run_id, run_time, opts.touch_unchanged)

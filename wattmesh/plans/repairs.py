@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..operators.normalize import mapped_records, require_key, sorted_out_records
 from ..operators.upsert import overwritten_rows, record_outcomes, with_restored
 from ..session import checkpointed
-from ..specs import DATASETS
 from .refresh import RefreshOptions, RegisterState, first_files, new_run_id, run_load, utc_now
 
 #: Records set aside by all runs: record_id, dataset, export_date, source_file, reason,
@@ -42,8 +41,8 @@ def load_with_quarantine(state: RegisterState, records: DataFrame, *, export_dat
     seen: list[DataFrame] = []
 
     def readable() -> DataFrame:
-        own = first_files(records.filter(F.col("export_date") == F.lit(export_date)), options.max_files_per_dataset)
-        rows = checkpointed(sorted_out_records(own))  # parsed once for the merge, the quarantine and the outcomes
+        own = first_files(records.filter(F.col("export_date") == F.lit(export_date)), options.max_files_per_dataset, state.datasets)
+        rows = checkpointed(sorted_out_records(own, state.datasets))  # parsed once for the merge, the quarantine and the outcomes
         state.prepare()
         _set_aside(state, rows, run_id)
         seen.extend([rows, state.current_rows()])  # versions are never overwritten, so this stays the state before the load
@@ -60,8 +59,8 @@ def restore_newest(state: RegisterState, records: DataFrame, *, run_id: str | No
     in several buckets only those with such rows are rewritten. A second repair finds nothing."""
     run_time = run_time or utc_now()
     run_id = run_id or new_run_id(run_time)
-    found = checkpointed(overwritten_rows(state.current_rows(), require_key(mapped_records(records))))
-    for spec in DATASETS:
+    found = checkpointed(overwritten_rows(state.current_rows(), require_key(mapped_records(records, datasets=state.datasets))))
+    for spec in state.datasets:
         table, buckets = state.table(spec), state.table(spec).buckets
         if buckets > 1:
             place = table.bucket_of(F.col("key"), buckets)

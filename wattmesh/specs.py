@@ -128,6 +128,18 @@ STORAGE = DatasetSpec(
     ),
 )
 
+# Wind units, loaded only by states that ask for them.
+WIND = DatasetSpec(
+    name="einheiten_wind",
+    file_prefix="EinheitenWind_",
+    current_table="cur_einheiten_wind",
+    fields=(
+        *_UNIT_HEAD[:2],
+        Field("nabenhoehe", ("Nabenhoehe",)),
+        Field("bruttoleistung_raw", ("Bruttoleistung",)),
+    ),
+)
+
 # Load order of a refresh.
 DATASETS: tuple[DatasetSpec, ...] = (CONNECTION_POINTS, LOCATIONS, SOLAR, STORAGE)
 BY_NAME = {d.name: d for d in DATASETS}
