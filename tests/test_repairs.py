@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattmesh.jobs import loads, streams
 from wattmesh.jobs.common import current_tables, tables
+from wattmesh.plans import repairs
 from wattmesh.plans.refresh import RefreshOptions, RegisterState
 from wattmesh.plans.repairs import QUARANTINE_TABLE, load_with_quarantine, restore_newest
 from wattmesh.session import fresh_store_root
@@ -112,3 +113,13 @@ def test_a_repair_changes_damaged_rows_alone_and_only_once(spark, bucket_rows):
     assert after["U1"].created_at_utc == before["U1"].created_at_utc < after["U1"].updated_at_utc
     assert {k: after[k] for k in ("U2", "U3")} == {k: before[k] for k in ("U2", "U3")}
     assert restore_newest(state, records).count() == 0
+
+
+def test_repair_reuses_the_records_that_the_stream_has_parsed(spark, folder, monkeypatch):
+    want = streams.late_overwrite_repair(spark, folder).count()
+
+    def parsed_again(*_, **__):
+        raise AssertionError("records are parsed a second time")
+
+    monkeypatch.setattr(repairs, "mapped_records", parsed_again)
+    assert streams.late_overwrite_repair(spark, folder).count() == want > 0

@@ -53,13 +53,16 @@ def load_with_quarantine(state: RegisterState, records: DataFrame, *, export_dat
 
 
 def restore_newest(state: RegisterState, records: DataFrame, *, run_id: str | None = None,
-                   run_time: dt.datetime | None = None) -> DataFrame:
+                   run_time: dt.datetime | None = None, delivered: DataFrame | None = None) -> DataFrame:
     """Finds the current rows that a late file of an older export has overwritten, writes their
     newest delivery back, and returns them (``overwritten_rows`` without the values). Of a table
-    in several buckets only those with such rows are rewritten. A second repair finds nothing."""
+    in several buckets only those with such rows are rewritten. A second repair finds nothing.
+    ``delivered`` are the records' keyed rows, when they have been parsed before."""
     run_time = run_time or utc_now()
     run_id = run_id or new_run_id(run_time)
-    found = checkpointed(overwritten_rows(state.current_rows(), require_key(mapped_records(records, datasets=state.datasets))))
+    if delivered is None:
+        delivered = require_key(mapped_records(records, datasets=state.datasets))
+    found = checkpointed(overwritten_rows(state.current_rows(), delivered))
     for spec in state.datasets:
         table, buckets = state.table(spec), state.table(spec).buckets
         if buckets > 1:
