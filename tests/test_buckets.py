@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wattmesh.jobs.common import current_tables
 from wattmesh.jobs.streams import run_ingest_stream
+from wattmesh.plans import buckets
 from wattmesh.plans.refresh import RefreshOptions, RegisterState, refresh
+from wattmesh.plans.store import TableStore
 from wattmesh.session import fresh_store_root
 from wattmesh.specs import DATASETS, SOLAR
 
@@ -73,3 +75,14 @@ def test_stream_merges_equal_with_many_buckets(spark, folder, tmp_path):
         stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
         found.append(spark_rows(run_ingest_stream(spark, stream, state)))
     assert found[0] == found[1], diff(*found)
+
+
+def test_no_task_writes_a_whole_bucket(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "FILE_ROWS", 100, raising=False)
+    table = buckets.BucketedTable(TableStore(spark, fresh_store_root(spark, "test-parts")), "t", "id", bucket_rows=1000)
+    table.write(spark.range(2000).select(F.col("id").cast("string"), F.lit("x").alias("value")), 2000)
+    assert table.buckets == 2 and table.read().distinct().count() == 2000
+    for bucket, folder in table.folders().items():
+        rows = spark.read.parquet(folder)
+        assert rows.filter(table.bucket_of(F.col("id"), 2) != bucket).count() == 0
+        assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 200
