@@ -235,6 +235,22 @@ def test_long_credentials_are_masked_whole(spark):
     assert {r["text"] for r in masked} == {"login [secret] ends"}
 
 
+def test_packing_looks_up_pieces_and_gives_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        rules = f.read()
+    encoder = packing.TextIds(rules)
+    encoder.encode(["One, two; one; TWO, (one)"])
+    assert set(encoder.known) == {"one", "two", ",", ";", "(", ")"}
+    library = Tokenizer.from_str(rules)
+    # Made up: text at the edges of Latin-1, control characters and words beyond it.
+    texts = ["", "a\x85b\xa0c\x1cd\x00e \x7f", "IT'S we're 'll'd 12\xbd\xb3 \xc0\xc9\xde\xd7\xf7\xdf\u0178", "\u201csmart\u201d na\xefve \u4e2d\u6587 \u0130x \u03a3\u0391\u03a3",
+             "cafe\u0301 e \u0301 x", "\xb5\xaa\xba''s</w>", "tabs\tand\x0blines\r\n"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert found == [[*library.encode(text, add_special_tokens=False).ids, packing.END_ID] for text in texts]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rnd, follows = random.Random(5), {}
     words = [f"w{i}" for i in range(60)]
