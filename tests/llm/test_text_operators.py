@@ -182,6 +182,29 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(set(component.values()))
 
 
+def test_crowds_of_edited_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rnd = random.Random(17)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(400):
+        own = list(base)
+        for k in rnd.sample(range(30) if i % 4 else range(150), rnd.choice([1, 2, 3, 3, 4, 4])):
+            own[k] = rnd.choice(["other", f"own{i}"])
+        texts.append(own[:rnd.choice([150, 150, 135])])
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    component = list(range(len(sets)))
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while any(component[a] != component[b] for a, b in links):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    compared, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = _by_id(near_duplicates.near_duplicate_groups(docs))
+    assert [found[i]["component_id"] for i in range(len(texts))] == component
+    assert 20 < len(set(component)) and sum(compared) < 20 * len(texts)
+
+
 def test_packing_holds_every_token_once(docs, rows):
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as f:
         found = packing.pack_documents(docs.coalesce(1), f.read()).orderBy("doc_id", "start").collect()
